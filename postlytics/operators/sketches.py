@@ -1,0 +1,41 @@
+"""One-pass frequent-item summaries (Misra-Gries) that merge across tasks.
+
+Each task keeps at most ``counters`` candidates for its share of the rows and
+emits them; the candidates are then summed per item in a small shuffle. An
+estimate never exceeds the true count and falls short of it by at most
+``rows / (counters + 1)``, so every item above that share of the rows is
+found, however many distinct items the column holds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _summaries(column: str, counters: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].value_counts()
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({column: summary.index.astype(object), "estimate": summary.values.astype("int64")})
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, column: str, counters: int = 1000) -> DataFrame:
+    """Candidate heavy hitters of a string ``column`` with lower-bound count estimates."""
+    schema = T.StructType(
+        [T.StructField(column, T.StringType()), T.StructField("estimate", T.LongType())]
+    )
+    values = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
+    partial = values.mapInPandas(_summaries(column, counters), schema)
+    return partial.groupBy(column).agg(F.sum("estimate").alias("estimate"))
