@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,19 +36,14 @@ def null_placeholders(df: DataFrame, values: Iterable[str] = PLACEHOLDERS, colum
     return df.withColumns({c: null_if_placeholder(F.col(c), values) for c in targets})
 
 
-def clean_posts(raw: DataFrame, placeholders: Iterable[str] = PLACEHOLDERS) -> DataFrame:
-    """Post records to the post table.
-
-    Placeholders become NULL first, then follower text becomes a number, the
-    save path loses its prefix and ``index`` becomes the int ``ind``.
-    ``downloaded`` and any landing columns are left out.
-    """
+def clean_post_columns(placeholders: Iterable[str] = PLACEHOLDERS) -> list[Column]:
+    """The projection ``clean_posts`` applies, for use beside other columns."""
     values = list(placeholders)
 
-    def text(name: str):
+    def text(name: str) -> Column:
         return null_if_placeholder(F.col(name), values)
 
-    return raw.select(
+    return [
         F.col("index").try_cast("int").alias("ind"),
         text("unique_id").alias("unique_id"),
         text("title").alias("title"),
@@ -60,7 +55,17 @@ def clean_posts(raw: DataFrame, placeholders: Iterable[str] = PLACEHOLDERS) -> D
         text("image_src").alias("image_src"),
         strip_text(text("save_location"), SAVE_LOCATION_PREFIX).alias("save_location"),
         text("category").alias("category"),
-    )
+    ]
+
+
+def clean_posts(raw: DataFrame, placeholders: Iterable[str] = PLACEHOLDERS) -> DataFrame:
+    """Post records to the post table.
+
+    Placeholders become NULL first, then follower text becomes a number, the
+    save path loses its prefix and ``index`` becomes the int ``ind``.
+    ``downloaded`` and any landing columns are left out.
+    """
+    return raw.select(*clean_post_columns(placeholders))
 
 
 def clean_geo(raw: DataFrame) -> DataFrame:
