@@ -2,8 +2,9 @@
 
 ``lower_quantile`` finds the value at 1-based rank ``ceil(q * n)`` of each
 group exactly, with integer weights, without ever collecting a group's values
-in one place. Values are split into a high and a low 16-bit half. A first
-aggregation sums weights per (group, high half); a running sum over at most
+in one place. The input is first reduced to distinct (group, value, weight)
+rows and checkpointed, so the source plan runs once. Values are split into a
+high and a low 16-bit half. A first aggregation sums weights per (group, high half); a running sum over at most
 65,536 rows per group finds the half that holds the target rank. A second pass
 does the same for the low half inside that bucket. Every step is a partial
 aggregation or a bounded window, so a group holding a third of all rows costs
@@ -18,6 +19,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlytics.session import checkpoint_root
+
 _OFFSET = 2**31
 _HALF = 16
 _MASK = (1 << _HALF) - 1
@@ -48,12 +51,18 @@ def lower_quantile(
         df = df.withColumn("_all", F.lit(0))
         keys = ["_all"]
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    # Distinct values per group with their total weight: the only input the
+    # search needs. It is read three times below, so it is written once to the
+    # shared checkpoint folder instead of being recomputed from the source.
+    base = df.groupBy(*keys, value).agg(F.sum(w).alias("_w"))
+    checkpoint_root(df.sparkSession)
+    base = base.checkpoint(eager=True)
     u = F.col(value).cast("long") + F.lit(_OFFSET)
-    vals = df.where(F.col(value).isNotNull()).select(
+    vals = base.where(F.col(value).isNotNull()).select(
         *keys,
         F.shiftright(u, _HALF).alias("_hi"),
         u.bitwiseAND(F.lit(_MASK)).alias("_lo"),
-        w.alias("_w"),
+        "_w",
     )
 
     group = Window.partitionBy(*keys)
@@ -82,7 +91,7 @@ def lower_quantile(
         *[F.col(c).alias("_g_" + c) for c in keys],
         (F.col("_hi") * (1 << _HALF) + F.col("_lo") - F.lit(_OFFSET)).cast("int").alias(name),
     )
-    groups = df.select(*keys).dropDuplicates()
+    groups = base.select(*keys).dropDuplicates()
     out = groups.join(found, [F.col(c).eqNullSafe(F.col("_g_" + c)) for c in keys], "left").select(*keys, name)
     return out.drop("_all") if keys == ["_all"] else out
 
