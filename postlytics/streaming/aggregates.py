@@ -60,19 +60,25 @@ def start_append(
     return with_trigger(writer, available_now, interval).start(path)
 
 
-def poster_sessions(records: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Bursts of posts per poster: runs whose consecutive send times are less than ``gap`` apart.
+def poster_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of posts per poster: runs whose consecutive send times are less than the gap apart.
 
-    ``records`` holds ``poster_name`` and ``sent_at``; NULL names drop. Works on
-    a batch DataFrame or, with a watermark on ``sent_at``, on a stream in
-    append mode, where a session is written once the watermark passes its end.
+    ``records`` holds ``poster_name`` and ``sent_at``; NULL names drop. A
+    session ends at its last send time plus the gap. Works on a batch
+    DataFrame or, with a watermark on ``sent_at``, on a stream in append mode,
+    where a session is written once the watermark passes its end.
     """
+    gap_us = gap_minutes * 60 * 1_000_000
+    # Spark joins events up to and including one gap apart; a gap one
+    # microsecond shorter makes "less than the gap" exact for microsecond times.
+    window = F.session_window("sent_at", f"{gap_us - 1} microseconds")
     named = records.where(F.col("poster_name").isNotNull())
-    sessions = named.groupBy("poster_name", F.session_window("sent_at", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    sessions = named.groupBy("poster_name", window.alias("s")).agg(F.count(F.lit(1)).alias("records"))
     return sessions.select(
-        "poster_name", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "records"
+        "poster_name",
+        F.col("s.start").alias("session_start"),
+        (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+        "records",
     )
 
 
