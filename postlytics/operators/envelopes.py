@@ -157,3 +157,42 @@ def record_fields(decoded: DataFrame, schema: T.StructType, column: str = "value
     parsed = F.from_json(F.col(column), schema).alias("_row")
     others = [c for c in decoded.columns if c not in schema.fieldNames()]
     return decoded.select(*others, parsed).select(*others, "_row.*")
+
+
+# Reference SQL (DuckDB dialect) for decoding the message tables. Record
+# values are JSON text; compare them parsed, since engines may escape
+# characters differently.
+DECODE_TOPIC_MESSAGES_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j
+  FROM topic_messages),
+c AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.records') = 'ARRAY'
+      AND json_array_length(j, '$.records') > 0
+      AND list_bool_and(list_transform(json_extract(j, '$.records[*]'), lambda r: coalesce(json_type(r, '$.value') = 'OBJECT', false))), false) AS good
+  FROM m),
+g AS (
+  SELECT topic, "partition", "offset", unnest(json_extract(j, '$.records[*].value')) AS v,
+         unnest(generate_series(0, CAST(json_array_length(j, '$.records') AS BIGINT) - 1)) AS record_no
+  FROM c WHERE good)
+SELECT topic, "partition", "offset", CAST(record_no AS INTEGER) AS record_no,
+  TRY_CAST(json_extract_string(v, CASE WHEN topic = 'posts.pin' THEN '$.index' ELSE '$.ind' END) AS BIGINT) AS ind,
+  CAST(v AS VARCHAR) AS value, false AS corrupt
+FROM g
+UNION ALL
+SELECT topic, "partition", "offset", NULL, NULL, NULL, true FROM c WHERE NOT good
+"""
+
+DECODE_KEYED_MESSAGES_SQL = """
+WITH m AS (
+  SELECT stream_name, shard_id, sequence_number, partition_key,
+    CASE WHEN json_valid(data) THEN CAST(data AS JSON) END AS j
+  FROM stream_messages),
+c AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.value') = 'OBJECT', false) AS good FROM m)
+SELECT stream_name, shard_id, sequence_number, partition_key,
+  CASE WHEN good THEN TRY_CAST(json_extract_string(j, CASE WHEN stream_name = 'posts-pin' THEN '$.value.index' ELSE '$.value.ind' END) AS BIGINT) END AS ind,
+  CASE WHEN good THEN CAST(json_extract(j, '$.value') AS VARCHAR) END AS value,
+  NOT good AS corrupt
+FROM c
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from postlytics import jobs
@@ -91,3 +93,25 @@ def test_topic_publish_decodes_back_to_sources(spark):
     back = decoded.select(F.from_json("value", PIN_RAW).alias("r")).select("r.*")
     source = spark.read.schema(PIN_RAW).parquet(f"{root}/pin_source.parquet")
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def _parsed(rows, value_at):
+    return sorted(
+        (tuple(json.loads(v) if i == value_at and v else v for i, v in enumerate(r)) for r in rows),
+        key=lambda r: tuple(str(x) for x in r),
+    )
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decoders_match_duckdb(spark, duck, folder):
+    from frames import duckdb_rows, spark_rows
+    from postlytics.operators.envelopes import DECODE_KEYED_MESSAGES_SQL, DECODE_TOPIC_MESSAGES_SQL
+
+    for run, sql, value_at in (
+        (jobs.decode_topic_messages, DECODE_TOPIC_MESSAGES_SQL, 5),
+        (jobs.decode_keyed_messages, DECODE_KEYED_MESSAGES_SQL, 5),
+    ):
+        cols, got = spark_rows(run(spark, data_dir(folder)))
+        ecols, expected = duckdb_rows(duck(folder), sql)
+        assert cols == ecols
+        assert _parsed(got, value_at) == _parsed(expected, value_at)
