@@ -19,7 +19,7 @@ from postlytics.operators.cleaning import CLEANERS
 from postlytics.operators.relational import aligned_sample as draw_aligned_sample
 from postlytics.plans import estimates, ingest, messages, modeling, quality, reports
 from postlytics.session import work_dir
-from postlytics.sources.catalog import register_views
+from postlytics.sources.catalog import load_tables, register_views
 from postlytics.sources.files import read_named_format as read_format
 from postlytics.sources.files import read_topic
 from postlytics.sources.tables import message_stream, read_landed, read_messages, read_source, table_path
@@ -63,6 +63,13 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return ingest.run_with_retries(lambda: ingest.full_refresh(spark, _landed(spark, root), target))
 
 
+def catalog_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the clean tables, then read the post table back from the catalog by name."""
+    target = work_dir(spark, "catalog_scan")
+    ingest.full_refresh(spark, _landed(spark, root), target)
+    return load_tables(spark, [S.CLEAN_TABLES["pin"]])[S.CLEAN_TABLES["pin"]]
+
+
 def topic_partition_scan(spark: SparkSession, root: str, partitions: list[int] | None = None) -> DataFrame:
     """Landed post records of the chosen topic partitions (all by default)."""
     return ingest.topic_partition_scan(read_landed(spark, root, "pin"), partitions)

@@ -9,9 +9,9 @@ writes without a shuffle.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,6 +121,15 @@ def write_messages(messages: DataFrame, path: str, by: str, kafka_options: Mappi
     messages.write.mode("overwrite").partitionBy(by).parquet(path)
 
 
+def send_messages(messages: DataFrame, sender: Callable[[Iterable[Row]], None]) -> None:
+    """Hand each partition's messages to ``sender`` on the executors (for example an HTTP client).
+
+    Every task sends its own rows, so sending scales with the cluster. A task
+    that fails is retried and sends its rows again: delivery is at least once.
+    """
+    messages.foreachPartition(sender)
+
+
 def topic_partition_scan(pin_landed: DataFrame, partitions: list[int] | None = None) -> DataFrame:
     """Landed post records of the chosen topic partitions only (all by default)."""
     if partitions is None:

@@ -1,6 +1,6 @@
 """Readers and writers: stored tables, landed JSON, message streams, databases, the catalog."""
 
-from postlytics.sources.catalog import register_views, save_table
+from postlytics.sources.catalog import load_tables, register_views, save_table
 from postlytics.sources.files import read_json, read_named_format, read_topic
 from postlytics.sources.jdbc import read_jdbc
 from postlytics.sources.tables import (
@@ -13,6 +13,7 @@ from postlytics.sources.tables import (
 )
 
 __all__ = [
+    "load_tables",
     "message_stream",
     "read_jdbc",
     "read_json",

@@ -27,3 +27,9 @@ def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> Non
         .option("path", path)
         .saveAsTable(name)
     )
+
+
+def load_tables(spark, names, database: str | None = None) -> dict[str, DataFrame]:
+    """Read catalog tables by name (optionally qualified by ``database``)."""
+    prefix = f"{database}." if database else ""
+    return {name: spark.table(prefix + name) for name in names}

@@ -120,3 +120,32 @@ def test_sql_over_views_answers_caller_sql(spark):
     root = data_dir("sf0.01")
     out = jobs.sql_over_views(spark, root, "SELECT COUNT(*) AS n FROM pin")
     assert out.first()["n"] == read_landed(spark, root, "pin").count()
+
+
+def test_catalog_scan_reads_back_the_clean_posts(spark):
+    root = data_dir("sf0.001")
+    back = jobs.catalog_scan(spark, root)
+    direct = jobs.clean_posts(spark, root)
+    assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
+
+
+def test_send_messages_runs_on_every_partition(spark, scratch):
+    import os
+
+    from postlytics.plans.ingest import send_messages, topic_messages_of
+    from postlytics.sources.tables import read_source
+
+    msgs = topic_messages_of({"geo": read_source(spark, data_dir("sf0.001"), "geo")}).repartition(3)
+
+    def sender(rows):
+        # Stands in for a client: writes what it would send to a file per task.
+        rows = list(rows)
+        with open(os.path.join(scratch, f"{os.getpid()}-{id(rows)}.txt"), "w") as fh:
+            fh.write("\n".join(r["payload"] for r in rows))
+
+    send_messages(msgs, sender)
+    sent = []
+    for name in os.listdir(scratch):
+        with open(os.path.join(scratch, name)) as fh:
+            sent.extend(line for line in fh.read().split("\n") if line)
+    assert len(sent) == msgs.count()
