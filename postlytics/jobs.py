@@ -362,7 +362,7 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _drain(queries) -> None:
-    landing.await_all(queries if isinstance(queries, list) else [queries])
+    landing.await_all(queries)
 
 
 def land_topic_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -102,8 +102,10 @@ def read_landed_text(spark: SparkSession, root: str, name: str, partitioned: boo
     return spark.read.text(f"{root.rstrip('/')}/{name}")
 
 
-def await_all(queries: Iterable[StreamingQuery], timeout_s: float | None = None) -> None:
+def await_all(queries: Iterable[StreamingQuery] | StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for every query to finish (for ``availableNow`` runs), raising the first failure."""
+    if isinstance(queries, StreamingQuery):
+        queries = [queries]
     for q in queries:
         if timeout_s is None:
             q.awaitTermination()

@@ -126,3 +126,34 @@ def test_poster_sessions_match_brute_force(spark):
                 start, last, count = t, t, 1
         expected.append((name, start, last + gap, count))
     assert got == sorted(expected)
+
+
+def _arrive(spark, root, folder, part):
+    """Write one half of the topic traffic as a new file in ``folder`` (a new arrival for the stream)."""
+    msgs = read_messages(spark, root).where(F.pmod(F.col("offset"), F.lit(2)) == part)
+    msgs.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_restarts_with_new_arrivals_neither_repeat_nor_lose(spark, scratch):
+    root = data_dir("sf0.01")
+    incoming, out = f"{scratch}/incoming", f"{scratch}/out"
+    from postlytics import schemas as S
+
+    def stream():
+        return spark.readStream.schema(S.TOPIC_MESSAGES).parquet(incoming)
+
+    log = UpdateLog(f"{out}/counts")
+    _arrive(spark, root, incoming, 0)
+    landing.await_all(landing.land_topics(stream(), f"{out}/landed", f"{out}/cp_land", ["posts.pin"], available_now=True))
+    landing.await_all(log.start(aggregates.category_counts(stream()), f"{out}/cp_counts", available_now=True))
+    _arrive(spark, root, incoming, 1)
+    for _ in range(2):
+        landing.await_all(
+            landing.land_topics(stream(), f"{out}/landed", f"{out}/cp_land", ["posts.pin"], available_now=True)
+        )
+        landing.await_all(log.start(aggregates.category_counts(stream()), f"{out}/cp_counts", available_now=True))
+    batch = read_messages(spark, root)
+    good_pins = decode_topic(batch).where(~F.col("corrupt") & (F.col("topic") == "posts.pin"))
+    assert spark.read.text(f"{out}/landed/posts.pin").count() == good_pins.count()
+    expected = {tuple(r) for r in aggregates.category_counts(batch).collect()}
+    assert {tuple(r) for r in log.current(spark, ["category"]).collect()} == expected
