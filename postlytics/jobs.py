@@ -494,14 +494,15 @@ def stream_enrich_country(spark: SparkSession, root: str) -> DataFrame:
 def poster_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Posting sessions per poster, split by 30-minute gaps in send time.
 
-    The stream lands each good post record's poster and send time
-    exactly once; sessions are then cut over everything landed, so a session
-    still open when the stream pauses is reported with the records so far.
+    The stream lands each good post record's poster and send time exactly
+    once; sessions are then cut over everything landed (chunked by hour, so a
+    busy poster is spread over many tasks), and a session still open when the
+    stream pauses is reported with the records so far.
     """
     out = work_dir(spark, "poster_sessions")
     times = aggregates.poster_send_times(message_stream(spark, root))
     _drain(aggregates.start_append(times, f"{out}/times", f"{out}/cp", available_now=True))
-    return aggregates.poster_sessions(spark.read.parquet(f"{out}/times"))
+    return aggregates.sessions_by_gap(spark.read.parquet(f"{out}/times"))
 
 
 def upsert_posts_from_topic(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ watermark use append mode, so a window is written once, when it closes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,6 +82,51 @@ def poster_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def sessions_by_gap(
+    records: DataFrame,
+    key: str = "poster_name",
+    ts: str = "sent_at",
+    gap_minutes: int = 30,
+    chunk_minutes: int = 60,
+) -> DataFrame:
+    """Batch sessionization that spreads one busy key over many tasks.
+
+    Sessions are first cut inside each (key, time chunk) in parallel and
+    summarised as (first, last, records). Summaries are then stitched in time
+    order: consecutive summaries join when the next starts less than the gap
+    after the previous one ends. Sessions of one key never overlap and each
+    spans at least the gap, so a key has at most (time span / gap) summaries
+    per chunk boundary pass, however many rows it holds. Output equals
+    ``poster_sessions``.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
+    chunk_us = chunk_minutes * 60 * 1_000_000
+    micros = F.unix_micros(F.col(ts))
+    rows = records.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        F.col(key), F.col(ts), micros.alias("_us"), F.floor(micros / chunk_us).alias("_chunk")
+    )
+    local = Window.partitionBy(key, "_chunk").orderBy("_us")
+    rows = rows.withColumn(
+        "_new", F.coalesce((F.col("_us") - F.lag("_us").over(local)) >= gap_us, F.lit(True)).cast("int")
+    ).withColumn("_local", F.sum("_new").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    parts = rows.groupBy(key, "_chunk", "_local").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    ordered = Window.partitionBy(key).orderBy("_first")
+    parts = parts.withColumn(
+        "_new", F.coalesce((F.col("_first") - F.lag("_last").over(ordered)) >= gap_us, F.lit(True)).cast("int")
+    ).withColumn("_session", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sessions = parts.groupBy(key, "_session").agg(
+        F.min("_first").alias("_start"), F.max("_last").alias("_end"), F.sum("_n").alias("records")
+    )
+    return sessions.select(
+        key,
+        F.timestamp_micros(F.col("_start")).alias("session_start"),
+        F.timestamp_micros(F.col("_end") + F.lit(gap_us)).alias("session_end"),
+        F.col("records").cast("long").alias("records"),
+    )
+
+
 def poster_send_times(messages: DataFrame) -> DataFrame:
     """Poster name (cleaned as in the post table) and send time of every good post record."""
     return clean_post_records(messages, keep=("sent_at",)).select("poster_name", "sent_at")
@@ -94,6 +139,7 @@ __all__ = [
     "keyed_stream_shard_load",
     "poster_send_times",
     "poster_sessions",
+    "sessions_by_gap",
     "start_append",
     "start_update_log",
     "watermarked_hourly_counts",

@@ -113,6 +113,7 @@ def test_poster_sessions_match_brute_force(spark):
             for i in range(300)]
     df = spark.createDataFrame(rows, "poster_name string, sent_at timestamp")
     got = sorted((r[0], r[1], r[2], r[3]) for r in aggregates.poster_sessions(df).collect())
+    chunked = sorted((r[0], r[1], r[2], r[3]) for r in aggregates.sessions_by_gap(df, chunk_minutes=7).collect())
     expected = []
     gap = dt.timedelta(minutes=30)
     for name in sorted({n for n, _ in rows}):
@@ -126,6 +127,7 @@ def test_poster_sessions_match_brute_force(spark):
                 start, last, count = t, t, 1
         expected.append((name, start, last + gap, count))
     assert got == sorted(expected)
+    assert chunked == sorted(expected)
 
 
 def _arrive(spark, root, folder, part):
@@ -157,3 +159,12 @@ def test_restarts_with_new_arrivals_neither_repeat_nor_lose(spark, scratch):
     assert spark.read.text(f"{out}/landed/posts.pin").count() == good_pins.count()
     expected = {tuple(r) for r in aggregates.category_counts(batch).collect()}
     assert {tuple(r) for r in log.current(spark, ["category"]).collect()} == expected
+
+
+def test_chunked_sessions_equal_session_windows_on_traffic(spark):
+    root = data_dir("sf0.01")
+    times = aggregates.poster_send_times(read_messages(spark, root))
+    a = aggregates.sessions_by_gap(times)
+    b = aggregates.poster_sessions(times)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert jobs.poster_sessions(spark, root).exceptAll(a).count() == 0
