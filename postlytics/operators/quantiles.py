@@ -39,12 +39,14 @@ def lower_quantile(
     q: float = 0.5,
     weight: str | None = None,
     name: str = "quantile",
+    rank: int | None = None,
 ) -> DataFrame:
     """One row per group of ``keys``: the value at rank ``ceil(q * n)`` of its non-NULL values.
 
     ``value`` must be an integer column (int range). ``weight`` counts each row
-    that many times. Groups whose values are all NULL get NULL. NULL keys form
-    a group.
+    that many times. With ``rank`` the fixed 1-based rank is used instead of
+    ``q`` (NULL where a group has fewer values). Groups whose values are all
+    NULL get NULL. NULL keys form a group.
     """
     keys = list(keys)
     if not keys:
@@ -72,7 +74,7 @@ def lower_quantile(
     level1 = level1.withColumn("_cum", F.sum("_w").over(running.orderBy("_hi"))).withColumn(
         "_n", F.sum("_w").over(group)
     )
-    k = _target_rank(F.col("_n"), q)
+    k = _target_rank(F.col("_n"), q) if rank is None else F.lit(int(rank)).cast("long")
     bucket = level1.where((F.col("_cum") - F.col("_w") < k) & (k <= F.col("_cum"))).select(
         *[F.col(c).alias("_g_" + c) for c in keys],
         F.col("_hi").alias("_bhi"),

@@ -121,11 +121,36 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+SHALLOW_OFFSET = 100_000
+
+
 def slice_rows(df: DataFrame, order: Sequence[Column], offset: int, n: int) -> DataFrame:
-    """Rows ``offset+1`` to ``offset+n`` of a global order (an order is required)."""
+    """Rows ``offset+1`` to ``offset+n`` of a global order (an order is required).
+
+    Each task keeps only its best ``offset + n`` rows, so this suits shallow
+    pages; use ``slice_by_key`` for deep pages over a unique integer key.
+    """
     return df.orderBy(*order).offset(offset).limit(n)
 
 
+def slice_by_key(df: DataFrame, key: str, offset: int, n: int) -> DataFrame:
+    """Rows ``offset+1`` to ``offset+n`` in ascending order of a unique, non-NULL integer ``key``.
+
+    For deep pages the key at rank ``offset`` is found first by a distributed
+    rank search (no task holds more than a bounded histogram), and the page is
+    the ``n`` smallest keys after it, so no task keeps ``offset`` rows.
+    """
+    if offset + n <= SHALLOW_OFFSET:
+        return slice_rows(df, [F.col(key).asc()], offset, n)
+    from postlytics.operators.quantiles import lower_quantile
+
+    boundary = lower_quantile(df.select(key), [], key, rank=offset, name="_boundary").first()
+    if boundary is None or boundary["_boundary"] is None:
+        return df.limit(0)
+    after = df.where(F.col(key) > F.lit(boundary["_boundary"]))
+    return after.orderBy(F.col(key).asc()).limit(n)
+
+
 @dataclass
 class AlignedSample:
     """Draw numbers with their post number, plus the drawn rows of each source table."""

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from postlytics.operators.cleaning import CLEANERS
 from postlytics.operators.envelopes import publish_keyed, publish_topic
-from postlytics.operators.relational import slice_rows
+from postlytics.operators.relational import slice_by_key
 from postlytics.schemas import CLEAN_TABLES, FEEDS, KEY_FIELDS
 from postlytics.sources.catalog import save_table
 from postlytics.sources.jdbc import read_jdbc
@@ -139,7 +139,7 @@ def topic_partition_scan(pin_landed: DataFrame, partitions: list[int] | None = N
 
 def post_page_slice(pin_source: DataFrame, offset: int = 0, n: int = 1000) -> DataFrame:
     """Rows ``offset+1`` to ``offset+n`` of the source posts in post-number order."""
-    return slice_rows(pin_source.select("index", "title", "poster_name"), [F.col("index").asc()], offset, n)
+    return slice_by_key(pin_source.select("index", "title", "poster_name"), "index", offset, n)
 
 
 POST_PAGE_SLICE_SQL = """

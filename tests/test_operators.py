@@ -95,6 +95,20 @@ def test_top_k_and_slice(spark):
     assert [r[0] for r in slice_rows(df, [F.col("k").asc()], 95, 10).collect()] == [95, 96, 97, 98, 99]
 
 
+def test_slice_by_key_deep_pages_match_shallow(spark, monkeypatch):
+    from postlytics.operators import relational
+
+    df = spark.createDataFrame([(k * 3 + (k % 7), f"t{k}") for k in range(5000)], "index bigint, title string")
+    expected = [tuple(r) for r in relational.slice_rows(df, [F.col("index").asc()], 1234, 50).collect()]
+    monkeypatch.setattr(relational, "SHALLOW_OFFSET", 10)
+    got = [tuple(r) for r in relational.slice_by_key(df, "index", 1234, 50).collect()]
+    assert got == expected and len(got) == 50
+    assert [tuple(r) for r in relational.slice_by_key(df, "index", 4990, 50).collect()] == [
+        tuple(r) for r in relational.slice_rows(df, [F.col("index").asc()], 4990, 50).collect()
+    ]
+    assert relational.slice_by_key(df, "index", 6000, 5).count() == 0
+
+
 def _brute_lower_quantile(values, q):
     vals = sorted(v for v in values if v is not None)
     if not vals:
