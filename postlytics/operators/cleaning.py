@@ -36,6 +36,11 @@ def null_placeholders(df: DataFrame, values: Iterable[str] = PLACEHOLDERS, colum
     return df.withColumns({c: null_if_placeholder(F.col(c), values) for c in targets})
 
 
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to the given types; text that does not fit becomes NULL instead of failing."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
 def clean_post_columns(placeholders: Iterable[str] = PLACEHOLDERS) -> list[Column]:
     """The projection ``clean_posts`` applies, for use beside other columns."""
     values = list(placeholders)
