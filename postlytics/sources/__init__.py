@@ -1,5 +1,6 @@
 """Readers and writers: stored tables, landed JSON, message streams, databases, the catalog."""
 
+from postlytics.sources.brokers import kafka_messages, kafka_stream
 from postlytics.sources.catalog import load_tables, register_views, save_table
 from postlytics.sources.files import read_json, read_named_format, read_topic
 from postlytics.sources.jdbc import read_jdbc
@@ -13,6 +14,8 @@ from postlytics.sources.tables import (
 )
 
 __all__ = [
+    "kafka_messages",
+    "kafka_stream",
     "load_tables",
     "message_stream",
     "read_jdbc",

@@ -115,3 +115,25 @@ def test_decoders_match_duckdb(spark, duck, folder):
         ecols, expected = duckdb_rows(duck(folder), sql)
         assert cols == ecols
         assert _parsed(got, value_at) == _parsed(expected, value_at)
+
+
+def test_kafka_rows_become_topic_messages(spark):
+    import datetime as dt
+
+    from postlytics.sources.brokers import kafka_messages
+
+    # Made-up broker rows with the Kafka source's columns.
+    rows = [
+        (None, bytearray(b'{"records":[{"value":{"ind":1}}]}'), "posts.geo", 2, 40, dt.datetime(2025, 3, 1, 0, 0, 5),
+         [("sent_at", bytearray(b"2025-03-01 00:00:01"))]),
+        (None, bytearray(b"not json"), "posts.geo", 2, 41, dt.datetime(2025, 3, 1, 0, 0, 6), []),
+    ]
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "headers array<struct<key:string,value:binary>>")
+    msgs = kafka_messages(spark.createDataFrame(rows, schema))
+    got = [tuple(r) for r in msgs.collect()]
+    assert got[0] == ("posts.geo", 2, 40, dt.datetime(2025, 3, 1, 0, 0, 1), dt.datetime(2025, 3, 1, 0, 0, 5),
+                      '{"records":[{"value":{"ind":1}}]}')
+    assert got[1][3] == got[1][4]
+    decoded = [(r["ind"], r["corrupt"]) for r in decode_topic(msgs).collect()]
+    assert decoded == [(1, False), (None, True)]
