@@ -64,3 +64,19 @@ def test_aligned_sample_ignores_partitioning(spark):
     a = aligned_sample(pin, geo, user, n=500, seed=7).draws
     b = aligned_sample(pin.repartition(7), geo.repartition(3), user.repartition(5), n=500, seed=7).draws
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_hot_post_number_is_counted_without_materialising_the_product(spark):
+    # One post lands 2,000 times in each feed: 4,000,000 joined rows for one key.
+    hot = 2000
+    posts = spark.range(hot).selectExpr("1 AS ind", "'art' AS category", "'star Studio' AS poster_name", "id AS follower_count")
+    posts = posts.unionByName(spark.createDataFrame([(2, "food", "p", 5)], POSTS))
+    geo = spark.range(hot).selectExpr("1 AS ind", "'K' AS country", "CAST(NULL AS array<double>) AS coordinates",
+                                      "CAST('2020-01-01 00:00:00' AS TIMESTAMP) AS timestamp")
+    geo = geo.unionByName(spark.createDataFrame([(2, "L", None, ts(2020))], GEO))
+    rows = {tuple(r) for r in reports.top_country_categories(posts, geo).collect()}
+    assert rows == {("art", "K", hot * hot), ("food", "L", 1)}
+    medians = {r[0]: r[1] for r in reports.median_followers_by_country(posts, geo).collect()}
+    assert medians == {"K": (hot - 1) // 2, "L": 5}
+    peak = {(r[0], r[2]): r[1] for r in reports.poster_followers_by_country(posts, geo).collect()}
+    assert peak[("star Studio", "K")] == hot - 1
