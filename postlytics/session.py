@@ -41,6 +41,26 @@ def build_session(
     return builder.getOrCreate()
 
 
+def sizing(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings that keep scan and shuffle partitions near ``partition_bytes`` for an input size.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input
+    (at least two per core) and AQE merges the small ones, so a partition of
+    a large aggregation or join fits in one task's memory instead of spilling,
+    and a small job does not pay for thousands of empty tasks. Skewed join
+    partitions above a few times the target are split by AQE.
+    """
+    initial = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

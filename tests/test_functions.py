@@ -112,3 +112,12 @@ def test_in_years_is_inclusive_and_drops_null(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_timestamp("t").alias("ts"))
     kept = [r[0] for r in df.where(in_years("ts", 2015, 2020)).select(utc_year("ts")).collect()]
     assert kept == [2015, 2020]
+
+
+def test_sizing_scales_partitions_with_input():
+    from postlytics.session import sizing
+
+    small = sizing(10 * 1024**2, cores=8)
+    big = sizing(100 * 1024**4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
