@@ -234,6 +234,14 @@ def post_profile_wide(spark: SparkSession, root: str) -> DataFrame:
     return reports.post_profile_wide(_clean(spark, root, "pin"), _clean(spark, root, "geo"), _clean(spark, root, "user"))
 
 
+def distinct_top_country_categories(spark: SparkSession, root: str) -> DataFrame:
+    return reports.distinct_top_country_categories(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
+
+
+def category_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_trend_by_year(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
+
+
 def approx_distinct_posters_by_country(spark: SparkSession, root: str) -> DataFrame:
     return estimates.approx_distinct_posters_by_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 

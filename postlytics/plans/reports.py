@@ -13,10 +13,18 @@ tables, as an independent check of the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.functions import age_group, in_years, iso_day_of_week, utc_hour, utc_year
+from postlytics.functions import (
+    age_group,
+    follower_tier,
+    in_years,
+    iso_day_of_week,
+    utc_hour,
+    utc_month_start,
+    utc_year,
+)
 from postlytics.operators.cleaning import CLEAN_TABLES_SQL
 from postlytics.operators.quantiles import lower_quantile
 from postlytics.operators.relational import (
@@ -159,8 +167,6 @@ SELECT category, is_image_or_video, posts, posts / SUM(posts) OVER (PARTITION BY
 
 def follower_tier_distribution(posts: DataFrame) -> DataFrame:
     """Posts per follower tier within each category."""
-    from postlytics.functions import follower_tier
-
     return posts.groupBy("category", follower_tier("follower_count").alias("tier")).agg(
         F.count(F.lit(1)).alias("posts")
     )
@@ -417,8 +423,6 @@ GROUP BY 1 ORDER BY post_year DESC
 
 def join_cohort_monthly(users: DataFrame) -> DataFrame:
     """User rows per first day of the UTC month of joining; NULL times drop."""
-    from postlytics.functions import utc_month_start
-
     return (
         users.where(F.col("date_joined").isNotNull())
         .groupBy(utc_month_start("date_joined").alias("month"))
@@ -498,3 +502,51 @@ SELECT p.ind, p.poster_name, p.category, p.follower_count, g.country, g.coordina
   g.coordinates[2] AS longitude, g."timestamp", u.user_name, u.age, u.date_joined
 FROM posts p JOIN geo g ON p.ind = g.ind JOIN users u ON p.ind = u.ind
 """
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def distinct_top_country_categories(posts: DataFrame, geo: DataFrame, k: int = 10) -> DataFrame:
+    """``top_country_categories`` over exact-distinct post and location records.
+
+    Redeliveries multiply in a bag join (m copies on each side count m*m);
+    dropping exact copies first shows the counts one delivery of each record
+    would give.
+    """
+    return top_country_categories(posts.dropDuplicates(), geo.dropDuplicates(), k)
+
+
+DISTINCT_TOP_COUNTRY_CATEGORIES_SQL = f"""{CLEAN_TABLES_SQL},
+dp AS (SELECT DISTINCT * FROM posts), dg AS (SELECT DISTINCT * FROM geo)
+SELECT p.category, g.country, COUNT(p.category) AS most_pop_cat
+FROM dp p JOIN dg g ON p.ind = g.ind
+GROUP BY g.country, p.category
+ORDER BY most_pop_cat DESC, g.country ASC NULLS LAST, p.category ASC NULLS LAST
+LIMIT 10
+"""
+
+
+def category_trend_by_year(posts: DataFrame, geo: DataFrame) -> DataFrame:
+    """Joined posts per category and UTC post year, with the previous year's count and the change.
+
+    The previous year is the calendar year before (NULL when that year has no
+    posts of the category). The window runs per category over its years only.
+    """
+    years = geo.where(F.col("timestamp").isNotNull()).select("ind", utc_year("timestamp").alias("post_year"))
+    counts = bag_join_count(posts, years, left_by=["category"], right_by=["post_year"], name="posts")
+    by_year = Window.partitionBy("category").orderBy("post_year")
+    prev_year = F.lag("post_year").over(by_year)
+    prev = F.when(prev_year == F.col("post_year") - 1, F.lag("posts").over(by_year))
+    return counts.select(
+        "category", "post_year", "posts", prev.alias("previous_posts"),
+        (F.col("posts") - prev).alias("change"),
+    )
+
+
+CATEGORY_TREND_BY_YEAR_SQL = f"""{CLEAN_TABLES_SQL},
+c AS (SELECT p.category, CAST(year(g."timestamp") AS INTEGER) AS post_year, COUNT(*) AS posts
+      FROM posts p JOIN geo g ON p.ind = g.ind WHERE g."timestamp" IS NOT NULL GROUP BY 1, 2)
+SELECT c.category, c.post_year, c.posts, q.posts AS previous_posts, c.posts - q.posts AS change
+FROM c LEFT JOIN c q ON q.category IS NOT DISTINCT FROM c.category AND q.post_year = c.post_year - 1
+"""

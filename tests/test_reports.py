@@ -69,6 +69,8 @@ CHECKED = {
     "keyed_stream_shard_load": (jobs.keyed_stream_shard_load, messages.KEYED_STREAM_SHARD_LOAD_SQL),
     "hourly_message_counts": (jobs.hourly_message_counts, messages.HOURLY_MESSAGE_COUNTS_SQL),
     "post_page_slice": (jobs.post_page_slice, ingest.POST_PAGE_SLICE_SQL),
+    "distinct_top_country_categories": (jobs.distinct_top_country_categories, reports.DISTINCT_TOP_COUNTRY_CATEGORIES_SQL),
+    "category_trend_by_year": (jobs.category_trend_by_year, reports.CATEGORY_TREND_BY_YEAR_SQL),
 }
 
 
