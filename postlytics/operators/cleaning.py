@@ -96,7 +96,7 @@ def clean_users(raw: DataFrame) -> DataFrame:
 CLEANERS = {"pin": clean_posts, "geo": clean_geo, "user": clean_users}
 
 
-# Reference SQL (DuckDB dialect) for the three cleaners, used by the tests to
+# The three cleaners stated again in DuckDB SQL, used by the tests to
 # check the Spark plans against an independent engine over the same tables.
 def _placeholder_sql(column: str) -> str:
     values = ", ".join("'" + v.replace("'", "''") + "'" for v in PLACEHOLDERS)

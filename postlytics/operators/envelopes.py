@@ -159,7 +159,7 @@ def record_fields(decoded: DataFrame, schema: T.StructType, column: str = "value
     return decoded.select(*others, parsed).select(*others, "_row.*")
 
 
-# Reference SQL (DuckDB dialect) for decoding the message tables. Record
+# Decoding of the message tables stated again in DuckDB SQL. Record
 # values are JSON text; compare them parsed, since engines may escape
 # characters differently.
 DECODE_TOPIC_MESSAGES_SQL = """
