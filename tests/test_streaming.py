@@ -168,3 +168,29 @@ def test_chunked_sessions_equal_session_windows_on_traffic(spark):
     b = aggregates.poster_sessions(times)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert jobs.poster_sessions(spark, root).exceptAll(a).count() == 0
+
+
+def test_watermarked_counts_drop_messages_after_their_window_closed(spark, scratch):
+    import datetime as dt
+
+    from postlytics import schemas as S
+
+    incoming, out = f"{scratch}/incoming", f"{scratch}/out"
+
+    def arrive(*times):
+        rows = [("t", 0, i, dt.datetime(2025, 3, 1, h, m), dt.datetime(2025, 3, 1, h, m), "{}") for i, (h, m) in enumerate(times)]
+        spark.createDataFrame(rows, S.TOPIC_MESSAGES).coalesce(1).write.mode("append").parquet(incoming)
+
+    def run():
+        stream = spark.readStream.schema(S.TOPIC_MESSAGES).parquet(incoming)
+        counts = aggregates.watermarked_hourly_counts(stream)
+        landing.await_all(aggregates.start_append(counts, f"{out}/counts", f"{out}/cp", available_now=True))
+
+    arrive((9, 30), (10, 30), (12, 10))   # watermark moves to 10:10
+    run()
+    arrive((9, 45), (10, 20))             # 09:45 is behind the watermark and is dropped
+    run()
+    arrive((14, 0))                       # watermark moves to 12:00, closing the 10:00 window
+    run()
+    rows = {(r["window_start"].hour, r["messages"]) for r in spark.read.parquet(f"{out}/counts").collect()}
+    assert rows == {(9, 1), (10, 2)}
