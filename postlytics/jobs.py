@@ -156,94 +156,117 @@ def read_named_format(spark: SparkSession, root: str, fmt: str = "parquet", name
 
 
 def top_country_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` most frequent (country, category) pairs over all joined posts."""
     return reports.top_country_categories(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def category_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Joined posts with a category per category and UTC post year within ``[first, last]``."""
     return reports.category_counts_by_year(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def poster_followers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Largest follower count of each (poster, country), most followed first, NULLs last."""
     return reports.poster_followers_by_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def top_poster_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """The most followed poster(s) of each country, ties kept; a country with only NULLs keeps them."""
     return reports.top_poster_per_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def top_country_by_followers(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the country and follower count of the single most followed poster."""
     return reports.top_country_by_followers(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def top_category_per_age_group(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent category per user age group, ties kept; ``rank`` is always 1."""
     return reports.top_category_per_age_group(_clean(spark, root, "pin"), _clean(spark, root, "user"))
 
 
 def median_followers_by_age_group(spark: SparkSession, root: str) -> DataFrame:
+    """Median follower count of joined rows per user age group, age group ascending (NULL first)."""
     return reports.median_followers_by_age_group(_clean(spark, root, "pin"), _clean(spark, root, "user"))
 
 
 def users_joined_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """User rows per UTC year of joining within ``[first, last]``, latest year first; no join."""
     return reports.users_joined_by_year(_clean(spark, root, "user"))
 
 
 def median_followers_by_join_year(spark: SparkSession, root: str) -> DataFrame:
+    """Median follower count per UTC year users joined, within ``[first, last]``."""
     return reports.median_followers_by_join_year(_clean(spark, root, "pin"), _clean(spark, root, "user"))
 
 
 def median_followers_by_age_and_join_year(spark: SparkSession, root: str) -> DataFrame:
+    """Median follower count per age group and joining year; age group ascending, year descending."""
     return reports.median_followers_by_age_and_join_year(_clean(spark, root, "pin"), _clean(spark, root, "user"))
 
 
 def exact_median_followers_by_age_group(spark: SparkSession, root: str) -> DataFrame:
+    """Exact lower median (rank ``ceil(n/2)``) of follower counts per user age group."""
     return reports.exact_median_followers_by_age_group(_clean(spark, root, "pin"), _clean(spark, root, "user"))
 
 
 def median_followers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Median follower count of joined rows per country (NULL country a group)."""
     return reports.median_followers_by_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def rank_posters_by_followers(spark: SparkSession, root: str) -> DataFrame:
+    """Dense rank of every poster within their country by largest follower count."""
     return reports.rank_posters_by_followers(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def top_category_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, every non-NULL category with the country's largest joined row count."""
     return reports.top_category_per_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def posts_by_country_and_year(spark: SparkSession, root: str) -> DataFrame:
+    """Joined post rows per country and UTC post year (NULLs are groups)."""
     return reports.posts_by_country_and_year(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def category_share_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Joined rows per (country, category) and their share of the country's rows; NULL countries drop."""
     return reports.category_share_by_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def poster_yearly_peak_followers(spark: SparkSession, root: str) -> DataFrame:
+    """Largest follower count of each poster per UTC post year (NULL poster and year are groups)."""
     return reports.poster_yearly_peak_followers(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def posting_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Joined posts per ISO day of week and UTC hour of the post time; NULL times drop."""
     return reports.posting_hour_profile(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def age_group_by_post_year(spark: SparkSession, root: str) -> DataFrame:
+    """Joined location and user rows per user age group and UTC post year."""
     return reports.age_group_by_post_year(_clean(spark, root, "geo"), _clean(spark, root, "user"))
 
 
 def post_profile_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per matching post, location and user record (a*b*c rows per post number)."""
     return reports.post_profile_wide(_clean(spark, root, "pin"), _clean(spark, root, "geo"), _clean(spark, root, "user"))
 
 
 def distinct_top_country_categories(spark: SparkSession, root: str) -> DataFrame:
+    """``top_country_categories`` over exact-distinct post and location records."""
     return reports.distinct_top_country_categories(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def category_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Joined posts per category and UTC post year, with the previous year's count and the change."""
     return reports.category_trend_by_year(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
 def approx_distinct_posters_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct non-NULL poster names per country of joined posts (HyperLogLog++)."""
     return estimates.approx_distinct_posters_by_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
@@ -251,34 +274,42 @@ def approx_distinct_posters_by_country(spark: SparkSession, root: str) -> DataFr
 
 
 def approx_follower_quartiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate first, second and third quartile of follower counts per category."""
     return estimates.approx_follower_quartiles_by_category(_clean(spark, root, "pin"))
 
 
 def approx_median_followers_by_category(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median follower count per category; rank error at most ``n / accuracy``."""
     return estimates.approx_median_followers_by_category(_clean(spark, root, "pin"), accuracy)
 
 
 def approx_top_posters(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Up to ``k`` posters with the most rows, from one pass of Misra-Gries summaries."""
     return estimates.approx_top_posters(_clean(spark, root, "pin"), k)
 
 
 def media_mix_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each media kind (image, video, story) within each category; NULLs form groups."""
     return reports.media_mix_by_category(_clean(spark, root, "pin"))
 
 
 def poster_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per poster: landed rows, distinct posts, peak followers and distinct categories."""
     return reports.poster_activity_summary(_clean(spark, root, "pin"))
 
 
 def follower_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per follower tier within each category."""
     return reports.follower_tier_distribution(_clean(spark, root, "pin"))
 
 
 def tag_counts_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Uses of each tag within each category; tags are the trimmed, non-empty comma-separated parts."""
     return reports.tag_counts_by_category(_clean(spark, root, "pin"))
 
 
 def join_cohort_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """User rows per first day of the UTC month of joining; NULL times drop."""
     return reports.join_cohort_monthly(_clean(spark, root, "user"))
 
 
@@ -298,14 +329,17 @@ def location_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
 
 
 def placeholder_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows equal to each placeholder text, per string column, where there are any."""
     return quality.placeholder_audit(read_landed(spark, root, "pin"))
 
 
 def parse_abbreviated_count(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct non-NULL raw follower text with the number it parses to (or NULL)."""
     return quality.parse_abbreviated_count(read_landed(spark, root, "pin"))
 
 
 def follower_count_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Raw follower texts that do not parse to a number, with the rows holding each."""
     return quality.follower_count_parse_failures(read_landed(spark, root, "pin"))
 
 
@@ -317,34 +351,42 @@ def timestamp_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coordinate_range_check(spark: SparkSession, root: str) -> DataFrame:
+    """Landed locations with a missing or impossible latitude or longitude."""
     return quality.coordinate_range_check(read_landed(spark, root, "geo"))
 
 
 def age_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Landed user rows per age validity status."""
     return quality.age_anomaly_report(read_landed(spark, root, "user"))
 
 
 def distinct_post_records(spark: SparkSession, root: str) -> DataFrame:
+    """Landed post records without exact redeliveries, with how many copies landed."""
     return quality.distinct_post_records(read_landed(spark, root, "pin"))
 
 
 def duplicate_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and delivery count n: posts landed exactly n times, and the rows they make."""
     return quality.duplicate_delivery_profile(_landed(spark, root))
 
 
 def feed_key_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Post numbers landed in some feeds but not all three, with where each appears."""
     return quality.feed_key_reconciliation(_landed(spark, root))
 
 
 def source_landing_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: source rows, distinct landed posts, posts never landed, landed posts unknown to the source."""
     return quality.source_landing_coverage(_sources(spark, root), _landed(spark, root))
 
 
 def category_text_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Categories that differ only by case or surrounding white space."""
     return quality.category_text_variants(read_landed(spark, root, "pin"))
 
 
 def poster_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Poster names that appear with leading or trailing white space variants (case kept)."""
     return quality.poster_name_conflicts(read_landed(spark, root, "pin"))
 
 
@@ -352,18 +394,22 @@ def poster_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition: messages, first and last offset, and offsets in between that no message holds."""
     return messages.topic_offset_gaps(read_messages(spark, root))
 
 
 def message_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and UTC day of sending: messages, late messages and the largest delay."""
     return messages.message_delay_profile(read_messages(spark, root))
 
 
 def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: distinct payload texts and the rows beyond the first copy of each."""
     return messages.redelivered_messages(read_messages(spark, root))
 
 
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
+    """Messages stored more than a minute after they were sent, with the delay in microseconds."""
     return messages.late_message_report(read_messages(spark, root))
 
 
