@@ -149,3 +149,31 @@ def test_send_messages_runs_on_every_partition(spark, scratch):
         with open(os.path.join(scratch, name)) as fh:
             sent.extend(line for line in fh.read().split("\n") if line)
     assert len(sent) == msgs.count()
+
+
+def test_read_json_keeps_malformed_lines_visible(spark, scratch):
+    import os
+
+    from postlytics.schemas import GEO_RAW
+    from postlytics.sources.files import read_json
+
+    os.makedirs(f"{scratch}/t", exist_ok=True)
+    with open(f"{scratch}/t/part-0.json", "w") as fh:
+        # Made-up landed lines for the test: one good record, one cut short.
+        fh.write('{"ind": 1, "country": "A", "latitude": 1.5, "longitude": null, "timestamp": "2020-01-01 00:00:00"}\n')
+        fh.write('{"ind": 2, "country": "B", "lat\n')
+    rows = read_json(spark, f"{scratch}/t", GEO_RAW, corrupt_column="_corrupt").collect()
+    rows = sorted(rows, key=lambda r: r["_corrupt"] is not None)
+    assert rows[0]["ind"] == 1 and rows[0]["_corrupt"] is None
+    assert rows[1]["_corrupt"].startswith('{"ind": 2')
+
+
+def test_read_named_format_reads_parquet_and_json(spark, scratch):
+    from postlytics.sources.files import read_named_format
+
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    df.write.json(f"{scratch}/j")
+    df.write.parquet(f"{scratch}/p")
+    assert read_named_format(spark, f"{scratch}/p", "parquet").collect() == df.collect()
+    got = read_named_format(spark, f"{scratch}/j", "json", schema=df.schema).collect()
+    assert got == df.collect()
