@@ -66,8 +66,7 @@ def message_stream(
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a single file rather than a folder, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+    """True when ``path`` names one file rather than a folder of files."""
+    files = spark.read.format("binaryFile").load(path).select("path").inputFiles()
+    target = path.rstrip("/")
+    return len(files) == 1 and files[0].rstrip("/").endswith(target.split(":", 1)[-1])
