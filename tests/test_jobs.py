@@ -177,3 +177,33 @@ def test_read_named_format_reads_parquet_and_json(spark, scratch):
     assert read_named_format(spark, f"{scratch}/p", "parquet").collect() == df.collect()
     got = read_named_format(spark, f"{scratch}/j", "json", schema=df.schema).collect()
     assert got == df.collect()
+
+
+def test_location_clusters_assign_points_to_nearest_center(spark):
+    out = jobs.location_clusters(spark, data_dir("sf0.01"), k=5)
+    centers = {r[0]: (r[1], r[2]) for r in out.groupBy("cluster").agg(F.avg("latitude"), F.avg("longitude")).collect()}
+    points = out.collect()
+
+    def nearest(lat, lon):
+        return min(centers, key=lambda c: (centers[c][0] - lat) ** 2 + (centers[c][1] - lon) ** 2)
+
+    agree = sum(1 for p in points if nearest(p["latitude"], p["longitude"]) == p["cluster"])
+    assert agree >= 0.99 * len(points)
+
+
+def test_keyed_publish_decodes_back_to_sources(spark):
+    from postlytics.operators.envelopes import decode_keyed
+    from postlytics.schemas import GEO_RAW
+
+    root = data_dir("sf0.001")
+    published = jobs.keyed_stream_publish(spark, root)
+    msgs = published.select(
+        "stream_name", F.lit("s").alias("shard_id"), F.lit("0").alias("sequence_number"),
+        F.lit(None).cast("timestamp").alias("arrival_time"), "partition_key", "data",
+    )
+    decoded = decode_keyed(msgs).where((F.col("stream_name") == "posts-geo") & ~F.col("corrupt"))
+    back = decoded.select(F.from_json("value", GEO_RAW).alias("r")).select("r.*")
+    source = spark.read.schema(GEO_RAW).parquet(f"{root}/geo_source.parquet")
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+    keys = {r[0] for r in published.where(F.col("stream_name") == "posts-geo").select("partition_key").distinct().collect()}
+    assert keys == {"partition-2"}

@@ -194,3 +194,16 @@ def test_watermarked_counts_drop_messages_after_their_window_closed(spark, scrat
     run()
     rows = {(r["window_start"].hour, r["messages"]) for r in spark.read.parquet(f"{out}/counts").collect()}
     assert rows == {(9, 1), (10, 2)}
+
+
+def test_dedup_and_enrichment_streams_equal_batch(spark):
+    from postlytics.sources.tables import read_source
+    from postlytics.streaming.joins import enrich_country
+
+    root = data_dir("sf0.01")
+    firsts = jobs.streaming_dedup_records(spark, root)
+    batch = aggregates.first_deliveries(read_messages(spark, root))
+    assert firsts.exceptAll(batch).count() == 0 and batch.exceptAll(firsts).count() == 0
+    enriched = jobs.stream_enrich_country(spark, root)
+    batch = enrich_country(read_messages(spark, root), read_source(spark, root, "geo"))
+    assert enriched.exceptAll(batch).count() == 0 and batch.exceptAll(enriched).count() == 0
