@@ -52,9 +52,23 @@ def start_upsert(
     return with_trigger(writer, available_now, interval).start()
 
 
-def current_posts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged post table: one row per post number, its latest record."""
+def current_posts(spark: SparkSession, table_path: str, base: DataFrame | None = None) -> DataFrame:
+    """The merged post table: one row per post number, its latest record.
+
+    ``base`` is an existing post table (for example the last full refresh) the
+    topic records merge into: its rows count as older than any topic record,
+    so a post number from the topic replaces them and the rest are kept.
+    """
     log = spark.read.parquet(table_path)
+    if base is not None:
+        older = base.select(
+            *PIN_CLEAN.fieldNames(),
+            F.lit(None).cast("timestamp").alias("received_at"),
+            F.lit(None).cast("int").alias("partition"),
+            F.lit(None).cast("long").alias("offset"),
+            F.lit(None).cast("int").alias("record_no"),
+        )
+        log = log.select(*older.columns).unionByName(older)
     return latest_per_post(log).select(*PIN_CLEAN.fieldNames())
 
 

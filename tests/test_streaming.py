@@ -207,3 +207,23 @@ def test_dedup_and_enrichment_streams_equal_batch(spark):
     enriched = jobs.stream_enrich_country(spark, root)
     batch = enrich_country(read_messages(spark, root), read_source(spark, root, "geo"))
     assert enriched.exceptAll(batch).count() == 0 and batch.exceptAll(enriched).count() == 0
+
+
+def test_upsert_into_an_existing_table_replaces_and_keeps(spark, scratch):
+    from postlytics.schemas import PIN_CLEAN
+
+    root = data_dir("sf0.01")
+    changes = merge.post_changes(read_messages(spark, root))
+    path = f"{scratch}/posts"
+    merge.latest_per_post(changes).write.parquet(f"{path}/batch=0")
+    topic_ind = {r[0] for r in changes.select("ind").distinct().collect() if r[0] is not None}
+    some = sorted(topic_ind)[0]
+    base = spark.createDataFrame(
+        [(some, "old", None, None, 1, None, None, None, None, None, None),
+         (-5, "kept", None, None, 2, None, None, None, None, None, None)],
+        PIN_CLEAN,
+    )
+    merged = {r["ind"]: r for r in merge.current_posts(spark, path, base=base).collect()}
+    assert merged[-5]["unique_id"] == "kept"
+    assert merged[some]["unique_id"] != "old"
+    assert set(merged) == topic_ind | {-5}
