@@ -37,6 +37,18 @@ def first_deliveries(messages: DataFrame, watermark: str | None = None) -> DataF
     )
 
 
+def drop_redeliveries(messages: DataFrame, watermark: str = "2 days") -> DataFrame:
+    """Good records passed on once per (topic, post number); later deliveries are dropped.
+
+    For appending de-duplicated records downstream. A post number's state is
+    kept until the watermark on ``received_at`` passes its first delivery by
+    ``watermark``, so redeliveries within that delay are caught and state
+    stays bounded.
+    """
+    records = good_records(messages).where(F.col("ind").isNotNull()).withWatermark("received_at", watermark)
+    return records.dropDuplicatesWithinWatermark(["topic", "ind"])
+
+
 def watermarked_hourly_counts(messages: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Hourly message counts per topic that close a window once the watermark passes it.
 
@@ -134,6 +146,7 @@ def poster_send_times(messages: DataFrame) -> DataFrame:
 
 __all__ = [
     "category_counts",
+    "drop_redeliveries",
     "first_deliveries",
     "hourly_message_counts",
     "keyed_stream_shard_load",

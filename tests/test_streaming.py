@@ -227,3 +227,14 @@ def test_upsert_into_an_existing_table_replaces_and_keeps(spark, scratch):
     assert merged[-5]["unique_id"] == "kept"
     assert merged[some]["unique_id"] != "old"
     assert set(merged) == topic_ind | {-5}
+
+
+def test_drop_redeliveries_passes_each_record_once(spark, scratch):
+    root = data_dir("sf0.01")
+    out = f"{scratch}/once"
+    once = aggregates.drop_redeliveries(message_stream(spark, root))
+    landing.await_all(aggregates.start_append(once.drop("value"), out, f"{scratch}/cp", available_now=True))
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("topic", "ind").distinct().count()
+    expected = aggregates.first_deliveries(read_messages(spark, root)).count()
+    assert got.count() == expected
