@@ -35,6 +35,12 @@ def run_with_retries(job: Callable[[], DataFrame], retries: int = 2, wait_s: flo
     raise RuntimeError("unreachable")
 
 
+# Within each written file, rows are ordered by the column the reports filter
+# or join on, so Parquet row-group statistics let range filters skip data.
+# The sort is per partition: no shuffle is added.
+SORT_KEYS = {"pin": ("ind",), "geo": ("timestamp",), "user": ("date_joined",)}
+
+
 def full_refresh(spark: SparkSession, landed: Mapping[str, DataFrame], table_root: str) -> DataFrame:
     """Clean the landed feeds and replace ``pin_clean``, ``geo_clean`` and ``user_clean`` under ``table_root``.
 
@@ -50,7 +56,8 @@ def full_refresh(spark: SparkSession, landed: Mapping[str, DataFrame], table_roo
         for feed in FEEDS:
             name = CLEAN_TABLES[feed]
             path = f"{table_root.rstrip('/')}/{name}"
-            save_table(CLEANERS[feed](landed[feed]), name, path)
+            cleaned = CLEANERS[feed](landed[feed]).sortWithinPartitions(*SORT_KEYS[feed])
+            save_table(cleaned, name, path)
             counts.append((name, spark.read.parquet(path).count()))
     finally:
         if previous is None:

@@ -207,3 +207,17 @@ def test_keyed_publish_decodes_back_to_sources(spark):
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
     keys = {r[0] for r in published.where(F.col("stream_name") == "posts-geo").select("partition_key").distinct().collect()}
     assert keys == {"partition-2"}
+
+
+def test_year_filter_reaches_the_refreshed_scan(spark, scratch):
+    from postlytics.functions import in_years
+
+    root = data_dir("sf0.01")
+    landed = {f: read_landed(spark, root, f) for f in ("pin", "geo", "user")}
+    ingest.full_refresh(spark, landed, scratch)
+    geo = ingest.read_clean_tables(spark, scratch)["geo"]
+    filtered = geo.where(in_years("timestamp", 2018, 2023))
+    plan = filtered._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(timestamp" in plan and "LessThan(timestamp" in plan
+    expected = jobs.clean_geo(spark, root).where(in_years("timestamp", 2018, 2023))
+    assert filtered.count() == expected.count()
