@@ -109,22 +109,26 @@ def keyed_stream_publish(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select("stream_name", "partition_key", "ind", "data")
 
 
+def _write_with_quarantine(spark: SparkSession, decoded: DataFrame, job: str, columns: list[str]) -> DataFrame:
+    """Write decoded messages once, split by ``corrupt``; the ``corrupt=true`` part is the quarantine table."""
+    out = work_dir(spark, job)
+    table = decoded.select(*columns)
+    table.write.partitionBy("corrupt").parquet(out)
+    return spark.read.schema(table.schema).parquet(out).select(*columns)
+
+
 def decode_topic_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Records recovered from topic envelopes; corrupt messages are also written to a quarantine table."""
+    """Records recovered from topic envelopes; corrupt messages land in their own quarantine partition."""
     decoded = envelopes.decode_topic(read_messages(spark, root))
-    decoded.where(F.col("corrupt")).drop("value", "ind", "record_no").write.mode("overwrite").parquet(
-        work_dir(spark, "decode_topic_quarantine")
-    )
-    return decoded.select("topic", "partition", "offset", "record_no", "ind", "value", "corrupt")
+    columns = ["topic", "partition", "offset", "record_no", "ind", "value", "corrupt"]
+    return _write_with_quarantine(spark, decoded, "decode_topic_messages", columns)
 
 
 def decode_keyed_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Records recovered from keyed-stream messages; corrupt ones are also quarantined."""
+    """Records recovered from keyed-stream messages; corrupt ones land in their own quarantine partition."""
     decoded = envelopes.decode_keyed(read_messages(spark, root, keyed=True))
-    decoded.where(F.col("corrupt")).drop("value", "ind").write.mode("overwrite").parquet(
-        work_dir(spark, "decode_keyed_quarantine")
-    )
-    return decoded.select("stream_name", "shard_id", "sequence_number", "partition_key", "ind", "value", "corrupt")
+    columns = ["stream_name", "shard_id", "sequence_number", "partition_key", "ind", "value", "corrupt"]
+    return _write_with_quarantine(spark, decoded, "decode_keyed_messages", columns)
 
 
 def post_page_slice(spark: SparkSession, root: str, offset: int = 0, n: int = 1000) -> DataFrame:
@@ -346,8 +350,9 @@ def follower_count_parse_failures(spark: SparkSession, root: str) -> DataFrame:
 def timestamp_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Records whose time text does not parse, also written to their own table."""
     bad = quality.timestamp_parse_quarantine(read_landed(spark, root, "geo"), read_landed(spark, root, "user"))
-    bad.write.mode("overwrite").parquet(work_dir(spark, "timestamp_quarantine"))
-    return bad
+    out = work_dir(spark, "timestamp_quarantine")
+    bad.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def coordinate_range_check(spark: SparkSession, root: str) -> DataFrame:
