@@ -153,7 +153,7 @@ SELECT country, category, posts, posts / SUM(posts) OVER (PARTITION BY country)
 def media_mix_by_category(posts: DataFrame) -> DataFrame:
     """Share of each media kind (image, video, story) within each category; NULLs form groups."""
     counts = posts.groupBy("category", "is_image_or_video").agg(F.count(F.lit(1)).alias("posts"))
-    totals = posts.groupBy("category").agg(F.count(F.lit(1)).alias("_total")).withColumnRenamed("category", "_c")
+    totals = counts.groupBy(F.col("category").alias("_c")).agg(F.sum("posts").alias("_total"))
     return counts.join(totals, F.col("category").eqNullSafe(F.col("_c"))).select(
         "category", "is_image_or_video", "posts", (F.col("posts") / F.col("_total")).alias("share")
     )
