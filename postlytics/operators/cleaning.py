@@ -73,27 +73,38 @@ def clean_posts(raw: DataFrame, placeholders: Iterable[str] = PLACEHOLDERS) -> D
     return raw.select(*clean_post_columns(placeholders))
 
 
-def clean_geo(raw: DataFrame) -> DataFrame:
-    """Location records to the location table: coordinates as a pair, post time parsed."""
-    return raw.select(
+def clean_geo_columns() -> list[Column]:
+    """The projection ``clean_geo`` applies, for use beside other columns."""
+    return [
         F.col("ind").try_cast("int").alias("ind"),
         F.col("country"),
         coordinates("latitude", "longitude").alias("coordinates"),
         parse_timestamp("timestamp").alias("timestamp"),
-    )
+    ]
 
 
-def clean_users(raw: DataFrame) -> DataFrame:
-    """User records to the user table: full name, age as int, join time parsed."""
-    return raw.select(
+def clean_geo(raw: DataFrame) -> DataFrame:
+    """Location records to the location table: coordinates as a pair, post time parsed."""
+    return raw.select(*clean_geo_columns())
+
+
+def clean_user_columns() -> list[Column]:
+    """The projection ``clean_users`` applies, for use beside other columns."""
+    return [
         F.col("ind").try_cast("int").alias("ind"),
         full_name("first_name", "last_name").alias("user_name"),
         F.col("age").try_cast("int").alias("age"),
         parse_timestamp("date_joined").alias("date_joined"),
-    )
+    ]
+
+
+def clean_users(raw: DataFrame) -> DataFrame:
+    """User records to the user table: full name, age as int, join time parsed."""
+    return raw.select(*clean_user_columns())
 
 
 CLEANERS = {"pin": clean_posts, "geo": clean_geo, "user": clean_users}
+CLEAN_COLUMNS = {"pin": clean_post_columns, "geo": clean_geo_columns, "user": clean_user_columns}
 
 
 # The three cleaners stated again in DuckDB SQL, used by the tests to

@@ -238,3 +238,18 @@ def test_drop_redeliveries_passes_each_record_once(spark, scratch):
     assert got.count() == got.select("topic", "ind").distinct().count()
     expected = aggregates.first_deliveries(read_messages(spark, root)).count()
     assert got.count() == expected
+
+
+def test_location_and_user_records_clean_like_landed_rows(spark):
+    from postlytics.operators.cleaning import clean_geo, clean_users
+    from postlytics.operators.envelopes import record_fields
+    from postlytics.schemas import GEO_RAW, USER_RAW
+    from postlytics.streaming.records import clean_feed_records, good_records
+
+    msgs = read_messages(spark, data_dir("sf0.01"))
+    for feed, schema, cleaner in (("geo", GEO_RAW, clean_geo), ("user", USER_RAW, clean_users)):
+        got = clean_feed_records(msgs, feed)
+        raw = record_fields(good_records(msgs, f"posts.{feed}").select("value"), schema)
+        expected = cleaner(raw)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+        assert got.count() > 0
