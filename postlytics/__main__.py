@@ -4,7 +4,7 @@
     spark-submit --master <url> postlytics/__main__.py <job> <tables_dir> --out <path>
 
 Without ``--out`` the first rows are printed; with it the result is written
-(replacing what is there) in the chosen format.
+in the chosen format to a new path, or over an existing one with ``--replace``.
 """
 
 from __future__ import annotations
@@ -33,12 +33,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--replace", action="store_true", help="replace what is at --out")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"postlytics-{args.job}", master=args.master)
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.mode("overwrite" if args.replace else "errorifexists").format(args.format).save(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -91,7 +91,7 @@ def aligned_sample(spark: SparkSession, root: str, n: int = 11001, seed: int = 4
     sample = draw_aligned_sample(src["pin"], src["geo"], src["user"], n=n, seed=seed)
     out = work_dir(spark, "aligned_sample")
     for feed in S.FEEDS:
-        getattr(sample, feed).write.mode("overwrite").parquet(f"{out}/{feed}")
+        getattr(sample, feed).write.parquet(f"{out}/{feed}")
     return sample.draws
 
 

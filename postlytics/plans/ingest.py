@@ -112,7 +112,8 @@ def keyed_messages_of(sources: Mapping[str, DataFrame], key_column: str | None =
 def write_messages(messages: DataFrame, path: str, by: str, kafka_options: Mapping[str, str] | None = None) -> None:
     """Send messages to a broker when ``kafka_options`` are given, else write them offline.
 
-    Offline, messages go to Parquet files partitioned by ``by`` (topic or stream).
+    Offline, messages go to Parquet files partitioned by ``by`` (topic or stream)
+    in a folder that must not exist yet.
     """
     if kafka_options:
         value = "payload" if "payload" in messages.columns else "data"
@@ -125,7 +126,7 @@ def write_messages(messages: DataFrame, path: str, by: str, kafka_options: Mappi
             .save()
         )
         return
-    messages.write.mode("overwrite").partitionBy(by).parquet(path)
+    messages.write.partitionBy(by).parquet(path)
 
 
 def send_messages(messages: DataFrame, sender: Callable[[Iterable[Row]], None]) -> None:

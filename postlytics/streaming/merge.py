@@ -1,8 +1,8 @@
 """Merging post records from the topic into a post table keyed by post number.
 
 Each micro-batch reduces its records to the latest one per post number and
-writes them into its own ``batch=<id>`` folder (replacing that folder on a
-replay). The table is the latest record per post number across all folders,
+appends them to its own ``batch=<id>`` folder; a replay appends the same
+rows again, which cannot change the latest record of any post number. The table is the latest record per post number across all folders,
 latest meaning largest (received_at, partition, offset, record_no). Because
 that order, not the batch number, decides, the result is the same for any
 split into batches and replaying a batch changes nothing. ``compact`` folds
@@ -46,7 +46,7 @@ def start_upsert(
     path = table_path.rstrip("/")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        latest_per_post(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        latest_per_post(batch).write.mode("append").parquet(f"{path}/batch={batch_id}")
 
     writer = post_changes(messages).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     return with_trigger(writer, available_now, interval).start()
@@ -73,5 +73,5 @@ def current_posts(spark: SparkSession, table_path: str, base: DataFrame | None =
 
 
 def compact(spark: SparkSession, table_path: str, out_path: str) -> None:
-    """Write the merged table, with its ordering columns, as one plain table at ``out_path``."""
-    latest_per_post(spark.read.parquet(table_path)).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch=0")
+    """Write the merged table, with its ordering columns, as a new table at ``out_path``."""
+    latest_per_post(spark.read.parquet(table_path)).write.parquet(f"{out_path.rstrip('/')}/batch=0")

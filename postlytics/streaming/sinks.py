@@ -1,10 +1,11 @@
 """Sinks shared by the streaming jobs.
 
 ``UpdateLog`` makes an update-mode aggregation restartable without a
-transactional table format: each micro-batch writes its changed rows into its
-own ``batch=<id>`` folder with overwrite, so replaying a batch after a failure
-rewrites the same folder instead of adding rows, and the current result is
-the latest row of each key across the folders.
+transactional table format: each micro-batch appends its changed rows to its
+own ``batch=<id>`` folder, and the current result is the latest row of each
+key across the folders. A batch replayed after a failure appends the same
+rows for the same batch number again, which leaves every key's latest row
+unchanged; nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ class UpdateLog:
         self.path = path.rstrip("/")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{self.path}/batch={batch_id}")
 
     def start(
         self,

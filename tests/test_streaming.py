@@ -70,8 +70,8 @@ def test_upsert_is_independent_of_batching(spark, scratch):
     path = f"{scratch}/posts"
     halves = changes.randomSplit([0.5, 0.5], seed=3)
     merge.latest_per_post(halves[1]).write.mode("overwrite").parquet(f"{path}/batch=0")
-    merge.latest_per_post(halves[0]).write.mode("overwrite").parquet(f"{path}/batch=1")
-    merge.latest_per_post(halves[0]).write.mode("overwrite").parquet(f"{path}/batch=1")
+    merge.latest_per_post(halves[0]).write.mode("append").parquet(f"{path}/batch=1")
+    merge.latest_per_post(halves[0]).write.mode("append").parquet(f"{path}/batch=1")
     merged = merge.current_posts(spark, path)
     expected = whole.select(*merged.columns)
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
