@@ -253,3 +253,16 @@ def test_location_and_user_records_clean_like_landed_rows(spark):
         expected = cleaner(raw)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
         assert got.count() > 0
+
+
+def test_update_log_compaction_reads_only_newer_batches(spark, scratch):
+    log = UpdateLog(f"{scratch}/log")
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [(None, 7)]]):
+        log.write_batch(spark.createDataFrame(rows, "k string, n long"), batch_id)
+    assert log.compact(spark, ["k"]) == 2
+    log.write_batch(spark.createDataFrame([("b", 9)], "k string, n long"), 3)
+    # A stray folder behind the snapshot is never read again.
+    log.write_batch(spark.createDataFrame([("a", 100)], "k string, n long"), 1)
+    assert {tuple(r) for r in log.current(spark, ["k"]).collect()} == {("a", 2), ("b", 9), (None, 7)}
+    assert log.compact(spark, ["k"]) == 3
+    assert {tuple(r) for r in log.current(spark, ["k"]).collect()} == {("a", 2), ("b", 9), (None, 7)}
