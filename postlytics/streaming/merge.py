@@ -1,12 +1,12 @@
 """Merging post records from the topic into a post table keyed by post number.
 
 Each micro-batch reduces its records to the latest one per post number and
-appends them to its own ``batch=<id>`` folder; a replay appends the same
-rows again, which cannot change the latest record of any post number. The table is the latest record per post number across all folders,
-latest meaning largest (received_at, partition, offset, record_no). Because
-that order, not the batch number, decides, the result is the same for any
-split into batches and replaying a batch changes nothing. ``compact`` folds
-the log into a plain table.
+appends them to an ``UpdateLog``. The table is the latest record per post
+number across the log, latest meaning largest (received_at, partition,
+offset, record_no). Because that order, not the batch number, decides, the
+result is the same for any split into batches, and a replayed batch only
+appends identical rows. ``compact`` appends a snapshot so reads skip older
+batches.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.schemas import PIN_CLEAN
 from postlytics.streaming.records import clean_post_records
-from postlytics.streaming.sinks import with_trigger
+from postlytics.streaming.sinks import UpdateLog, with_trigger
 
 ORDER = ("received_at", "partition", "offset", "record_no")
 
@@ -43,10 +43,10 @@ def start_upsert(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Continuously merge post records from the topic into the table at ``table_path``."""
-    path = table_path.rstrip("/")
+    log = UpdateLog(table_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        latest_per_post(batch).write.mode("append").parquet(f"{path}/batch={batch_id}")
+        log.write_batch(latest_per_post(batch), batch_id)
 
     writer = post_changes(messages).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     return with_trigger(writer, available_now, interval).start()
@@ -59,7 +59,7 @@ def current_posts(spark: SparkSession, table_path: str, base: DataFrame | None =
     topic records merge into: its rows count as older than any topic record,
     so a post number from the topic replaces them and the rest are kept.
     """
-    log = spark.read.parquet(table_path)
+    older = None
     if base is not None:
         older = base.select(
             *PIN_CLEAN.fieldNames(),
@@ -68,10 +68,10 @@ def current_posts(spark: SparkSession, table_path: str, base: DataFrame | None =
             F.lit(None).cast("long").alias("offset"),
             F.lit(None).cast("int").alias("record_no"),
         )
-        log = log.select(*older.columns).unionByName(older)
-    return latest_per_post(log).select(*PIN_CLEAN.fieldNames())
+    merged = UpdateLog(table_path).current(spark, ["ind"], order=ORDER, older=older)
+    return merged.where(F.col("ind").isNotNull()).select(*PIN_CLEAN.fieldNames())
 
 
-def compact(spark: SparkSession, table_path: str, out_path: str) -> None:
-    """Write the merged table, with its ordering columns, as a new table at ``out_path``."""
-    latest_per_post(spark.read.parquet(table_path)).write.parquet(f"{out_path.rstrip('/')}/batch=0")
+def compact(spark: SparkSession, table_path: str) -> int | None:
+    """Append a snapshot of the merged table so later reads skip the batches before it."""
+    return UpdateLog(table_path).compact(spark, ["ind"], order=ORDER)

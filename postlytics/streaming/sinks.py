@@ -78,20 +78,36 @@ class UpdateLog:
         newer = changes.where(F.col("batch") > upto)
         return base.unionByName(newer.select(*base.columns))
 
-    def current(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        """Latest row per key; NULL keys are a key like any other."""
+    def current(
+        self,
+        spark: SparkSession,
+        keys: Sequence[str],
+        order: Sequence[str] | None = None,
+        older: DataFrame | None = None,
+    ) -> DataFrame:
+        """Latest row per key; NULL keys are a key like any other.
+
+        "Latest" is the largest batch number, or the largest ``order`` columns
+        when given (they are then kept in the result). ``older`` rows, with the
+        same columns, lose to any logged row of their key.
+        """
         log = self._log(spark)
         if log is None:
             raise FileNotFoundError(f"no batches written under {self.path}")
+        if older is not None:
+            log = log.unionByName(older.withColumn("batch", F.lit(-1).cast(log.schema["batch"].dataType)))
+        rank = F.struct(*[F.col(c) for c in order]) if order else F.col("batch")
+        if order:
+            rank = F.struct(F.col("batch") >= 0, rank)
         values = [c for c in log.columns if c not in set(keys) | {"batch"}]
-        latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+        latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_v"))
         return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
-    def compact(self, spark: SparkSession, keys: Sequence[str]) -> int | None:
+    def compact(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str] | None = None) -> int | None:
         """Append a snapshot of the current result as of the latest batch; returns that batch id."""
         log = self._log(spark)
         if log is None:
             return None
         upto = log.agg(F.max("batch")).first()[0]
-        self.current(spark, keys).write.mode("append").parquet(f"{self.snapshots}/upto={upto}")
+        self.current(spark, keys, order).write.mode("append").parquet(f"{self.snapshots}/upto={upto}")
         return upto

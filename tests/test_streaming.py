@@ -68,13 +68,17 @@ def test_upsert_is_independent_of_batching(spark, scratch):
     whole = merge.latest_per_post(changes)
     # Apply the same records in two batches, the later half first, and replay one batch.
     path = f"{scratch}/posts"
+    log = UpdateLog(path)
     halves = changes.randomSplit([0.5, 0.5], seed=3)
-    merge.latest_per_post(halves[1]).write.mode("overwrite").parquet(f"{path}/batch=0")
-    merge.latest_per_post(halves[0]).write.mode("append").parquet(f"{path}/batch=1")
-    merge.latest_per_post(halves[0]).write.mode("append").parquet(f"{path}/batch=1")
+    log.write_batch(merge.latest_per_post(halves[1]), 0)
+    log.write_batch(merge.latest_per_post(halves[0]), 1)
+    log.write_batch(merge.latest_per_post(halves[0]), 1)
     merged = merge.current_posts(spark, path)
     expected = whole.select(*merged.columns)
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
+    assert merge.compact(spark, path) == 1
+    compacted = merge.current_posts(spark, path)
+    assert compacted.exceptAll(expected).count() == 0 and expected.exceptAll(compacted).count() == 0
     streamed = jobs.upsert_posts_from_topic(spark, root)
     assert streamed.exceptAll(expected).count() == 0 and streamed.count() == expected.count()
 
@@ -215,7 +219,7 @@ def test_upsert_into_an_existing_table_replaces_and_keeps(spark, scratch):
     root = data_dir("sf0.01")
     changes = merge.post_changes(read_messages(spark, root))
     path = f"{scratch}/posts"
-    merge.latest_per_post(changes).write.parquet(f"{path}/batch=0")
+    UpdateLog(path).write_batch(merge.latest_per_post(changes), 0)
     topic_ind = {r[0] for r in changes.select("ind").distinct().collect() if r[0] is not None}
     some = sorted(topic_ind)[0]
     base = spark.createDataFrame(
