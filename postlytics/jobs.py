@@ -17,7 +17,7 @@ from postlytics import schemas as S
 from postlytics.operators import envelopes
 from postlytics.operators.cleaning import CLEANERS
 from postlytics.operators.relational import aligned_sample as draw_aligned_sample
-from postlytics.plans import estimates, ingest, messages, modeling, quality, reports
+from postlytics.plans import estimates, ingest, messages, modeling, operations, quality, reports
 from postlytics.session import work_dir
 from postlytics.sources.catalog import load_tables, register_views
 from postlytics.sources.files import read_named_format as read_format
@@ -156,6 +156,44 @@ def read_named_format(spark: SparkSession, root: str, fmt: str = "parquet", name
     return read_format(spark, table_path(root, name), fmt, schema=S.RAW.get(name.split("_")[0]))
 
 
+# ---------------------------------------------------------------- single operations
+
+
+def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Landed post records read from Parquet with the declared schema."""
+    return read_landed(spark, root, "pin")
+
+
+def null_placeholders(spark: SparkSession, root: str) -> DataFrame:
+    """Landed post records with every placeholder text in a string column set to NULL."""
+    return operations.null_placeholders(read_landed(spark, root, "pin"))
+
+
+def cast_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Landed post records with post number and download flag as int; unfit values become NULL."""
+    return operations.cast_columns(read_landed(spark, root, "pin"))
+
+
+def year_range_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Clean location records whose UTC post year lies in 2018 to 2023."""
+    return operations.year_range_filter(_clean(spark, root, "geo"))
+
+
+def age_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Clean user records with their age group."""
+    return operations.age_bucket(_clean(spark, root, "user"))
+
+
+def join_post_geo(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean post row joined to every location row of its post number (m*n rows per post)."""
+    return operations.join_post_geo(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
+
+
+def join_post_user(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean user row joined to every post row of its post number (m*n rows per post)."""
+    return operations.join_post_user(_clean(spark, root, "user"), _clean(spark, root, "pin"))
+
+
 # ---------------------------------------------------------------- reports over joined posts
 
 

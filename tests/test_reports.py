@@ -7,12 +7,19 @@ import pytest
 from frames import assert_same_rows, duckdb_rows, spark_rows
 from postlytics import jobs
 from postlytics.operators import cleaning
-from postlytics.plans import estimates, ingest, messages, quality, reports
+from postlytics.plans import estimates, ingest, messages, operations, quality, reports
 
 from conftest import data_dir
 
 CHECKED = {
     "clean_posts": (jobs.clean_posts, cleaning.CLEAN_POSTS_SQL),
+    "parquet_scan": (jobs.parquet_scan, operations.PARQUET_SCAN_SQL),
+    "null_placeholders": (jobs.null_placeholders, operations.NULL_PLACEHOLDERS_SQL),
+    "cast_columns": (jobs.cast_columns, operations.CAST_COLUMNS_SQL),
+    "year_range_filter": (jobs.year_range_filter, operations.YEAR_RANGE_FILTER_SQL),
+    "age_bucket": (jobs.age_bucket, operations.AGE_BUCKET_SQL),
+    "join_post_geo": (jobs.join_post_geo, operations.JOIN_POST_GEO_SQL),
+    "join_post_user": (jobs.join_post_user, operations.JOIN_POST_USER_SQL),
     "clean_geo": (jobs.clean_geo, cleaning.CLEAN_GEO_SQL),
     "clean_users": (jobs.clean_users, cleaning.CLEAN_USERS_SQL),
     "top_country_categories": (jobs.top_country_categories, reports.TOP_COUNTRY_CATEGORIES_SQL),
