@@ -38,13 +38,23 @@ class UpdateLog:
     number of batches once the log is compacted now and then.
     """
 
-    def __init__(self, path: str):
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str] | None = None,
+        order: Sequence[str] | None = None,
+        compact_every: int | None = None,
+    ):
         self.path = path.rstrip("/")
         self.changes = f"{self.path}/changes"
         self.snapshots = f"{self.path}/snapshots"
+        self.keys, self.order, self.compact_every = keys, order, compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch's rows; every ``compact_every`` batches also snapshot the result."""
         batch.write.mode("append").parquet(f"{self.changes}/batch={batch_id}")
+        if self.compact_every and self.keys and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, self.keys, self.order)
 
     def start(
         self,

@@ -270,3 +270,13 @@ def test_update_log_compaction_reads_only_newer_batches(spark, scratch):
     assert {tuple(r) for r in log.current(spark, ["k"]).collect()} == {("a", 2), ("b", 9), (None, 7)}
     assert log.compact(spark, ["k"]) == 3
     assert {tuple(r) for r in log.current(spark, ["k"]).collect()} == {("a", 2), ("b", 9), (None, 7)}
+
+
+def test_update_log_compacts_on_its_own(spark, scratch):
+    log = UpdateLog(f"{scratch}/log", keys=["k"], compact_every=2)
+    for batch_id in range(5):
+        log.write_batch(spark.createDataFrame([("a", batch_id), (f"b{batch_id}", 1)], "k string, n long"), batch_id)
+    snaps = spark.read.parquet(f"{scratch}/log/snapshots").select("upto").distinct().collect()
+    assert sorted(r[0] for r in snaps) == [1, 3]
+    current = {tuple(r) for r in log.current(spark, ["k"]).collect()}
+    assert current == {("a", 4)} | {(f"b{i}", 1) for i in range(5)}
