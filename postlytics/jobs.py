@@ -459,6 +459,10 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming jobs
 
 
+# Running results snapshot themselves every this many micro-batches.
+COMPACT_EVERY = 100
+
+
 def _drain(queries) -> None:
     landing.await_all(queries)
 
@@ -533,7 +537,7 @@ def streaming_clean_posts(spark: SparkSession, root: str) -> DataFrame:
 def streaming_category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running post records per category from the topic stream."""
     out = work_dir(spark, "streaming_category_counts")
-    log = UpdateLog(f"{out}/counts")
+    log = UpdateLog(f"{out}/counts", keys=["category"], compact_every=COMPACT_EVERY)
     _drain(log.start(aggregates.category_counts(message_stream(spark, root)), f"{out}/cp", available_now=True))
     return log.current(spark, ["category"])
 
@@ -541,7 +545,7 @@ def streaming_category_counts(spark: SparkSession, root: str) -> DataFrame:
 def hourly_message_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages per topic and hour of send time from the stream, late ones included."""
     out = work_dir(spark, "hourly_message_counts")
-    log = UpdateLog(f"{out}/counts")
+    log = UpdateLog(f"{out}/counts", keys=["topic", "window_start"], compact_every=COMPACT_EVERY)
     _drain(log.start(messages.hourly_message_counts(message_stream(spark, root)), f"{out}/cp", available_now=True))
     return log.current(spark, ["topic", "window_start"]).select("topic", "window_start", "window_end", "messages")
 
@@ -557,7 +561,7 @@ def watermarked_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 def streaming_dedup_records(spark: SparkSession, root: str) -> DataFrame:
     """First delivery time and delivery count of every post record per topic."""
     out = work_dir(spark, "streaming_dedup_records")
-    log = UpdateLog(f"{out}/firsts")
+    log = UpdateLog(f"{out}/firsts", keys=["topic", "ind"], compact_every=COMPACT_EVERY)
     _drain(log.start(aggregates.first_deliveries(message_stream(spark, root)), f"{out}/cp", available_now=True))
     return log.current(spark, ["topic", "ind"])
 
@@ -565,7 +569,7 @@ def streaming_dedup_records(spark: SparkSession, root: str) -> DataFrame:
 def keyed_stream_shard_load(spark: SparkSession, root: str) -> DataFrame:
     """Records and distinct partition keys per shard and hour from the keyed stream."""
     out = work_dir(spark, "keyed_stream_shard_load")
-    log = UpdateLog(f"{out}/load")
+    log = UpdateLog(f"{out}/load", keys=["stream_name", "shard_id", "hour_start"], compact_every=COMPACT_EVERY)
     agg = messages.keyed_stream_shard_load(message_stream(spark, root, keyed=True))
     _drain(log.start(agg, f"{out}/cp", available_now=True))
     return log.current(spark, ["stream_name", "shard_id", "hour_start"])

@@ -41,9 +41,14 @@ def start_upsert(
     checkpoint: str,
     available_now: bool = False,
     interval: str | None = None,
+    compact_every: int | None = 100,
 ) -> StreamingQuery:
-    """Continuously merge post records from the topic into the table at ``table_path``."""
-    log = UpdateLog(table_path)
+    """Continuously merge post records from the topic into the table at ``table_path``.
+
+    Every ``compact_every`` micro-batches a snapshot of the table is appended,
+    so reads stay bounded as the stream runs.
+    """
+    log = UpdateLog(table_path, keys=["ind"], order=ORDER, compact_every=compact_every)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(latest_per_post(batch), batch_id)
