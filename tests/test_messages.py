@@ -137,3 +137,23 @@ def test_kafka_rows_become_topic_messages(spark):
     assert got[1][3] == got[1][4]
     decoded = [(r["ind"], r["corrupt"]) for r in decode_topic(msgs).collect()]
     assert decoded == [(1, False), (None, True)]
+
+
+def test_encoders_and_decoders_accept_streams(spark, scratch):
+    from postlytics.schemas import GEO_RAW, STREAM_MESSAGES
+
+    root = data_dir("sf0.001")
+    spark.read.parquet(f"{root}/geo_source.parquet").write.parquet(f"{scratch}/geo")
+    spark.read.parquet(f"{root}/stream_messages.parquet").write.parquet(f"{scratch}/keyed")
+    geo_stream = spark.readStream.schema(GEO_RAW).parquet(f"{scratch}/geo")
+    keyed_stream = spark.readStream.schema(STREAM_MESSAGES).parquet(f"{scratch}/keyed")
+    queries = [
+        publish_topic(geo_stream, "geo", "ind").writeStream.format("memory").queryName("published_geo")
+        .option("checkpointLocation", f"{scratch}/cp1").trigger(availableNow=True).start(),
+        decode_keyed(keyed_stream).writeStream.format("memory").queryName("decoded_keyed")
+        .option("checkpointLocation", f"{scratch}/cp2").trigger(availableNow=True).start(),
+    ]
+    for q in queries:
+        q.awaitTermination()
+    assert spark.table("published_geo").count() == spark.read.parquet(f"{root}/geo_source.parquet").count()
+    assert spark.table("decoded_keyed").count() == spark.read.parquet(f"{root}/stream_messages.parquet").count()
