@@ -1,7 +1,7 @@
 """Learned reports with Spark ML: category prediction from post text, location clusters.
 
 Both train distributed estimators (multinomial naive Bayes over hashed term
-frequencies, k-means|| clustering); nothing is collected to the driver but
+counts, k-means|| clustering); nothing is collected to the driver but
 the fitted model parameters.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +29,12 @@ def normalized_category(c: str = "category"):
 
 @dataclass
 class CategoryModel:
+    """A fitted classifier with its accuracy on held-out posts and the accuracy of always
+    guessing the most common held-out category, for comparison."""
+
     model: PipelineModel
     holdout_accuracy: float | None
+    holdout_majority: float | None
 
 
 def in_holdout(key: str = "ind", percent: int = 20):
@@ -39,14 +43,17 @@ def in_holdout(key: str = "ind", percent: int = 20):
 
 
 def train_category_model(posts: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0) -> CategoryModel:
-    """Fit a text classifier on posts with a category; report accuracy on a held-out fifth."""
+    """Fit a text classifier on posts with a category; report accuracy on a held-out fifth.
+
+    Multinomial naive Bayes over hashed term counts: one aggregation pass per
+    fit, a model of fixed size (labels x ``num_features``), and no iteration.
+    """
     labelled = post_text(posts.where(F.col("category").isNotNull())).withColumn("label_text", normalized_category())
     labelled = labelled.dropDuplicates(["ind", "label_text"])
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep")
     stages = [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)\W+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
         indexer,
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ]
@@ -55,10 +62,12 @@ def train_category_model(posts: DataFrame, num_features: int = 1 << 18, smoothin
     fitted = Pipeline(stages=stages).fit(train)
     scored = fitted.transform(test)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
-    labels = fitted.stages[3].labels
+    sizes = test.groupBy("label_text").count().agg(F.max("count").alias("top"), F.sum("count").alias("n")).first()
+    majority = None if sizes is None or not sizes["n"] else sizes["top"] / sizes["n"]
+    labels = fitted.stages[2].labels
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
     model = PipelineModel(stages=fitted.stages + [to_text])
-    return CategoryModel(model, None if acc is None else acc["a"])
+    return CategoryModel(model, None if acc is None else acc["a"], majority)
 
 
 def fill_categories(posts: DataFrame, model: CategoryModel) -> DataFrame:
