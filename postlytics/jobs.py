@@ -77,8 +77,15 @@ def topic_partition_scan(spark: SparkSession, root: str, partitions: list[int] |
 
 
 def source_extract(spark: SparkSession, root: str) -> DataFrame:
-    """The three source tables read in full; the post table is returned, the others kept beside it."""
+    """The three source tables read in full; the post table is returned, the others written beside it.
+
+    Against the service database use ``plans.ingest.extract_jdbc``, which reads
+    each table in parallel post-number ranges.
+    """
     sources = _sources(spark, root)
+    out = work_dir(spark, "source_extract")
+    for feed in ("geo", "user"):
+        sources[feed].write.parquet(f"{out}/{feed}_source")
     return sources["pin"]
 
 
