@@ -191,16 +191,6 @@ def age_bucket(spark: SparkSession, root: str) -> DataFrame:
     return operations.age_bucket(_clean(spark, root, "user"))
 
 
-def join_post_geo(spark: SparkSession, root: str) -> DataFrame:
-    """Every clean post row joined to every location row of its post number (m*n rows per post)."""
-    return operations.join_post_geo(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
-
-
-def join_post_user(spark: SparkSession, root: str) -> DataFrame:
-    """Every clean user row joined to every post row of its post number (m*n rows per post)."""
-    return operations.join_post_user(_clean(spark, root, "user"), _clean(spark, root, "pin"))
-
-
 # ---------------------------------------------------------------- reports over joined posts
 
 

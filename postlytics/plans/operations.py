@@ -1,4 +1,4 @@
-"""Single operations of the pipeline as stand-alone results: scans, filters, buckets and raw joins.
+"""Single operations of the pipeline as stand-alone results: scans, casts, filters and buckets.
 
 The reports use these operations inside larger plans; here each one is its
 own result, so it can be inspected and checked on its own.
@@ -23,16 +23,6 @@ def age_bucket(users: DataFrame) -> DataFrame:
     return users.withColumn("age_group", age_group("age"))
 
 
-def join_post_geo(posts: DataFrame, geo: DataFrame) -> DataFrame:
-    """Every post row joined to every location row of its post number (m*n rows per post)."""
-    return posts.join(geo, "ind", "inner")
-
-
-def join_post_user(users: DataFrame, posts: DataFrame) -> DataFrame:
-    """Every user row joined to every post row of its post number (m*n rows per post)."""
-    return users.join(posts, "ind", "inner")
-
-
 def null_placeholders(pin: DataFrame) -> DataFrame:
     """Raw post records with every placeholder text in a string column set to NULL."""
     return cleaning.null_placeholders(pin)
@@ -76,13 +66,3 @@ _AGE_GROUP_SQL = """CASE WHEN age BETWEEN 18 AND 24 THEN '18-24' WHEN age BETWEE
 AGE_BUCKET_SQL = f"""{CLEAN_TABLES_SQL}
 SELECT *, {_AGE_GROUP_SQL} AS age_group FROM users
 """
-
-JOIN_POST_GEO_SQL = f"""{CLEAN_TABLES_SQL}
-SELECT p.*, g.country, g.coordinates, g."timestamp" FROM posts p JOIN geo g ON p.ind = g.ind
-"""
-
-JOIN_POST_USER_SQL = f"""{CLEAN_TABLES_SQL}
-SELECT u.*, p.unique_id, p.title, p.description, p.follower_count, p.poster_name, p.tag_list,
-  p.is_image_or_video, p.image_src, p.save_location, p.category
-FROM users u JOIN posts p ON u.ind = p.ind
-"""

@@ -18,8 +18,6 @@ CHECKED = {
     "cast_columns": (jobs.cast_columns, operations.CAST_COLUMNS_SQL),
     "year_range_filter": (jobs.year_range_filter, operations.YEAR_RANGE_FILTER_SQL),
     "age_bucket": (jobs.age_bucket, operations.AGE_BUCKET_SQL),
-    "join_post_geo": (jobs.join_post_geo, operations.JOIN_POST_GEO_SQL),
-    "join_post_user": (jobs.join_post_user, operations.JOIN_POST_USER_SQL),
     "clean_geo": (jobs.clean_geo, cleaning.CLEAN_GEO_SQL),
     "clean_users": (jobs.clean_users, cleaning.CLEAN_USERS_SQL),
     "top_country_categories": (jobs.top_country_categories, reports.TOP_COUNTRY_CATEGORIES_SQL),
