@@ -280,3 +280,30 @@ def test_update_log_compacts_on_its_own(spark, scratch):
     assert sorted(r[0] for r in snaps) == [1, 3]
     current = {tuple(r) for r in log.current(spark, ["k"]).collect()}
     assert current == {("a", 4)} | {(f"b{i}", 1) for i in range(5)}
+
+
+def test_streaming_sessions_are_written_when_the_watermark_passes(spark, scratch):
+    import datetime as dt
+
+    incoming, out = f"{scratch}/incoming", f"{scratch}/out"
+
+    def arrive(*rows):
+        df = spark.createDataFrame(
+            [(name, dt.datetime(2025, 3, 1, h, m)) for name, h, m in rows], "poster_name string, sent_at timestamp"
+        )
+        df.coalesce(1).write.mode("append").parquet(incoming)
+
+    def run():
+        stream = spark.readStream.schema("poster_name string, sent_at timestamp").parquet(incoming)
+        sessions = aggregates.poster_sessions(stream.withWatermark("sent_at", "1 hour"))
+        landing.await_all(aggregates.start_append(sessions, f"{out}/sessions", f"{out}/cp", available_now=True))
+
+    arrive(("p", 0, 0), ("p", 0, 20), ("q", 0, 5))
+    run()
+    arrive(("p", 0, 40), ("p", 3, 0))      # extends p's first session; watermark moves to 02:00
+    run()
+    arrive(("q", 6, 0))                    # watermark moves to 05:00, closing p's 03:00 session
+    run()
+    got = sorted((r[0], r[1].strftime("%H:%M"), r[2].strftime("%H:%M"), r[3])
+                 for r in spark.read.parquet(f"{out}/sessions").collect())
+    assert got == [("p", "00:00", "01:10", 3), ("p", "03:00", "03:30", 1), ("q", "00:05", "00:35", 1)]
