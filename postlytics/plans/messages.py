@@ -79,7 +79,7 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 
 
 REDELIVERED_MESSAGES_SQL = """
-SELECT topic, COUNT(*) AS distinct_payloads, SUM(n - 1) AS repeated
+SELECT topic, COUNT(*) AS distinct_payloads, CAST(SUM(n - 1) AS BIGINT) AS repeated
 FROM (SELECT topic, payload, COUNT(*) AS n FROM topic_messages WHERE payload IS NOT NULL GROUP BY 1, 2)
 GROUP BY topic
 """

@@ -249,7 +249,7 @@ def category_text_variants(pin: DataFrame) -> DataFrame:
 
 CATEGORY_TEXT_VARIANTS_SQL = """
 WITH t AS (SELECT category, COUNT(*) AS n FROM pin_landed WHERE category IS NOT NULL GROUP BY category)
-SELECT lower(trim(category)) AS norm, COUNT(*) AS variants, SUM(n) AS "rows" FROM t
+SELECT lower(trim(category)) AS norm, COUNT(*) AS variants, CAST(SUM(n) AS BIGINT) AS "rows" FROM t
 GROUP BY 1 HAVING COUNT(*) > 1
 """
 
@@ -263,6 +263,6 @@ def poster_name_conflicts(pin: DataFrame) -> DataFrame:
 POSTER_NAME_CONFLICTS_SQL = """
 WITH t AS (SELECT poster_name, COUNT(*) AS n FROM pin_landed
            WHERE poster_name IS NOT NULL AND poster_name <> 'User Info Error' GROUP BY poster_name)
-SELECT trim(poster_name) AS norm, COUNT(*) AS variants, SUM(n) AS "rows" FROM t
+SELECT trim(poster_name) AS norm, COUNT(*) AS variants, CAST(SUM(n) AS BIGINT) AS "rows" FROM t
 GROUP BY 1 HAVING COUNT(*) > 1
 """
