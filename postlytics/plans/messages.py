@@ -88,11 +88,19 @@ GROUP BY topic
 def keyed_stream_shard_load(messages: DataFrame) -> DataFrame:
     """Records per stream, shard and UTC hour of arrival, with the distinct partition keys seen.
 
-    Works on batch and streaming input; distinct keys are counted from a set,
-    which stays small because a stream has few partition keys per shard.
+    On batch input distinct keys are an ordinary distinct count. A streaming
+    aggregation cannot count distinct values, so there they are counted from
+    the set of keys of the group; one shard accepts a bounded number of
+    records per second, so a shard-hour's set is bounded by the shard's
+    capacity however long the stream runs.
     """
+    keys = (
+        F.size(F.collect_set("partition_key")).cast("long")
+        if messages.isStreaming
+        else F.count_distinct("partition_key")
+    )
     return messages.groupBy("stream_name", "shard_id", utc_hour_start("arrival_time").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("records"), F.size(F.collect_set("partition_key")).cast("long").alias("keys")
+        F.count(F.lit(1)).alias("records"), keys.alias("keys")
     )
 
 

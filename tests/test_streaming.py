@@ -307,3 +307,12 @@ def test_streaming_sessions_are_written_when_the_watermark_passes(spark, scratch
     got = sorted((r[0], r[1].strftime("%H:%M"), r[2].strftime("%H:%M"), r[3])
                  for r in spark.read.parquet(f"{out}/sessions").collect())
     assert got == [("p", "00:00", "01:10", 3), ("p", "03:00", "03:30", 1), ("q", "00:05", "00:35", 1)]
+
+
+def test_shard_load_stream_equals_batch(spark):
+    from postlytics.plans import messages as traffic
+
+    root = data_dir("sf0.01")
+    streamed = jobs.keyed_stream_shard_load(spark, root)
+    batch = traffic.keyed_stream_shard_load(read_messages(spark, root, keyed=True))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
