@@ -448,6 +448,11 @@ def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
     return messages.redelivered_messages(read_messages(spark, root))
 
 
+def landed_vs_topic_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Good topic records against landed rows per topic and partition."""
+    return messages.landed_vs_topic_reconciliation(read_messages(spark, root), _landed(spark, root))
+
+
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     """Messages stored more than a minute after they were sent, with the delay in microseconds."""
     return messages.late_message_report(read_messages(spark, root))

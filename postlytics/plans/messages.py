@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions import utc_date, utc_hour_start
+from postlytics.operators.envelopes import DECODE_TOPIC_MESSAGES_SQL, decode_topic
+from postlytics.schemas import TOPICS
 
 LATE_AFTER_US = 60_000_000
 
@@ -124,3 +126,41 @@ SELECT topic, date_trunc('hour', sent_at) AS window_start, date_trunc('hour', se
   COUNT(*) AS messages
 FROM topic_messages GROUP BY 1, 2, 3
 """
+
+
+def landed_vs_topic_reconciliation(messages: DataFrame, landed: dict[str, DataFrame]) -> DataFrame:
+    """Per topic and partition: good records in the topic traffic against rows of the landed feed.
+
+    A shortfall points at records the sink lost or has not landed yet; an
+    excess at landings the traffic does not explain (for example replays).
+    ``landed`` maps feed names (``pin``, ``geo``, ``user``) to landed tables.
+    """
+    good = decode_topic(messages).where(~F.col("corrupt"))
+    sent = good.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("topic_records"))
+    parts = None
+    for feed, df in landed.items():
+        part = df.groupBy("partition").agg(F.count(F.lit(1)).alias("landed_rows")).select(
+            F.lit(TOPICS[feed]).alias("topic"), "partition", "landed_rows"
+        )
+        parts = part if parts is None else parts.unionByName(part)
+    both = sent.join(parts, ["topic", "partition"], "full_outer")
+    return both.select(
+        "topic",
+        "partition",
+        F.coalesce("topic_records", F.lit(0).cast("long")).alias("topic_records"),
+        F.coalesce("landed_rows", F.lit(0).cast("long")).alias("landed_rows"),
+        (F.coalesce("landed_rows", F.lit(0).cast("long")) - F.coalesce("topic_records", F.lit(0).cast("long"))).alias("difference"),
+    )
+
+
+LANDED_VS_TOPIC_RECONCILIATION_SQL = f"""
+WITH d AS ({DECODE_TOPIC_MESSAGES_SQL.strip()}),
+s AS (SELECT topic, "partition", COUNT(*) AS topic_records FROM d WHERE NOT corrupt GROUP BY 1, 2),
+l AS (SELECT 'posts.pin' AS topic, "partition", COUNT(*) AS landed_rows FROM pin_landed GROUP BY 2
+      UNION ALL SELECT 'posts.geo', "partition", COUNT(*) FROM geo_landed GROUP BY 2
+      UNION ALL SELECT 'posts.user', "partition", COUNT(*) FROM user_landed GROUP BY 2)
+SELECT coalesce(s.topic, l.topic) AS topic, coalesce(s."partition", l."partition") AS "partition",
+  coalesce(topic_records, 0) AS topic_records, coalesce(landed_rows, 0) AS landed_rows,
+  coalesce(landed_rows, 0) - coalesce(topic_records, 0) AS difference
+FROM s FULL OUTER JOIN l ON s.topic = l.topic AND s."partition" = l."partition"
+"""

@@ -70,6 +70,7 @@ CHECKED = {
     "topic_offset_gaps": (jobs.topic_offset_gaps, messages.TOPIC_OFFSET_GAPS_SQL),
     "message_delay_profile": (jobs.message_delay_profile, messages.MESSAGE_DELAY_PROFILE_SQL),
     "late_message_report": (jobs.late_message_report, messages.LATE_MESSAGE_REPORT_SQL),
+    "landed_vs_topic_reconciliation": (jobs.landed_vs_topic_reconciliation, messages.LANDED_VS_TOPIC_RECONCILIATION_SQL),
     "redelivered_messages": (jobs.redelivered_messages, messages.REDELIVERED_MESSAGES_SQL),
     "keyed_stream_shard_load": (jobs.keyed_stream_shard_load, messages.KEYED_STREAM_SHARD_LOAD_SQL),
     "hourly_message_counts": (jobs.hourly_message_counts, messages.HOURLY_MESSAGE_COUNTS_SQL),
