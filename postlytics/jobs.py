@@ -304,6 +304,11 @@ def category_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_trend_by_year(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
+def poster_follower_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per poster: first and last post time, followers at each, and the change between them."""
+    return reports.poster_follower_history(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
+
+
 def approx_distinct_posters_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct non-NULL poster names per country of joined posts (HyperLogLog++)."""
     return estimates.approx_distinct_posters_by_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))

@@ -550,3 +550,41 @@ c AS (SELECT p.category, CAST(year(g."timestamp") AS INTEGER) AS post_year, COUN
 SELECT c.category, c.post_year, c.posts, q.posts AS previous_posts, c.posts - q.posts AS change
 FROM c LEFT JOIN c q ON q.category IS NOT DISTINCT FROM c.category AND q.post_year = c.post_year - 1
 """
+
+
+def poster_follower_history(posts: DataFrame, geo: DataFrame) -> DataFrame:
+    """Per poster: first and last post time, followers at each, and the change between them.
+
+    Only joined rows with both a follower count and a post time count. Where
+    several posts share the first or last time, the largest follower count
+    among them is taken. Earliest and latest values ignore repeats, so both
+    sides are reduced to distinct (post, value) pairs before the join.
+    """
+    names = posts.where(F.col("follower_count").isNotNull() & F.col("poster_name").isNotNull()).select(
+        "ind", "poster_name", "follower_count"
+    ).dropDuplicates()
+    times = geo.where(F.col("timestamp").isNotNull()).select("ind", "timestamp").dropDuplicates()
+    joined = names.join(times, "ind")
+    f, ts = F.col("follower_count"), F.col("timestamp")
+    history = joined.groupBy("poster_name").agg(
+        F.min(ts).alias("first_post"),
+        F.max(ts).alias("last_post"),
+        F.min_by(f, F.struct(ts, -f)).alias("first_followers"),
+        F.max_by(f, F.struct(ts, f)).alias("last_followers"),
+    )
+    return history.withColumn("change", F.col("last_followers").cast("long") - F.col("first_followers").cast("long"))
+
+
+POSTER_FOLLOWER_HISTORY_SQL = f"""{CLEAN_TABLES_SQL},
+j AS (SELECT DISTINCT p.ind, p.poster_name, p.follower_count, g."timestamp"
+      FROM (SELECT DISTINCT ind, poster_name, follower_count FROM posts
+            WHERE follower_count IS NOT NULL AND poster_name IS NOT NULL) p
+      JOIN (SELECT DISTINCT ind, "timestamp" FROM geo WHERE "timestamp" IS NOT NULL) g ON p.ind = g.ind),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY poster_name ORDER BY "timestamp", follower_count DESC) AS a,
+        ROW_NUMBER() OVER (PARTITION BY poster_name ORDER BY "timestamp" DESC, follower_count DESC) AS b FROM j)
+SELECT poster_name, MIN("timestamp") AS first_post, MAX("timestamp") AS last_post,
+  MAX(follower_count) FILTER (WHERE a = 1) AS first_followers,
+  MAX(follower_count) FILTER (WHERE b = 1) AS last_followers,
+  CAST(MAX(follower_count) FILTER (WHERE b = 1) AS BIGINT) - CAST(MAX(follower_count) FILTER (WHERE a = 1) AS BIGINT) AS change
+FROM r GROUP BY poster_name
+"""

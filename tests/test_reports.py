@@ -77,6 +77,7 @@ CHECKED = {
     "post_page_slice": (jobs.post_page_slice, ingest.POST_PAGE_SLICE_SQL),
     "distinct_top_country_categories": (jobs.distinct_top_country_categories, reports.DISTINCT_TOP_COUNTRY_CATEGORIES_SQL),
     "category_trend_by_year": (jobs.category_trend_by_year, reports.CATEGORY_TREND_BY_YEAR_SQL),
+    "poster_follower_history": (jobs.poster_follower_history, reports.POSTER_FOLLOWER_HISTORY_SQL),
 }
 
 
