@@ -11,9 +11,6 @@ from postlytics.schemas import SAVE_LOCATION_PREFIX
 
 INT_MAX = 2_147_483_647
 
-# Whole follower text: digits, an optional fraction, then nothing, `k` or `M`.
-COUNT_PATTERN = r"^([0-9]+)(\.([0-9]+))?([kM]?)$"
-
 # Accepted time text: date, a space or `T`, time, up to six fraction digits and
 # an optional `Z` or signed `HH:MM` offset.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
@@ -36,22 +33,28 @@ def parse_count(text: Column | str) -> Column:
     The product is truncated toward zero. Any other text (another suffix, a
     lower-case ``m``, spaces, commas, signs, empty text) and any result above
     the int range give NULL. The arithmetic is done on the digit strings, so a
-    long fraction is truncated exactly rather than rounded.
+    long fraction is truncated exactly rather than rounded. The layout is
+    checked and the parts are cut with plain string functions, which are
+    cheaper per row than regular expressions.
     """
     text = _col(text)
-    whole = F.regexp_replace(F.regexp_extract(text, COUNT_PATTERN, 1), r"^0+(?=[0-9])", "")
-    fraction = F.regexp_extract(text, COUNT_PATTERN, 3)
-    suffix = F.regexp_extract(text, COUNT_PATTERN, 4)
-
-    def scaled(digits: int) -> Column:
-        return whole.cast("long") * (10**digits) + F.substring(F.rpad(fraction, digits, "0"), 1, digits).cast("long")
-
-    value = (
-        F.when(suffix == "k", scaled(3))
-        .when(suffix == "M", scaled(6))
-        .otherwise(whole.cast("long"))
-    )
-    ok = text.rlike(COUNT_PATTERN) & (F.length(whole) <= 10)
+    last = F.substring(text, -1, 1)
+    has_suffix = (last == "k") | (last == "M")
+    body = F.when(has_suffix, text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
+    whole = F.substring_index(body, ".", 1)
+    fraction = F.when(F.instr(body, ".") > 0, F.substring_index(body, ".", -1)).otherwise(F.lit(""))
+    trimmed = F.ltrim(whole, F.lit("0"))
+    digits = F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
+
+    def scaled(n: int) -> Column:
+        return digits.try_cast("long") * (10**n) + F.substring(F.rpad(fraction, n, "0"), 1, n).try_cast("long")
+
+    value = F.when(last == "k", scaled(3)).when(last == "M", scaled(6)).otherwise(digits.try_cast("long"))
+    # Digits with at most one inner dot: removing the digits leaves "" or ".",
+    # and a dot needs digits on both sides.
+    rest = F.translate(body, "0123456789", "")
+    layout = (whole != "") & ((rest == "") | ((rest == ".") & (fraction != "")))
+    ok = layout & (F.length(digits) <= 10)
     return F.when(ok & (value <= INT_MAX), value.cast("int"))
 
 
