@@ -14,7 +14,6 @@ INT_MAX = 2_147_483_647
 # Accepted time text: date, a space or `T`, time, up to six fraction digits and
 # an optional `Z` or signed `HH:MM` offset.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ZONE_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -70,7 +69,11 @@ def parse_timestamp(text: Column | str) -> Column:
     ``2019-02-30``, give NULL. The result does not depend on the session time zone.
     """
     text = _col(text)
-    zoned = F.when(text.rlike(ZONE_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    # Within the accepted layout, a zone shows as a final `Z` or a sign six
+    # characters from the end; the time part never has either there.
+    sign = F.substring(text, -6, 1)
+    has_zone = (F.substring(text, -1, 1) == "Z") | (sign == "+") | (sign == "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(timestamp_text_ok(text), zoned.try_cast("timestamp"))
 
 
