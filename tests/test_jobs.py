@@ -241,3 +241,26 @@ def test_year_filter_reaches_the_refreshed_scan(spark, scratch):
     assert "GreaterThanOrEqual(timestamp" in plan and "LessThan(timestamp" in plan
     expected = jobs.clean_geo(spark, root).where(in_years("timestamp", 2018, 2023))
     assert filtered.count() == expected.count()
+
+
+def test_read_jdbc_asks_for_parallel_key_ranges(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from postlytics.sources.jdbc import read_jdbc
+
+    calls = []
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
+                  predicates=None, properties=None):
+        # Stands in for a database: records the request, answers the bounds probe with made-up bounds.
+        calls.append(dict(table=table, column=column, lower=lowerBound, upper=upperBound, parts=numPartitions))
+        if table.startswith("(SELECT MIN"):
+            return spark.createDataFrame([(3, 9001)], "lo long, hi long")
+        return spark.createDataFrame([(1,)], "index long")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    read_jdbc(spark, "jdbc:test://db", "pin", "index", partitions=16)
+    assert calls[0]["table"].startswith("(SELECT MIN(index)")
+    assert calls[1] == dict(table="pin", column="index", lower=3, upper=9001, parts=16)
+    read_jdbc(spark, "jdbc:test://db", "geo", "ind", partitions=4, bounds=(0, 0))
+    assert calls[2] == dict(table="geo", column="ind", lower=0, upper=1, parts=4)
