@@ -264,3 +264,23 @@ def test_read_jdbc_asks_for_parallel_key_ranges(spark, monkeypatch):
     assert calls[1] == dict(table="pin", column="index", lower=3, upper=9001, parts=16)
     read_jdbc(spark, "jdbc:test://db", "geo", "ind", partitions=4, bounds=(0, 0))
     assert calls[2] == dict(table="geo", column="ind", lower=0, upper=1, parts=4)
+
+
+def test_write_messages_shapes_broker_records(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from postlytics.sources.tables import read_source
+
+    seen = {}
+
+    def fake_save(self, path=None, format=None, mode=None, partitionBy=None, **options):
+        # Stands in for a broker: keeps what would be sent.
+        seen["rows"] = self._df.collect()
+
+    monkeypatch.setattr(DataFrameWriter, "save", fake_save)
+    msgs = ingest.topic_messages_of({"geo": read_source(spark, data_dir("sf0.001"), "geo")})
+    ingest.write_messages(msgs, "unused", by="topic", kafka_options={"kafka.bootstrap.servers": "broker:9092"})
+    rows = seen["rows"]
+    assert len(rows) == msgs.count()
+    assert set(rows[0].asDict()) == {"topic", "key", "value"}
+    assert {r["topic"] for r in rows} == {"posts.geo"}
