@@ -104,11 +104,11 @@ def sessions_by_gap(
     """Batch sessionization that spreads one busy key over many tasks.
 
     Sessions are first cut inside each (key, time chunk) in parallel and
-    summarised as (first, last, records). Summaries are then stitched in time
-    order: consecutive summaries join when the next starts less than the gap
-    after the previous one ends. Sessions of one key never overlap and each
-    spans at least the gap, so a key has at most (time span / gap) summaries
-    per chunk boundary pass, however many rows it holds. Output equals
+    summarised as (first, last, records). The summaries are then stitched in
+    time order: consecutive summaries join when the next starts less than the
+    gap after the previous one ends. A key's sessions never overlap and each
+    spans at least the gap, so the stitching window holds at most one row per
+    gap of the key's time span, however many rows the key has. Output equals
     ``poster_sessions``.
     """
     gap_us = gap_minutes * 60 * 1_000_000
