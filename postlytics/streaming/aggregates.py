@@ -106,10 +106,10 @@ def sessions_by_gap(
     Sessions are first cut inside each (key, time chunk) in parallel and
     summarised as (first, last, records). The summaries are then stitched in
     time order: consecutive summaries join when the next starts less than the
-    gap after the previous one ends. A key's sessions never overlap and each
-    spans at least the gap, so the stitching window holds at most one row per
-    gap of the key's time span, however many rows the key has. Output equals
-    ``poster_sessions``.
+    gap after the previous one ends. Within a chunk, a key's sessions are at
+    least the gap apart, so the stitching window holds at most about
+    span / gap + span / chunk rows for a key active over ``span``, however
+    many rows the key has. Output equals ``poster_sessions``.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     chunk_us = chunk_minutes * 60 * 1_000_000
