@@ -1,7 +1,8 @@
 """Landing topic and keyed-stream records as JSON-lines files, restartable from checkpoints.
 
-Each good record is written as its own JSON text, exactly as sent, one line
-per record, under ``<root>/<topic>/partition=<n>/`` (or ``<root>/<stream>/``).
+Each good record is written as the compact JSON text of its value object
+(parsing it gives back the record as sent), one line per record, under
+``<root>/<topic>/partition=<n>/`` (or ``<root>/<stream>/``).
 The file sink keeps a log of committed files next to the data, so a restart
 on the same checkpoint lands nothing twice, and readers of the folder see
 only committed files. Corrupt messages go to their own quarantine sink.
