@@ -8,6 +8,7 @@ writes without a shuffle.
 
 from __future__ import annotations
 
+import inspect
 import time
 from collections.abc import Callable, Iterable, Mapping
 
@@ -153,3 +154,17 @@ def post_page_slice(pin_source: DataFrame, offset: int = 0, n: int = 1000) -> Da
 POST_PAGE_SLICE_SQL = """
 SELECT "index", title, poster_name FROM pin_source ORDER BY "index" LIMIT 1000 OFFSET 0
 """
+
+
+def report_on_clean_tables(spark: SparkSession, table_root: str, report: Callable[..., DataFrame], **options) -> DataFrame:
+    """Run a report function on the clean tables ``full_refresh`` wrote under ``table_root``.
+
+    The report's ``posts``, ``geo`` and ``users`` parameters are filled with the
+    stored tables, so the daily refresh pays for parsing once and the reports
+    read typed columns, with row-group statistics for their filters.
+    """
+    tables = read_clean_tables(spark, table_root)
+    by_name = {"posts": tables["pin"], "geo": tables["geo"], "users": tables["user"]}
+    params = inspect.signature(report).parameters
+    args = {name: by_name[name] for name in params if name in by_name}
+    return report(**args, **options)

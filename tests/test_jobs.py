@@ -284,3 +284,17 @@ def test_write_messages_shapes_broker_records(spark, monkeypatch):
     assert len(rows) == msgs.count()
     assert set(rows[0].asDict()) == {"topic", "key", "value"}
     assert {r["topic"] for r in rows} == {"posts.geo"}
+
+
+def test_reports_on_refreshed_tables_equal_reports_on_landed_feeds(spark, scratch):
+    from postlytics.plans import reports
+
+    root = data_dir("sf0.01")
+    landed = {f: read_landed(spark, root, f) for f in ("pin", "geo", "user")}
+    ingest.full_refresh(spark, landed, scratch)
+    for report, job in ((reports.top_country_categories, jobs.top_country_categories),
+                        (reports.median_followers_by_age_and_join_year, jobs.median_followers_by_age_and_join_year),
+                        (reports.post_profile_wide, jobs.post_profile_wide)):
+        stored = ingest.report_on_clean_tables(spark, scratch, report)
+        direct = job(spark, root)
+        assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
