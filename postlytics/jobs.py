@@ -565,6 +565,14 @@ def watermarked_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/counts")
 
 
+def active_posters_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct posters per hour of send time from the post stream, for hours the watermark closed."""
+    out = work_dir(spark, "active_posters_by_hour")
+    hours = aggregates.active_posters_by_hour(message_stream(spark, root))
+    _drain(aggregates.start_append(hours, f"{out}/hours", f"{out}/cp", available_now=True))
+    return spark.read.parquet(f"{out}/hours")
+
+
 def streaming_dedup_records(spark: SparkSession, root: str) -> DataFrame:
     """First delivery time and delivery count of every post record per topic."""
     out = work_dir(spark, "streaming_dedup_records")

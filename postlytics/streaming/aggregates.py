@@ -49,6 +49,20 @@ def drop_redeliveries(messages: DataFrame, watermark: str = "2 days") -> DataFra
     return records.dropDuplicatesWithinWatermark(["topic", "ind"])
 
 
+def active_posters_by_hour(messages: DataFrame, delay: str = "2 hours", rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct posters (names cleaned as in the post table) per UTC hour of send time.
+
+    Each hour keeps a HyperLogLog++ sketch as its state, so memory per hour
+    stays fixed however many posters are active; an hour is written once the
+    watermark on ``sent_at`` passes its end by ``delay``.
+    """
+    posters = poster_send_times(messages).where(F.col("poster_name").isNotNull())
+    hours = posters.withWatermark("sent_at", delay).groupBy(F.window("sent_at", "1 hour").alias("w"))
+    return hours.agg(F.approx_count_distinct("poster_name", rsd).alias("posters")).select(
+        F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "posters"
+    )
+
+
 def watermarked_hourly_counts(messages: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Hourly message counts per topic that close a window once the watermark passes it.
 
@@ -145,6 +159,7 @@ def poster_send_times(messages: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "active_posters_by_hour",
     "category_counts",
     "drop_redeliveries",
     "first_deliveries",

@@ -316,3 +316,18 @@ def test_shard_load_stream_equals_batch(spark):
     streamed = jobs.keyed_stream_shard_load(spark, root)
     batch = traffic.keyed_stream_shard_load(read_messages(spark, root, keyed=True))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_active_posters_by_hour_is_close_to_exact_for_closed_hours(spark):
+    from postlytics.functions import utc_hour_start
+
+    root = data_dir("sf0.01")
+    got = {r["hour_start"]: r["posters"] for r in jobs.active_posters_by_hour(spark, root).collect()}
+    times = aggregates.poster_send_times(read_messages(spark, root)).where(F.col("poster_name").isNotNull())
+    exact = times.groupBy(utc_hour_start("sent_at").alias("h")).agg(F.countDistinct("poster_name").alias("n"))
+    exact = {r["h"]: r["n"] for r in exact.collect()}
+    assert got and set(got) <= set(exact)
+    latest = max(exact)
+    assert len(got) >= len([h for h in exact if h < latest]) - 3
+    for hour, n in got.items():
+        assert abs(n - exact[hour]) <= max(1, 0.1 * exact[hour])
