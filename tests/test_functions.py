@@ -121,3 +121,22 @@ def test_sizing_scales_partitions_with_input():
     big = sizing(100 * 1024**4, cores=8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+
+
+def test_checkpoint_root_needs_a_shared_folder_on_a_cluster():
+    from types import SimpleNamespace
+
+    import pytest as _pytest
+
+    from postlytics.session import checkpoint_root, work_dir
+
+    def session(master, configured=None):
+        sc = SimpleNamespace(master=master, getCheckpointDir=lambda: configured, setCheckpointDir=lambda p: None)
+        conf = SimpleNamespace(get=lambda key, default=None: default)
+        return SimpleNamespace(sparkContext=sc, conf=conf)
+
+    with _pytest.raises(RuntimeError):
+        checkpoint_root(session("spark://cluster:7077"))
+    assert checkpoint_root(session("yarn", "hdfs://shared/ckpt")) == "hdfs://shared/ckpt"
+    first, second = work_dir(session("yarn", "hdfs://shared/ckpt"), "job"), work_dir(session("yarn", "hdfs://shared/ckpt"), "job")
+    assert first.startswith("hdfs://shared/ckpt/postlytics/job/") and first != second
