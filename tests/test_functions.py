@@ -126,8 +126,6 @@ def test_sizing_scales_partitions_with_input():
 def test_checkpoint_root_needs_a_shared_folder_on_a_cluster():
     from types import SimpleNamespace
 
-    import pytest as _pytest
-
     from postlytics.session import checkpoint_root, work_dir
 
     def session(master, configured=None):
@@ -135,7 +133,7 @@ def test_checkpoint_root_needs_a_shared_folder_on_a_cluster():
         conf = SimpleNamespace(get=lambda key, default=None: default)
         return SimpleNamespace(sparkContext=sc, conf=conf)
 
-    with _pytest.raises(RuntimeError):
+    with pytest.raises(RuntimeError):
         checkpoint_root(session("spark://cluster:7077"))
     assert checkpoint_root(session("yarn", "hdfs://shared/ckpt")) == "hdfs://shared/ckpt"
     first, second = work_dir(session("yarn", "hdfs://shared/ckpt"), "job"), work_dir(session("yarn", "hdfs://shared/ckpt"), "job")
