@@ -309,6 +309,11 @@ def poster_follower_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.poster_follower_history(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
+def follower_concentration_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """How concentrated reach is in each country: share of summed peaks held by its top 1 % of posters."""
+    return reports.follower_concentration_by_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
+
+
 def approx_distinct_posters_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct non-NULL poster names per country of joined posts (HyperLogLog++)."""
     return estimates.approx_distinct_posters_by_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))

@@ -588,3 +588,42 @@ SELECT poster_name, MIN("timestamp") AS first_post, MAX("timestamp") AS last_pos
   CAST(MAX(follower_count) FILTER (WHERE b = 1) AS BIGINT) - CAST(MAX(follower_count) FILTER (WHERE a = 1) AS BIGINT) AS change
 FROM r GROUP BY poster_name
 """
+
+
+def follower_concentration_by_country(posts: DataFrame, geo: DataFrame, q: float = 0.99) -> DataFrame:
+    """How concentrated reach is in each country.
+
+    Per (poster, country) the peak follower count is taken, as in
+    ``poster_followers_by_country``. ``threshold`` is the country's peak at
+    rank ``ceil(q * n)`` of its n non-NULL peaks in ascending order (found
+    with the distributed exact quantile, so a large country is not gathered
+    in one task); ``top_posters`` have a peak of at least the threshold, and
+    ``top_share`` is their share of the country's summed peaks.
+    """
+    peaks = bag_join_max(posts, geo, "follower_count", left_by=["poster_name"], right_by=["country"], name="peak")
+    threshold = lower_quantile(peaks, ["country"], "peak", q, name="threshold")
+    joined = peaks.join(
+        threshold.select(F.col("country").alias("_c"), "threshold"), F.col("country").eqNullSafe(F.col("_c"))
+    )
+    top = F.col("peak") >= F.col("threshold")
+    return joined.groupBy("country").agg(
+        F.count("peak").alias("posters"),
+        F.first("threshold").alias("threshold"),
+        F.count_if(top).alias("top_posters"),
+        (F.sum(F.when(top, F.col("peak"))) / F.sum("peak")).alias("top_share"),
+    )
+
+
+FOLLOWER_CONCENTRATION_BY_COUNTRY_SQL = f"""{CLEAN_TABLES_SQL},
+q AS (SELECT g.country, p.poster_name, MAX(p.follower_count) AS peak
+      FROM posts p JOIN geo g ON p.ind = g.ind GROUP BY g.country, p.poster_name),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY country ORDER BY peak) AS rn,
+        COUNT(peak) OVER (PARTITION BY country) AS n FROM q),
+t AS (SELECT country, MIN(peak) FILTER (WHERE rn = CAST(CEIL(n * 0.99) AS BIGINT) AND peak IS NOT NULL) AS threshold
+      FROM r GROUP BY country)
+SELECT q.country, COUNT(q.peak) AS posters, t.threshold,
+  COUNT(*) FILTER (WHERE q.peak >= t.threshold) AS top_posters,
+  CAST(SUM(q.peak) FILTER (WHERE q.peak >= t.threshold) AS DOUBLE) / SUM(q.peak) AS top_share
+FROM q JOIN t ON q.country IS NOT DISTINCT FROM t.country
+GROUP BY q.country, t.threshold
+"""

@@ -78,6 +78,9 @@ CHECKED = {
     "distinct_top_country_categories": (jobs.distinct_top_country_categories, reports.DISTINCT_TOP_COUNTRY_CATEGORIES_SQL),
     "category_trend_by_year": (jobs.category_trend_by_year, reports.CATEGORY_TREND_BY_YEAR_SQL),
     "poster_follower_history": (jobs.poster_follower_history, reports.POSTER_FOLLOWER_HISTORY_SQL),
+    "follower_concentration_by_country": (
+        jobs.follower_concentration_by_country, reports.FOLLOWER_CONCENTRATION_BY_COUNTRY_SQL,
+    ),
 }
 
 
