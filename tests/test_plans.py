@@ -20,7 +20,9 @@ BATCH_REPORTS = [
     "age_anomaly_report", "distinct_post_records", "duplicate_delivery_profile", "feed_key_reconciliation",
     "source_landing_coverage", "category_text_variants", "poster_name_conflicts", "topic_offset_gaps",
     "message_delay_profile", "redelivered_messages", "late_message_report", "median_followers_by_age_group",
-    "median_followers_by_country",
+    "median_followers_by_country", "distinct_top_country_categories", "category_trend_by_year",
+    "poster_follower_history", "follower_concentration_by_country", "landed_vs_topic_reconciliation",
+    "parquet_scan", "null_placeholders", "cast_columns", "year_range_filter", "age_bucket",
 ]
 
 
