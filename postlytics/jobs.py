@@ -420,6 +420,11 @@ def duplicate_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_delivery_profile(_landed(spark, root))
 
 
+def redelivery_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct posts, repeats and posts shared with other partitions, per feed and topic partition."""
+    return quality.redelivery_by_partition(_landed(spark, root))
+
+
 def feed_key_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Post numbers landed in some feeds but not all three, with where each appears."""
     return quality.feed_key_reconciliation(_landed(spark, root))

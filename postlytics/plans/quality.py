@@ -266,3 +266,47 @@ WITH t AS (SELECT poster_name, COUNT(*) AS n FROM pin_landed
 SELECT trim(poster_name) AS norm, COUNT(*) AS variants, CAST(SUM(n) AS BIGINT) AS "rows" FROM t
 GROUP BY 1 HAVING COUNT(*) > 1
 """
+
+
+def redelivery_by_partition(landed: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed and topic partition: rows, distinct posts, copies beyond the first, and shared posts.
+
+    ``repeats`` counts rows beyond the first of each post number within the
+    partition; ``shared_posts`` counts post numbers of the partition that also
+    landed in another partition of the same feed. A partition with a high
+    share of either points at a producer or sink that resends.
+    """
+    parts = []
+    for feed, keys in _keys_with_partition(landed).items():
+        per_key = keys.groupBy("ind", "partition").agg(F.count(F.lit(1)).alias("_n"))
+        spread = per_key.groupBy("ind").agg(F.count(F.lit(1)).alias("_parts"))
+        joined = per_key.join(spread, "ind")
+        parts.append(
+            joined.groupBy("partition").agg(
+                F.sum("_n").alias("rows"),
+                F.count(F.lit(1)).alias("posts"),
+                F.sum(F.col("_n") - 1).alias("repeats"),
+                F.count_if(F.col("_parts") > 1).alias("shared_posts"),
+            ).select(F.lit(feed).alias("feed"), "partition", "rows", "posts", "repeats", "shared_posts")
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _keys_with_partition(landed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        feed: df.select(F.col(KEY_FIELDS[feed]).cast("long").alias("ind"), "partition") for feed, df in landed.items()
+    }
+
+
+REDELIVERY_BY_PARTITION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, k."partition", CAST(SUM(k.n) AS BIGINT) AS "rows", COUNT(*) AS posts,
+  CAST(SUM(k.n - 1) AS BIGINT) AS repeats, COUNT(*) FILTER (WHERE s.parts > 1) AS shared_posts
+FROM (SELECT {key} AS ind, "partition", COUNT(*) AS n FROM {feed}_landed GROUP BY 1, 2) k
+JOIN (SELECT ind, COUNT(*) AS parts FROM (SELECT DISTINCT {key} AS ind, "partition" FROM {feed}_landed) GROUP BY ind) s
+  ON k.ind = s.ind
+GROUP BY k."partition\""""
+    for feed, key in [("pin", '"index"'), ("geo", "ind"), ("user", "ind")]
+)

@@ -64,6 +64,7 @@ CHECKED = {
     "distinct_post_records": (jobs.distinct_post_records, quality.DISTINCT_POST_RECORDS_SQL),
     "duplicate_delivery_profile": (jobs.duplicate_delivery_profile, quality.DUPLICATE_DELIVERY_PROFILE_SQL),
     "feed_key_reconciliation": (jobs.feed_key_reconciliation, quality.FEED_KEY_RECONCILIATION_SQL),
+    "redelivery_by_partition": (jobs.redelivery_by_partition, quality.REDELIVERY_BY_PARTITION_SQL),
     "source_landing_coverage": (jobs.source_landing_coverage, quality.SOURCE_LANDING_COVERAGE_SQL),
     "category_text_variants": (jobs.category_text_variants, quality.CATEGORY_TEXT_VARIANTS_SQL),
     "poster_name_conflicts": (jobs.poster_name_conflicts, quality.POSTER_NAME_CONFLICTS_SQL),
