@@ -23,3 +23,10 @@ def test_main_writes_a_result_and_refuses_to_overwrite(spark, scratch):
     with pytest.raises(Exception):
         main(["users_joined_by_year", data_dir("sf0.001"), "--out", out])
     assert main(["users_joined_by_year", data_dir("sf0.001"), "--out", out, "--replace"]) == 0
+
+
+def test_every_job_says_what_it_returns():
+    import postlytics.jobs as jobs
+
+    missing = [name for name in job_names() if not (getattr(jobs, name).__doc__ or "").strip()]
+    assert not missing, missing
