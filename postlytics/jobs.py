@@ -254,6 +254,11 @@ def median_followers_by_country(spark: SparkSession, root: str) -> DataFrame:
     return reports.median_followers_by_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
 
 
+def median_followers_by_country_and_year(spark: SparkSession, root: str) -> DataFrame:
+    """Lower median follower count of joined rows per country and UTC post year."""
+    return reports.median_followers_by_country_and_year(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
+
+
 def rank_posters_by_followers(spark: SparkSession, root: str) -> DataFrame:
     """Dense rank of every poster within their country by largest follower count."""
     return reports.rank_posters_by_followers(_clean(spark, root, "pin"), _clean(spark, root, "geo"))

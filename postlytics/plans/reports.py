@@ -627,3 +627,19 @@ SELECT q.country, COUNT(q.peak) AS posters, t.threshold,
 FROM q JOIN t ON q.country IS NOT DISTINCT FROM t.country
 GROUP BY q.country, t.threshold
 """
+
+
+def median_followers_by_country_and_year(posts: DataFrame, geo: DataFrame) -> DataFrame:
+    """Lower median follower count of joined rows per country and UTC post year (NULLs are groups)."""
+    places = geo.select("ind", "country", utc_year("timestamp").alias("post_year"))
+    weighted = bag_join_values(posts, places, "follower_count", right_by=["country", "post_year"])
+    return lower_quantile(weighted, ["country", "post_year"], "follower_count", 0.5, weight="weight", name="median")
+
+
+MEDIAN_FOLLOWERS_BY_COUNTRY_AND_YEAR_SQL = _lower_median_sql(
+    "g.country, g.post_year",
+    'SELECT g.country, CAST(year(g."timestamp") AS INTEGER) AS post_year, p.follower_count '
+    "FROM posts p JOIN geo g ON p.ind = g.ind",
+    "country, post_year",
+    "median",
+)

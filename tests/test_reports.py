@@ -36,6 +36,9 @@ CHECKED = {
         jobs.exact_median_followers_by_age_group, reports.EXACT_MEDIAN_FOLLOWERS_BY_AGE_GROUP_SQL,
     ),
     "median_followers_by_country": (jobs.median_followers_by_country, reports.MEDIAN_FOLLOWERS_BY_COUNTRY_SQL),
+    "median_followers_by_country_and_year": (
+        jobs.median_followers_by_country_and_year, reports.MEDIAN_FOLLOWERS_BY_COUNTRY_AND_YEAR_SQL,
+    ),
     "rank_posters_by_followers": (jobs.rank_posters_by_followers, reports.RANK_POSTERS_BY_FOLLOWERS_SQL),
     "top_category_per_country": (jobs.top_category_per_country, reports.TOP_CATEGORY_PER_COUNTRY_SQL),
     "posts_by_country_and_year": (jobs.posts_by_country_and_year, reports.POSTS_BY_COUNTRY_AND_YEAR_SQL),
