@@ -33,7 +33,7 @@ SPLIT = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Distinct chunks a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: The rank of a pair that no merge joins.
 NEVER = 1 << 30
 
@@ -57,6 +57,12 @@ def batches(texts: Iterable[str | None], characters: int = 1_000_000) -> Iterato
     yield group
 
 
+def byte_lengths(parts: list[str] | list[bytes]) -> np.ndarray:
+    """The size of each part in UTF-8 bytes."""
+    raw = map(str.encode, parts) if parts and isinstance(parts[0], str) else parts
+    return np.fromiter(map(len, raw), np.int64, len(parts))
+
+
 class Vocabulary:
     """One byte-level BPE vocabulary, ready to encode and decode."""
 
@@ -76,7 +82,11 @@ class Vocabulary:
                if all(c in alphabet for c in token)}
         self.special = {t["content"]: t["id"] for t in added}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.tokens = {i: token for token, i in ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        tokens = {i: token for token, i in ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.sizes = byte_lengths(tokens)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.raw = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.byte_ids = np.array([ids.get(bytes([b]), -1) for b in range(256)], dtype=np.int64)
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         merges = [tuple(bytes(alphabet[c] for c in side) for side in m) for m in merges]
@@ -90,6 +100,7 @@ class Vocabulary:
                 self.joined[a, b] = True
         self.split = regex.compile(SPLIT).findall
         self.known = {s: np.int32(i).tobytes() for s, i in self.special.items()}
+        self.first_ranks = self._rank(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256)).reshape(256, 256)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the merge that joins each pair of ids, NEVER where there is none."""
@@ -106,7 +117,7 @@ class Vocabulary:
         ids, place = self.byte_ids[raw], np.arange(len(raw))
         rank = np.full(len(raw), NEVER)
         inner = np.flatnonzero(fragment[1:] == fragment[:-1])
-        rank[inner] = self._rank(ids[inner], ids[inner + 1])
+        rank[inner] = self.first_ranks[raw[inner], raw[inner + 1]]
         done = []
         while len(ids):
             first = np.flatnonzero(np.diff(fragment, prepend=-1))
@@ -131,33 +142,21 @@ class Vocabulary:
         order = np.argsort(place)
         return place[order], ids[order].astype(np.int32)
 
-    def _parts(self, chunk: str) -> list[str]:
-        """The pre-tokenizer's parts of a chunk; words with at most one sign behind need no pattern."""
-        word = chunk[1:] if chunk[0] == " " else chunk
-        if word.isalpha():
-            return [chunk]
-        if word[:-1].isalpha() and word[-1] in ",.;:!?":
-            return [chunk[:-1], word[-1]]
-        return self.split(chunk)
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode chunks not met before: cut them into fragments, merge those, remember the ids."""
-        if not chunks:
-            return
-        parts = [self._parts(chunk) for chunk in chunks]
+    def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
+        """Packed token ids by chunk: cut chunks into fragments, merge all of those together."""
+        # Chunks that start with one space and a sign split alike alone and side by side.
+        alike = [c for c in chunks if c[0] == " " and len(c) > 1 and not c[1].isspace()]
+        others = list(set(chunks).difference(alike))
+        parts = self.split("".join(alike)) + [part for c in others for part in self.split(c)]
+        chunks = alike + others
         raw = np.frombuffer("".join(chunks).encode(), dtype=np.uint8)
         cut = np.ones(len(raw), dtype=bool)
         cut[1:] = ~self.joined[raw[:-1], raw[1:]]
-        sizes = np.fromiter((len(part.encode()) for chunk in parts for part in chunk), np.int64)
-        starts = np.cumsum(sizes) - sizes
-        cut[starts] = True
+        cut[np.cumsum(byte_lengths(parts))[:-1]] = True
         place, ids = self._merge(raw, np.cumsum(cut))
-        ends = np.cumsum([len(chunk) for chunk in parts])
-        ends = np.searchsorted(place, np.append(starts, len(raw))[ends]) * 4
-        packed, start = ids.tobytes(), 0
-        for chunk, end in zip(chunks, ends.tolist()):
-            self.known[chunk] = packed[start:end]
-            start = end
+        ends = (np.searchsorted(place, np.cumsum(byte_lengths(chunks))) * 4).tolist()
+        packed = ids.tobytes()
+        return {c: packed[a:b] for c, a, b in zip(chunks, [0, *ends], ends)}
 
     def _chunks(self, text: str) -> list[str]:
         """Text cut before the spaces that follow another character; special strings stand alone."""
@@ -177,13 +176,17 @@ class Vocabulary:
             wanted = set().union(*cut)
             if len(self.known) + len(wanted) > REMEMBERED:
                 self.known = {s: np.int32(i).tobytes() for s, i in self.special.items()}
-            self._learn(list(wanted - self.known.keys()))
+            if chunks := list(wanted.difference(self.known)):
+                self.known |= self._encode_chunks(chunks)
             for chunks in cut:
                 yield b"".join(map(self.known.__getitem__, chunks))
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        place = np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ids) else 0)
+        return self.raw[place].tobytes().decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -231,6 +234,6 @@ def decode(spark: SparkSession, ids: Column, vocabulary_path: str) -> Column:
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         one = vocabulary(shared.value)
-        return pa.array([one.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in lists], pa.string())
+        return pa.array([one.decode(x.values.to_numpy()) if x.is_valid else "" for x in lists], pa.string())
 
     return decoded(ids)

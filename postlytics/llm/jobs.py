@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm import bpe, simhash, token_counts
+from postlytics.llm import bpe, simhash, substrings, token_counts
 from postlytics.session import work_dir
 from postlytics.sources.tables import read_table
 
@@ -51,3 +51,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The SimHash fingerprint of every document and the smallest document of its near-duplicate group."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without its passages of 35 words and more that occur elsewhere too."""
+    cut = substrings.remove_repeated(read_table(spark, root, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
