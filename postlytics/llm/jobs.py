@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm import bpe, simhash, substrings, token_counts
+from postlytics.llm import bpe, decontamination, licenses, simhash, substrings, token_counts
 from postlytics.session import work_dir
 from postlytics.sources.tables import read_table
 
@@ -58,3 +58,13 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     cut = substrings.remove_repeated(read_table(spark, root, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the share of it that it holds."""
+    return decontamination.leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.license_matches(read_table(spark, root, "documents"), licenses.notices(spark))
