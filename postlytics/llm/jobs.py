@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm import bpe, decontamination, licenses, simhash, substrings, token_counts
+from postlytics.llm import bpe, decontamination, licenses, simhash, substrings, token_counts, toxicity
 from postlytics.session import work_dir
 from postlytics.sources.tables import read_table
 
 #: Tokens that a training context holds.
 CONTEXT = 1024
+#: What makes a text unfit for training, in the order of the classifier chain.
+UNFIT = ["junk", "toxic"]
 
 
 def byte_bpe() -> str:
@@ -68,3 +70,15 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licences that each document states."""
     return licenses.license_matches(read_table(spark, root, "documents"), licenses.notices(spark))
+
+
+def unfit_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled documents with a 0/1 column for every category of ``UNFIT``."""
+    return read_table(spark, root, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The probabilities that each document is junk and that it is toxic, learned from the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    chain = toxicity.fit(docs, unfit_labels(spark, root), UNFIT)
+    return chain.score(docs.select("doc_id", "text")).drop("text").withColumn("toxic", F.col("p_toxic") >= 0.5)

@@ -135,3 +135,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lowest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     placed = stored(placed.join(lowest, "component").select("fp", "component_id"), "simhash")
     return rows.join(placed, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that have the smallest id of their near-duplicate group.
+
+    Of rows that repeat an id one stays. Rows with a NULL id cannot be told apart
+    and stay.
+    """
+    found = near_duplicates(docs, id_col, text_col, shingle).select(F.col(id_col).alias("_id"), "component_id")
+    gone = stored(found.where(F.col("_id") != F.col("component_id")).select("_id").distinct(), "simhash")
+    again = stored(found.groupBy("_id").count().where("count > 1 and _id is not null").select("_id"), "simhash")
+    same = F.col(id_col) == F.col("_id")
+    kept = docs.join(gone, same, "left_anti")
+    once = kept.join(again, same, "left_semi").dropDuplicates([id_col])
+    return kept.join(again, same, "left_anti").union(once)

@@ -179,6 +179,18 @@ def _joined(rows: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
     return rows.join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), how)
 
 
+def _cut(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
+    """Every row of ``docs`` as ``row`` with ``cut``: its words, removed words and the text that stays."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), F.col(text_col).alias("text"), F.struct("*").alias("row")
+    )
+    spans = repeated_windows(rows, length).groupBy("id", "digest").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    return _joined(rows, stored(spans, "substrings"), "left").select(
+        "row", _removed(F.col("text"), F.col("spans"), length).alias("cut")
+    )
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 35) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_words``, ``n_removed`` and the ``text`` that stays.
 
@@ -188,10 +200,11 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     it is; a NULL text has no words and stays NULL. Repeated rows repeat each
     other. Other columns are left out.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), F.col(text_col).alias("text"))
-    spans = repeated_windows(rows, length).groupBy("id", "digest").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    cut = _joined(rows, stored(spans, "substrings"), "left").select(
-        F.col("id").alias(id_col), _removed(F.col("text"), F.col("spans"), length).alias("cut")
-    )
-    return cut.select(id_col, "cut.n_words", "cut.n_removed", F.col("cut.text").alias(text_col))
+    cut = _cut(docs.select(id_col, text_col), id_col, text_col, length)
+    return cut.select(f"row.{id_col}", "cut.n_words", "cut.n_removed", F.col("cut.text").alias(text_col))
+
+
+def with_repeats_removed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 35) -> DataFrame:
+    """``docs`` with the same rows and columns, repeated passages cut from ``text_col``."""
+    cut = _cut(docs, id_col, text_col, length)
+    return cut.select(*(F.col("cut.text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns))
