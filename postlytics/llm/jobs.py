@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm import bpe, decontamination, licenses, simhash, substrings, token_counts, toxicity
+from postlytics.llm import (
+    archives, bpe, decontamination, embeddings, licenses, simhash, substrings, token_counts, toxicity, warc,
+)
 from postlytics.session import work_dir
 from postlytics.sources.tables import read_table
 
@@ -82,3 +84,25 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     chain = toxicity.fit(docs, unfit_labels(spark, root), UNFIT)
     return chain.score(docs.select("doc_id", "text")).drop("text").withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, and whether it stays as its group's representative."""
+    return embeddings.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written as WARC archives and read back: what each record says, payloads verified."""
+    path = work_dir(spark, "archives")
+    warc.register(spark)
+    archives.page_records(read_table(spark, root, "pages")).write.format("warc").mode("append").save(path)
+    records = spark.read.format("warc").option("verify", "true").schema(
+        "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long"
+    ).load(path)
+
+    def page(column: str):
+        return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+    return records.where(F.col("record_type").isin("response", "revisit")).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
