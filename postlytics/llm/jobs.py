@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm import (
-    archives, bpe, decontamination, embeddings, licenses, simhash, substrings, token_counts, toxicity, warc,
+    archives, bpe, decontamination, embeddings, licenses, masked_lm, simhash, substrings, token_counts, toxicity, warc,
 )
 from postlytics.session import work_dir
 from postlytics.sources.tables import read_table
@@ -106,3 +106,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.where(F.col("record_type").isin("response", "revisit")).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How predictable every document is for a network trained on all of them."""
+    return masked_lm.scores(read_table(spark, root, "documents"))
