@@ -13,7 +13,7 @@ INT_MAX = 2_147_483_647
 
 # Accepted time text: date, a space or `T`, time, up to six fraction digits and
 # an optional `Z` or signed `HH:MM` offset.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:

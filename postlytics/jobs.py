@@ -19,7 +19,7 @@ from postlytics.operators.cleaning import CLEANERS
 from postlytics.operators.relational import aligned_sample as draw_aligned_sample
 from postlytics.plans import estimates, ingest, messages, modeling, operations, quality, reports
 from postlytics.session import work_dir
-from postlytics.sources.catalog import load_tables, register_views
+from postlytics.sources.catalog import load_tables, register_views, save_table
 from postlytics.sources.files import read_named_format as read_format
 from postlytics.sources.files import read_topic
 from postlytics.sources.tables import message_stream, read_landed, read_messages, read_source, table_path
@@ -58,17 +58,20 @@ def clean_users(spark: SparkSession, root: str) -> DataFrame:
     return _clean(spark, root, "user")
 
 
-def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The daily refresh: clean every landed record and replace the three clean tables."""
-    target = work_dir(spark, "full_refresh")
+def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The daily refresh: clean every landed record and replace the three clean tables.
+
+    ``target`` is the folder whose tables are replaced; without it a run writes to a new folder.
+    """
+    target = target or work_dir(spark, "full_refresh")
     return ingest.run_with_retries(lambda: ingest.full_refresh(spark, _landed(spark, root), target))
 
 
 def catalog_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the clean tables, then read the post table back from the catalog by name."""
-    target = work_dir(spark, "catalog_scan")
-    ingest.full_refresh(spark, _landed(spark, root), target)
-    return load_tables(spark, [S.CLEAN_TABLES["pin"]])[S.CLEAN_TABLES["pin"]]
+    """Refresh the clean post table, then read it back from the catalog by name."""
+    name = S.CLEAN_TABLES["pin"]
+    save_table(_clean(spark, root, "pin"), name, f"{work_dir(spark, 'catalog_scan')}/{name}")
+    return load_tables(spark, [name])[name]
 
 
 def topic_partition_scan(spark: SparkSession, root: str, partitions: list[int] | None = None) -> DataFrame:
@@ -116,10 +119,13 @@ def keyed_stream_publish(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select("stream_name", "partition_key", "ind", "data")
 
 
-def _write_with_quarantine(spark: SparkSession, decoded: DataFrame, job: str, columns: list[str]) -> DataFrame:
-    """Write decoded messages once, split by ``corrupt``; the ``corrupt=true`` part is the quarantine table."""
+def _write_with_quarantine(spark: SparkSession, decoded: DataFrame, job: str, columns: list[str], text: str) -> DataFrame:
+    """Write decoded messages once, split by ``corrupt``; the ``corrupt=true`` part is the quarantine table.
+
+    The quarantine keeps each message's ``text`` as ``message``, for inspection and replay.
+    """
     out = work_dir(spark, job)
-    table = decoded.select(*columns)
+    table = decoded.select(*columns, F.when(F.col("corrupt"), F.col(text)).alias("message"))
     table.write.partitionBy("corrupt").parquet(out)
     return spark.read.schema(table.schema).parquet(out).select(*columns)
 
@@ -128,14 +134,14 @@ def decode_topic_messages(spark: SparkSession, root: str) -> DataFrame:
     """Records recovered from topic envelopes; corrupt messages land in their own quarantine partition."""
     decoded = envelopes.decode_topic(read_messages(spark, root))
     columns = ["topic", "partition", "offset", "record_no", "ind", "value", "corrupt"]
-    return _write_with_quarantine(spark, decoded, "decode_topic_messages", columns)
+    return _write_with_quarantine(spark, decoded, "decode_topic_messages", columns, "payload")
 
 
 def decode_keyed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Records recovered from keyed-stream messages; corrupt ones land in their own quarantine partition."""
     decoded = envelopes.decode_keyed(read_messages(spark, root, keyed=True))
     columns = ["stream_name", "shard_id", "sequence_number", "partition_key", "ind", "value", "corrupt"]
-    return _write_with_quarantine(spark, decoded, "decode_keyed_messages", columns)
+    return _write_with_quarantine(spark, decoded, "decode_keyed_messages", columns, "data")
 
 
 def post_page_slice(spark: SparkSession, root: str, offset: int = 0, n: int = 1000) -> DataFrame:
@@ -158,9 +164,13 @@ def sql_over_views(spark: SparkSession, root: str, query: str | None = None) ->
     return spark.sql(query or default)
 
 
-def read_named_format(spark: SparkSession, root: str, fmt: str = "parquet", name: str = "geo_source") -> DataFrame:
-    """A stored table read in the caller-named format."""
-    return read_format(spark, table_path(root, name), fmt, schema=S.RAW.get(name.split("_")[0]))
+def read_named_format(
+    spark: SparkSession, root: str, fmt: str = "parquet", name: str = "geo_source", path: str | None = None
+) -> DataFrame:
+    """A stored table read in the caller-named format, from ``path`` if it lies elsewhere."""
+    feed, _, stage = name.partition("_")
+    schema = {"source": S.RAW, "landed": S.LANDED}.get(stage, {}).get(feed)
+    return read_format(spark, path or table_path(root, name), fmt, schema=schema)
 
 
 # ---------------------------------------------------------------- single operations
@@ -502,7 +512,8 @@ def land_topic_stream(spark: SparkSession, root: str) -> DataFrame:
     keys = envelopes.topic_key_fields()
     parts = []
     for topic in topics:
-        text = spark.read.text(f"{out}/topics/{topic}")
+        # Declared, so that a topic without a good record reads as empty.
+        text = spark.read.schema("value string, partition int").text(f"{out}/topics/{topic}")
         parts.append(
             text.select(
                 F.lit(topic).alias("topic"),
@@ -599,18 +610,23 @@ def streaming_dedup_records(spark: SparkSession, root: str) -> DataFrame:
 def keyed_stream_shard_load(spark: SparkSession, root: str) -> DataFrame:
     """Records and distinct partition keys per shard and hour from the keyed stream."""
     out = work_dir(spark, "keyed_stream_shard_load")
-    log = UpdateLog(f"{out}/load", keys=["stream_name", "shard_id", "hour_start"], compact_every=COMPACT_EVERY)
-    agg = messages.keyed_stream_shard_load(message_stream(spark, root, keyed=True))
+    keys = ["stream_name", "shard_id", "hour_start", "partition_key"]
+    log = UpdateLog(f"{out}/load", keys=keys, compact_every=COMPACT_EVERY)
+    agg = messages.records_per_key(message_stream(spark, root, keyed=True))
     _drain(log.start(agg, f"{out}/cp", available_now=True))
-    return log.current(spark, ["stream_name", "shard_id", "hour_start"])
+    return messages.shard_load(log.current(spark, keys))
 
 
 def stream_join_post_geo(spark: SparkSession, root: str) -> DataFrame:
-    """Post and location records of one post stored within ten minutes of each other."""
+    """Post and location records of one post stored within ten minutes of each other.
+
+    The stream lands both sides exactly once and the join reads all that has
+    landed, so a record that arrives days late still finds its partners.
+    """
     out = work_dir(spark, "stream_join_post_geo")
-    pairs = joins.join_post_geo(message_stream(spark, root))
-    _drain(aggregates.start_append(pairs, f"{out}/pairs", f"{out}/cp", available_now=True))
-    return spark.read.parquet(f"{out}/pairs")
+    records = joins.post_and_geo_records(message_stream(spark, root))
+    _drain(aggregates.start_append(records, f"{out}/records", f"{out}/cp", available_now=True))
+    return joins.pairs_within(spark.read.parquet(f"{out}/records"))
 
 
 def stream_enrich_country(spark: SparkSession, root: str) -> DataFrame:
@@ -635,8 +651,11 @@ def poster_sessions(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.sessions_by_gap(spark.read.parquet(f"{out}/times"))
 
 
-def upsert_posts_from_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Merge post records from the topic stream into a post table keyed by post number."""
+def upsert_posts_from_topic(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+    """Merge post records from the topic stream into a post table keyed by post number.
+
+    ``base`` is an existing clean post table; its rows give way to any record from the topic.
+    """
     out = work_dir(spark, "upsert_posts_from_topic")
     _drain(merge.start_upsert(message_stream(spark, root), f"{out}/posts", f"{out}/cp", available_now=True))
-    return merge.current_posts(spark, f"{out}/posts")
+    return merge.current_posts(spark, f"{out}/posts", base)

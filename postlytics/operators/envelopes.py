@@ -34,6 +34,11 @@ JSON_OPTIONS = {
 
 _RECORD = T.StructType([T.StructField("value", T.StringType())])
 
+# The envelopes again with typed values, to tell an object from text that looks like one.
+_STRICT = {"allowSingleQuotes": "false"}
+_TOPIC_KINDS = "records array<struct<value variant>>"
+_KEYED_KINDS = "value variant"
+
 
 def _row(df: DataFrame, columns: list[str] | None) -> Column:
     return F.struct(*[F.col(c) for c in (columns or df.columns)])
@@ -86,8 +91,14 @@ def publish_keyed(
     )
 
 
-def _is_object(text: Column) -> Column:
-    return text.isNotNull() & text.startswith("{")
+def _one_json_value(text: Column) -> Column:
+    """True where the whole text is one JSON value, with nothing before or behind it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def _is_object(value: Column) -> Column:
+    """True where a variant holds a JSON object."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
 def _key_of(value: Column, selector: Column, by_name: Mapping[str, str]) -> Column:
@@ -118,10 +129,12 @@ def decode_topic(messages: DataFrame, key_fields: Mapping[str, str] | None = Non
     key_fields = dict(key_fields or topic_key_fields())
     env = F.from_json(F.col("payload"), TOPIC_ENVELOPE)
     records = env.getField("records")
+    kinds = F.from_json(F.col("payload"), _TOPIC_KINDS, _STRICT).getField("records")
     good = (
-        records.isNotNull()
+        _one_json_value(F.col("payload"))
+        & records.isNotNull()
         & (F.size(records) > 0)
-        & F.forall(records, lambda r: r.isNotNull() & _is_object(r.getField("value")))
+        & F.coalesce(F.forall(kinds, lambda r: _is_object(r.getField("value"))), F.lit(False))
     )
     placeholder = F.array(F.lit(None).cast(_RECORD))
     exploded = messages.select(
@@ -143,7 +156,8 @@ def decode_keyed(messages: DataFrame, key_fields: Mapping[str, str] | None = Non
     """Each keyed-stream message with ``ind``, ``value`` and ``corrupt`` added; none dropped."""
     key_fields = dict(key_fields or stream_key_fields())
     value = F.from_json(F.col("data"), KEYED_ENVELOPE).getField("value")
-    good = _is_object(value)
+    kind = F.from_json(F.col("data"), _KEYED_KINDS, _STRICT).getField("value")
+    good = _one_json_value(F.col("data")) & _is_object(kind)
     return messages.select(
         *messages.columns,
         F.when(good, _key_of(value, F.col("stream_name"), key_fields)).alias("ind"),

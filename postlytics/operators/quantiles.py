@@ -108,9 +108,10 @@ def approx_quantiles(
     """Approximate quantiles per group from one mergeable sketch per group and task.
 
     Each result is one of the group's values whose rank is within
-    ``n / accuracy`` of the exact rank. NULL values are skipped.
+    ``n / accuracy`` of the exact rank. NULL values are skipped. The sketch is
+    asked for four times that accuracy, since merging sketches costs some.
     """
     probs = list(quantiles.values())
-    sketch = F.percentile_approx(value, probs, accuracy).alias("_q")
+    sketch = F.percentile_approx(value, probs, 4 * accuracy).alias("_q")
     out = df.groupBy(*keys).agg(sketch)
     return out.select(*keys, *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(quantiles)])

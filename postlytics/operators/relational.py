@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.operators.quantiles import lower_quantile
 
 
 def _renamed(keys: Sequence[str], prefix: str) -> list[Column]:
@@ -123,7 +122,8 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-SHALLOW_OFFSET = 100_000
+#: Ranges that one pass of ``key_at_rank`` counts.
+RANGES = 65_536
 
 
 def slice_rows(df: DataFrame, order: Sequence[Column], offset: int, n: int) -> DataFrame:
@@ -135,20 +135,41 @@ def slice_rows(df: DataFrame, order: Sequence[Column], offset: int, n: int) -> D
     return df.orderBy(*order).offset(offset).limit(n)
 
 
+def key_at_rank(df: DataFrame, key: str, rank: int) -> int | None:
+    """The ``rank``-th smallest value (1-based) of an integer ``key``; None if there are fewer.
+
+    Each pass counts the keys in about ``RANGES`` equal ranges and goes on in the
+    range that holds the rank, so bigint keys take at most four passes and no
+    task sees more than the counts of one pass.
+    """
+    lo, hi, n = df.agg(F.min(key), F.max(key), F.count(key)).first()
+    if rank > n:
+        return None
+    while lo < hi:
+        width = (hi - lo) // RANGES + 1
+        counts = df.where(F.col(key).between(lo, hi)).groupBy(F.expr(f"`{key}` div {width}L").alias("range")).count()
+        upto = counts.withColumn("upto", F.sum("count").over(Window.orderBy("range")))
+        at, count, total = upto.where(F.col("upto") >= rank).orderBy("range").select("range", "count", "upto").first()
+        rank -= total - count
+        # Division rounds towards zero, so the range around zero is twice as wide.
+        lo = max(lo, at * width if at > 0 else at * width - width + 1)
+        hi = min(hi, at * width + width - 1 if at >= 0 else at * width)
+    return lo
+
+
 def slice_by_key(df: DataFrame, key: str, offset: int, n: int) -> DataFrame:
     """Rows ``offset+1`` to ``offset+n`` in ascending order of a unique, non-NULL integer ``key``.
 
-    For deep pages the key at rank ``offset`` is found first by a distributed
-    rank search (no task holds more than a bounded histogram), and the page is
-    the ``n`` smallest keys after it, so no task keeps ``offset`` rows.
+    The keys at both ends of the page are found by rank; the page is the range
+    between them, so only its own rows are sorted, however deep or large it is.
     """
-    if offset + n <= SHALLOW_OFFSET:
-        return slice_rows(df, [F.col(key).asc()], offset, n)
-    boundary = lower_quantile(df.select(key), [], key, rank=offset, name="_boundary").first()
-    if boundary is None or boundary["_boundary"] is None:
+    if n <= 0:
+        return df.limit(0)
+    first, last = key_at_rank(df, key, offset + 1), key_at_rank(df, key, offset + n)
+    if first is None:
         return df.limit(0)
-    after = df.where(F.col(key) > F.lit(boundary["_boundary"]))
-    return after.orderBy(F.col(key).asc()).limit(n)
+    page = df.where(F.col(key) >= first)
+    return (page if last is None else page.where(F.col(key) <= last)).orderBy(F.col(key).asc())
 
 
 @dataclass
@@ -184,9 +205,11 @@ def aligned_sample(pin: DataFrame, geo: DataFrame, user: DataFrame, n: int = 110
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     keys = spark.range(n).select(F.col("id").alias("draw"))
     keys = keys.withColumn("ind", drawn_key(F.col("draw"), seed, lo, hi))
-    hits = keys.join(pin.select(F.col("index").alias("ind")), "ind", "left_semi")
-    geo_keys = geo.select("ind").withColumn("has_geo", F.lit(True))
-    user_keys = user.select("ind").withColumn("has_user", F.lit(True))
+    # The few draws are joined to each large table first, so that side can be broadcast.
+    hits = keys.join(pin.select(F.col("index").alias("ind")), "ind")
+    drawn = hits.select("ind").distinct()
+    geo_keys = drawn.join(geo.select("ind"), "ind").withColumn("has_geo", F.lit(True))
+    user_keys = drawn.join(user.select("ind"), "ind").withColumn("has_user", F.lit(True))
     draws = (
         hits.join(geo_keys, "ind", "left")
         .join(user_keys, "ind", "left")

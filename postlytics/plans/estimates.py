@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from postlytics.operators.cleaning import CLEAN_TABLES_SQL
 from postlytics.operators.quantiles import approx_quantiles
-from postlytics.operators.sketches import frequent_items
 
 
-def approx_distinct_posters_by_country(posts: DataFrame, geo: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_posters_by_country(posts: DataFrame, geo: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL poster names per country of joined posts (HyperLogLog++).
 
     Distinct counts ignore multiplicity, so both sides are reduced to distinct
@@ -55,12 +54,8 @@ FROM v GROUP BY category
 """
 
 
-def approx_top_posters(posts: DataFrame, k: int = 20, counters: int = 1000) -> DataFrame:
-    """Up to ``k`` posters with the most rows, from one pass of Misra-Gries summaries.
-
-    Estimates undercount by at most ``rows / (counters + 1)``, so with the
-    default every poster above 0.1 % of the rows is a candidate.
-    """
-    found = frequent_items(posts.where(F.col("poster_name").isNotNull()), "poster_name", counters)
-    order = [F.col("estimate").desc(), F.col("poster_name").asc()]
-    return found.orderBy(*order).limit(k).select("poster_name", F.col("estimate").alias("rows"))
+def approx_top_posters(posts: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Up to ``k`` posters with the most rows, estimated in one pass that tracks ``tracked`` names per task."""
+    top = posts.where(F.col("poster_name").isNotNull()).agg(F.expr(f"approx_top_k(poster_name, {k}, {tracked})").alias("top"))
+    rows = top.select(F.inline("top")).toDF("poster_name", "rows")
+    return rows.orderBy(F.col("rows").desc(), F.col("poster_name").asc())

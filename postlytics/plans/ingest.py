@@ -113,15 +113,16 @@ def keyed_messages_of(sources: Mapping[str, DataFrame], key_column: str | None =
 def write_messages(messages: DataFrame, path: str, by: str, kafka_options: Mapping[str, str] | None = None) -> None:
     """Send messages to a broker when ``kafka_options`` are given, else write them offline.
 
+    Topic messages go out without a key, keyed-stream messages with their partition key.
+
     Offline, messages go to Parquet files partitioned by ``by`` (topic or stream)
     in a folder that must not exist yet.
     """
     if kafka_options:
-        value = "payload" if "payload" in messages.columns else "data"
+        keyed = "partition_key" in messages.columns
+        key = [F.col("partition_key").alias("key")] if keyed else []
         (
-            messages.select(
-                F.col(by).alias("topic"), F.col("ind").cast("string").alias("key"), F.col(value).alias("value")
-            )
+            messages.select(F.col(by).alias("topic"), *key, F.col("data" if keyed else "payload").alias("value"))
             .write.format("kafka")
             .options(**dict(kafka_options))
             .save()

@@ -72,40 +72,41 @@ WHERE {_DELAY_SQL} > {LATE_AFTER_US}
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
     """Per topic: distinct payload texts and the rows beyond the first copy of each."""
-    per_payload = messages.where(F.col("payload").isNotNull()).groupBy("topic", "payload").agg(
-        F.count(F.lit(1)).alias("_n")
+    # Digests stand for the texts, so the shuffle does not carry whole payloads. A NULL
+    # payload is no text, but its topic still gets a row.
+    per_payload = messages.groupBy("topic", F.sha2(F.col("payload").cast("binary"), 256).alias("_text")).agg(
+        F.count("payload").alias("_n")
     )
     return per_payload.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("distinct_payloads"), F.sum(F.col("_n") - 1).alias("repeated")
+        F.count("_text").alias("distinct_payloads"),
+        F.coalesce(F.sum(F.when(F.col("_text").isNotNull(), F.col("_n") - 1)), F.lit(0)).alias("repeated"),
     )
 
 
 REDELIVERED_MESSAGES_SQL = """
-SELECT topic, COUNT(*) AS distinct_payloads, CAST(SUM(n - 1) AS BIGINT) AS repeated
-FROM (SELECT topic, payload, COUNT(*) AS n FROM topic_messages WHERE payload IS NOT NULL GROUP BY 1, 2)
-GROUP BY topic
+SELECT topic, COUNT(DISTINCT payload) AS distinct_payloads, COUNT(payload) - COUNT(DISTINCT payload) AS repeated
+FROM topic_messages GROUP BY topic
 """
 
 
-def keyed_stream_shard_load(messages: DataFrame) -> DataFrame:
-    """Records per stream, shard and UTC hour of arrival, with the distinct partition keys seen.
+def records_per_key(messages: DataFrame) -> DataFrame:
+    """Records per stream, shard, UTC hour of arrival and partition key; small rows, on batch and streaming input."""
+    hour = utc_hour_start("arrival_time").alias("hour_start")
+    return messages.groupBy("stream_name", "shard_id", hour, "partition_key").agg(F.count(F.lit(1)).alias("records"))
 
-    On batch input distinct keys are an ordinary distinct count. A streaming
-    aggregation cannot count distinct values, so there they are counted from
-    the set of keys of the group; one shard accepts a bounded number of
-    records per second, so a shard-hour's set is bounded by the shard's
-    capacity however long the stream runs.
-    """
-    keys = (
-        F.size(F.collect_set("partition_key")).cast("long")
-        if messages.isStreaming
-        else F.count_distinct("partition_key")
-    )
-    return messages.groupBy("stream_name", "shard_id", utc_hour_start("arrival_time").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("records"), keys.alias("keys")
+
+def shard_load(per_key: DataFrame) -> DataFrame:
+    """Records and distinct partition keys per stream, shard and hour, from ``records_per_key``."""
+    return per_key.groupBy("stream_name", "shard_id", "hour_start").agg(
+        F.sum("records").alias("records"), F.count("partition_key").alias("keys")
     )
 
 
+def keyed_stream_shard_load(messages: DataFrame) -> DataFrame:
+    """Records per stream, shard and UTC hour of arrival, with the distinct partition keys seen."""
+    return shard_load(records_per_key(messages))
+
+
 KEYED_STREAM_SHARD_LOAD_SQL = """
 SELECT stream_name, shard_id, date_trunc('hour', arrival_time) AS hour_start, COUNT(*) AS records,
   COUNT(DISTINCT partition_key) AS keys

@@ -186,7 +186,7 @@ def tag_counts_by_category(posts: DataFrame) -> DataFrame:
     tags = posts.where(F.col("tag_list").isNotNull()).select(
         "category", F.explode(F.split("tag_list", ",")).alias("_raw")
     )
-    tags = tags.select("category", F.regexp_replace("_raw", r"^\s+|\s+$", "").alias("tag")).where(F.col("tag") != "")
+    tags = tags.select("category", F.regexp_replace("_raw", r"(?U)^\s+|\s+$", "").alias("tag")).where(F.col("tag") != "")
     return tags.groupBy("category", "tag").agg(F.count(F.lit(1)).alias("uses"))
 
 

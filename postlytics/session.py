@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -14,6 +13,11 @@ DEFAULT_CONFIG = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot post number also where another join or an aggregation follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state on local disk, backed by the checkpoint, instead of in JVM memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -72,7 +76,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    if sc.master.startswith("local"):
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         root = tempfile.mkdtemp(prefix="postlytics-")
         sc.setCheckpointDir(root)
         return sc.getCheckpointDir() or root
@@ -83,12 +87,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/postlytics/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be handed to Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

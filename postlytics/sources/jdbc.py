@@ -25,7 +25,9 @@ def read_jdbc(
     """
     props = dict(properties or {})
     if bounds is None:
-        probe = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) key_bounds"
+        # Quoted as the database at hand wants it; ``index`` is a reserved word in some.
+        name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(key)
+        probe = f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) key_bounds"
         row = spark.read.jdbc(url, probe, properties=props).first()
         lo, hi = (row["lo"], row["hi"]) if row is not None else (None, None)
         bounds = (int(lo or 0), int(hi or 0))

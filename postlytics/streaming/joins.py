@@ -9,35 +9,26 @@ from postlytics.schemas import TOPICS
 from postlytics.streaming.records import good_records
 
 
-def _side(messages: DataFrame, topic: str, prefix: str, watermark: str | None) -> DataFrame:
-    side = good_records(messages, topic).where(F.col("ind").isNotNull()).select(
-        F.col("ind").alias(f"{prefix}_ind"),
-        F.col("partition").alias(f"{prefix}_partition"),
-        F.col("offset").alias(f"{prefix}_offset"),
-        F.col("record_no").alias(f"{prefix}_record_no"),
-        F.col("received_at").alias(f"{prefix}_received_at"),
-    )
-    return side.withWatermark(f"{prefix}_received_at", watermark) if watermark else side
+def post_and_geo_records(messages: DataFrame) -> DataFrame:
+    """Good post and location records with a post number: what the pairing by time needs of them."""
+    return good_records(messages).where(
+        F.col("topic").isin(TOPICS["pin"], TOPICS["geo"]) & F.col("ind").isNotNull()
+    ).select("topic", "ind", "partition", "offset", "record_no", "received_at")
 
 
-def join_post_geo(messages: DataFrame, within: str = "10 minutes", watermark: str | None = "1 hour") -> DataFrame:
-    """Pairs of good post and location records of one post number stored within ``within`` of each other.
+def pairs_within(records: DataFrame, minutes: int = 10) -> DataFrame:
+    """Pairs of post and location records of one post number stored at most ``minutes`` apart.
 
-    Both sides carry a watermark on ``received_at`` and the join condition
-    bounds the time difference, so Spark can drop join state older than the
-    watermark plus ``within``. Repeated records pair separately.
+    Repeated records pair separately.
     """
-    pins = _side(messages, TOPICS["pin"], "pin", watermark)
-    geos = _side(messages, TOPICS["geo"], "geo", watermark)
-    cond = (
-        (F.col("pin_ind") == F.col("geo_ind"))
-        & (F.col("geo_received_at") >= F.col("pin_received_at") - F.expr(f"INTERVAL {within}"))
-        & (F.col("geo_received_at") <= F.col("pin_received_at") + F.expr(f"INTERVAL {within}"))
-    )
-    return pins.join(geos, cond, "inner").select(
-        F.col("pin_ind").alias("ind"),
-        "pin_partition", "pin_offset", "pin_record_no",
-        "geo_partition", "geo_offset", "geo_record_no",
+
+    def side(feed: str, prefix: str) -> DataFrame:
+        rows = records.where(F.col("topic") == TOPICS[feed]).drop("topic")
+        return rows.select("ind", *(F.col(c).alias(f"{prefix}_{c}") for c in rows.columns if c != "ind"))
+
+    apart = F.unix_micros("geo_received_at") - F.unix_micros("pin_received_at")
+    return side("pin", "pin").join(side("geo", "geo"), "ind").where(F.abs(apart) <= minutes * 60_000_000).select(
+        "ind", "pin_partition", "pin_offset", "pin_record_no", "geo_partition", "geo_offset", "geo_record_no"
     )
 
 

@@ -138,3 +138,10 @@ def test_checkpoint_root_needs_a_shared_folder_on_a_cluster():
     assert checkpoint_root(session("yarn", "hdfs://shared/ckpt")) == "hdfs://shared/ckpt"
     first, second = work_dir(session("yarn", "hdfs://shared/ckpt"), "job"), work_dir(session("yarn", "hdfs://shared/ckpt"), "job")
     assert first.startswith("hdfs://shared/ckpt/postlytics/job/") and first != second
+
+
+def test_time_text_with_a_line_break_is_rejected(spark):
+    from postlytics.functions import parse_timestamp
+
+    rows = spark.createDataFrame([("2020-01-01 00:00:00\n",), ("2020-01-01 00:00:00",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_timestamp("t")).collect()] == [True, False]

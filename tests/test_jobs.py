@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from postlytics import jobs
 from postlytics.plans import ingest
-from postlytics.session import local_path
 from postlytics.sources.files import read_topic
-from postlytics.sources.tables import read_landed
+from postlytics.sources.tables import read_source, read_landed
 
 from conftest import data_dir
 
@@ -33,7 +32,7 @@ def test_full_refresh_twice_gives_identical_tables(spark, scratch):
     again = ingest.read_clean_tables(spark, scratch)
     for f in again:
         assert Counter(_hashable(r) for r in again[f].collect()) == Counter(snapshot[f])
-    files = glob.glob(f"{local_path(scratch)}/geo_clean/*.parquet")
+    files = glob.glob(f"{scratch}/geo_clean/*.parquet")
     ts_type = pq.read_schema(files[0]).field("timestamp").type
     assert str(ts_type).startswith("timestamp[us")
 
@@ -132,8 +131,9 @@ def test_land_keyed_stream_equals_good_messages(spark):
     root = data_dir("sf0.01")
     landed = jobs.land_keyed_stream(spark, root)
     decoded = jobs.decode_keyed_messages(spark, root).where(~F.col("corrupt"))
-    assert landed.count() == decoded.count()
-    assert landed.where(F.col("ind").isNull()).count() == decoded.where(F.col("ind").isNull()).count()
+    columns = ["stream_name", "ind", "value"]
+    assert landed.select(columns).exceptAll(decoded.select(columns)).count() == 0
+    assert decoded.select(columns).exceptAll(landed.select(columns)).count() == 0
 
 
 def test_sql_over_views_answers_caller_sql(spark):
@@ -259,8 +259,8 @@ def test_read_jdbc_asks_for_parallel_key_ranges(spark, monkeypatch):
         return spark.createDataFrame([(1,)], "index long")
 
     monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
-    read_jdbc(spark, "jdbc:test://db", "pin", "index", partitions=16)
-    assert calls[0]["table"].startswith("(SELECT MIN(index)")
+    read_jdbc(spark, "jdbc:mysql://db", "pin", "index", partitions=16)
+    assert calls[0]["table"].startswith("(SELECT MIN(`index`)")
     assert calls[1] == dict(table="pin", column="index", lower=3, upper=9001, parts=16)
     read_jdbc(spark, "jdbc:test://db", "geo", "ind", partitions=4, bounds=(0, 0))
     assert calls[2] == dict(table="geo", column="ind", lower=0, upper=1, parts=4)
@@ -282,8 +282,42 @@ def test_write_messages_shapes_broker_records(spark, monkeypatch):
     ingest.write_messages(msgs, "unused", by="topic", kafka_options={"kafka.bootstrap.servers": "broker:9092"})
     rows = seen["rows"]
     assert len(rows) == msgs.count()
-    assert set(rows[0].asDict()) == {"topic", "key", "value"}
+    assert set(rows[0].asDict()) == {"topic", "value"}
     assert {r["topic"] for r in rows} == {"posts.geo"}
+    keyed = ingest.keyed_messages_of({"geo": read_source(spark, data_dir("sf0.001"), "geo")})
+    ingest.write_messages(keyed, "unused", by="stream_name", kafka_options={"kafka.bootstrap.servers": "broker:9092"})
+    assert {(r["topic"], r["key"]) for r in seen["rows"]} == {("posts-geo", "partition-2")}
+
+
+def test_source_extract_returns_every_source_post(spark):
+    root = data_dir("sf0.001")
+    rows, source = jobs.source_extract(spark, root), read_source(spark, root, "pin")
+    assert rows.exceptAll(source).count() == 0 and source.exceptAll(rows).count() == 0
+
+
+def test_read_named_format_keeps_the_partition_of_landed_tables(spark, scratch):
+    root = data_dir("sf0.001")
+    landed = jobs.read_named_format(spark, root, name="pin_landed")
+    assert landed.where("partition is not null").count() == landed.count() > 0
+    landed.write.orc(f"{scratch}/table")
+    again = jobs.read_named_format(spark, root, "orc", "pin_landed", f"{scratch}/table")
+    assert again.exceptAll(landed).count() == 0
+
+
+def test_upsert_into_an_existing_table_keeps_its_other_posts(spark):
+    root = data_dir("sf0.001")
+    # A made-up post that no message mentions.
+    base = jobs.clean_posts(spark, root).limit(1).withColumn("ind", F.lit(-5))
+    merged = jobs.upsert_posts_from_topic(spark, root, base)
+    assert merged.where("ind = -5").count() == 1
+    assert merged.where("ind <> -5").count() == jobs.upsert_posts_from_topic(spark, root).count()
+
+
+def test_full_refresh_replaces_the_tables_at_its_target(spark, scratch):
+    root = data_dir("sf0.001")
+    for _ in range(2):
+        jobs.full_refresh(spark, root, scratch)
+    assert spark.read.parquet(f"{scratch}/pin_clean").count() == jobs.clean_posts(spark, root).count()
 
 
 def test_reports_on_refreshed_tables_equal_reports_on_landed_feeds(spark, scratch):

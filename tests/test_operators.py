@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from postlytics.operators import relational
 from postlytics.operators.cleaning import clean_posts, null_placeholders
 from postlytics.operators.quantiles import approx_quantiles, lower_quantile
 from postlytics.operators.relational import (
@@ -22,7 +23,6 @@ from postlytics.operators.relational import (
     top_k,
     top_per_group,
 )
-from postlytics.operators.sketches import frequent_items
 from postlytics.schemas import PIN_RAW, PLACEHOLDERS
 
 
@@ -95,18 +95,14 @@ def test_top_k_and_slice(spark):
     assert [r[0] for r in slice_rows(df, [F.col("k").asc()], 95, 10).collect()] == [95, 96, 97, 98, 99]
 
 
-def test_slice_by_key_deep_pages_match_shallow(spark, monkeypatch):
-    from postlytics.operators import relational
-
-    df = spark.createDataFrame([(k * 3 + (k % 7), f"t{k}") for k in range(5000)], "index bigint, title string")
-    expected = [tuple(r) for r in relational.slice_rows(df, [F.col("index").asc()], 1234, 50).collect()]
-    monkeypatch.setattr(relational, "SHALLOW_OFFSET", 10)
-    got = [tuple(r) for r in relational.slice_by_key(df, "index", 1234, 50).collect()]
-    assert got == expected and len(got) == 50
-    assert [tuple(r) for r in relational.slice_by_key(df, "index", 4990, 50).collect()] == [
-        tuple(r) for r in relational.slice_rows(df, [F.col("index").asc()], 4990, 50).collect()
-    ]
-    assert relational.slice_by_key(df, "index", 6000, 5).count() == 0
+@pytest.mark.parametrize("spread", [1, 7, 10**12])
+def test_slice_by_key_returns_the_page_at_any_depth(spark, spread):
+    keys = [(k * 3 + k % 7 - 6000) * spread for k in range(5000)]
+    df = spark.createDataFrame([(k, f"t{k}") for k in keys], "index bigint, title string").repartition(5)
+    keys.sort()
+    for offset, n in ((0, 10), (0, 5000), (0, 100_001), (1234, 50), (4990, 50), (5000, 5), (6000, 5), (3, 0)):
+        got = [r["index"] for r in relational.slice_by_key(df, "index", offset, n).collect()]
+        assert got == keys[offset:offset + n]
 
 
 def _brute_lower_quantile(values, q):
@@ -140,30 +136,14 @@ def test_lower_quantile_median_of_four(spark):
     assert [tuple(r) for r in lower_quantile(df, [], "v", 0.5, name="m").collect()] == [(2,)]
 
 
-def test_approx_quantiles_rank_bound(spark):
-    rng = random.Random(5)
-    values = [rng.randint(0, 10**6) for _ in range(20000)]
-    df = spark.createDataFrame([("g", v) for v in values], "g string, v int")
+@pytest.mark.parametrize("n,parts", [(6000, 1), (6000, 9), (8000, 4), (9999, 3), (9999, 16), (20000, 4)])
+def test_approx_quantiles_rank_bound(spark, n, parts):
+    values = random.Random(n + parts).sample(range(10**6), n)
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v int").repartition(parts)
     got = approx_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75}, 10000).first()
     ordered = sorted(values)
-    n = len(values)
     for name, p in (("q1", 0.25), ("q2", 0.5), ("q3", 0.75)):
-        ranks = [i + 1 for i, v in enumerate(ordered) if v == got[name]]
-        assert any(abs(r - math.ceil(p * n)) <= n / 10000 for r in ranks)
-
-
-def test_frequent_items_bounds(spark):
-    rng = random.Random(11)
-    names = ["hot"] * 3000 + ["warm"] * 800 + [f"p{i}" for i in range(6000)] + [f"q{rng.randint(0, 500)}" for _ in range(2000)]
-    rng.shuffle(names)
-    df = spark.createDataFrame([(n,) for n in names], "poster string").repartition(7)
-    counters = 50
-    est = {r[0]: r[1] for r in frequent_items(df, "poster", counters).collect()}
-    truth = Counter(names)
-    bound = len(names) / (counters + 1)
-    for name, e in est.items():
-        assert truth[name] - bound <= e <= truth[name]
-    assert "hot" in est and "warm" in est
+        assert abs(ordered.index(got[name]) + 1 - math.ceil(p * n)) <= n / 10000
 
 
 def test_aligned_sample_matches_brute_force(spark):

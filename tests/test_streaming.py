@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from postlytics import jobs
 from postlytics.operators.envelopes import decode_topic
 from postlytics.sources.tables import message_stream, read_messages
+from postlytics.operators.envelopes import record_fields
+from postlytics.schemas import GEO_RAW
 from postlytics.streaming import aggregates, landing, merge
 from postlytics.streaming.records import clean_post_records
 from postlytics.streaming.sinks import UpdateLog
@@ -32,8 +34,8 @@ def test_json_scan_equals_good_geo_records(spark):
     root = data_dir("sf0.01")
     scanned = jobs.json_scan(spark, root)
     decoded = decode_topic(read_messages(spark, root)).where(~F.col("corrupt") & (F.col("topic") == "posts.geo"))
-    assert scanned.count() == decoded.count()
-    assert scanned.select("partition").distinct().count() == decoded.select("partition").distinct().count()
+    typed = record_fields(decoded.select("partition", "value"), GEO_RAW).select(scanned.columns)
+    assert scanned.exceptAll(typed).count() == 0 and typed.exceptAll(scanned).count() == 0
 
 
 def test_streaming_clean_posts_equals_batch(spark):
@@ -85,10 +87,10 @@ def test_upsert_is_independent_of_batching(spark, scratch):
 
 def test_stream_join_matches_batch_join(spark):
     root = data_dir("sf0.01")
-    from postlytics.streaming.joins import join_post_geo
+    from postlytics.streaming.joins import pairs_within, post_and_geo_records
 
     streamed = jobs.stream_join_post_geo(spark, root)
-    batch = join_post_geo(read_messages(spark, root), watermark=None)
+    batch = pairs_within(post_and_geo_records(read_messages(spark, root)))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
