@@ -30,7 +30,7 @@ OUTSIDE = TOKENS
 #: Tokens seen on each side, and the width of the hidden layer.
 REACH, WIDTH = 3, 16
 #: Passes over the corpus, share of places masked in each, places per step, step size.
-ROUNDS, MASKED, PLACES, RATE = 2, 0.1, 512, 0.5
+ROUNDS, MASKED, PLACES, RATE = 2, 0.1, 64, 0.5
 #: Weights averaged by one task.
 FAN_IN = 32
 #: Places scored at once, which bounds memory for long texts.
