@@ -9,7 +9,7 @@ Layout:
 
 - ``functions``: column expressions (parsing, UTC calendar fields, labels).
 - ``sources``: reading tables, landed JSON, message streams and databases.
-- ``operators``: cleaning, bag joins, group tops, exact quantiles, sketches,
+- ``operators``: cleaning, bag joins, group tops, exact quantiles,
   message envelopes.
 - ``plans``: the reports and audits, each a function of DataFrames.
 - ``streaming``: continuous landing, decoding, aggregation and merging.

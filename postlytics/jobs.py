@@ -348,7 +348,7 @@ def approx_median_followers_by_category(spark: SparkSession, root: str, accuracy
 
 
 def approx_top_posters(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """Up to ``k`` posters with the most rows, from one pass of Misra-Gries summaries."""
+    """Up to ``k`` posters with the most rows, estimated in one pass."""
     return estimates.approx_top_posters(_clean(spark, root, "pin"), k)
 
 

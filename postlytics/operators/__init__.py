@@ -1 +1 @@
-"""DataFrame operators: cleaning, bag joins, group tops, exact quantiles, sketches and envelopes."""
+"""DataFrame operators: cleaning, bag joins, group tops, exact quantiles and envelopes."""
