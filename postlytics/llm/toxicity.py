@@ -25,6 +25,8 @@ TRAINING_ROWS = 20_000
 VOCABULARY = 20_000
 SEEN_IN = 5
 FOLDS = 3
+#: Tasks that the training rows are dealt to.
+TRAINING_TASKS = 6
 #: Letters of a stem.
 STEM = 4
 
@@ -72,7 +74,9 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str =
     """
     known = labels.select(F.col(id_col).alias("id"), *categories).dropna().dropDuplicates(["id"])
     known = stored(known.orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS), "toxicity")
-    rows = known.join(docs.select(F.col(id_col).alias("id"), _features(F.col(text_col)).alias("_words")), "id")
+    # At most TRAINING_ROWS ids and labels, so every task can hold them and no text is shuffled.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")).join(F.broadcast(known), "id")
+    rows = rows.select("id", *categories, _features(F.col("_text")).alias("_words"))
     rows = stored(rows.where(F.size("_words") > 0), "toxicity")
     seen = rows.select(F.explode("_words").alias("word")).groupBy("word").count().where(F.col("count") >= SEEN_IN)
     vocabulary = [r.word for r in seen.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()]
@@ -80,7 +84,9 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str =
     if not vocabulary or min(classes) < 2:
         return Chain(categories, None, [])
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_words", "_vector")
-    rows = stored(vectorizer.transform(rows).drop("_words").withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS))), "toxicity")
+    rows = vectorizer.transform(rows).drop("_words").withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)))
+    # Every step of the fit is a job over these few rows, so they go to a few tasks.
+    rows = stored(rows.repartition(TRAINING_TASKS, "id"), "toxicity")
     models = []
     for i, category in enumerate(categories):
         learner = LogisticRegression(
@@ -94,7 +100,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str =
                 model = learner.fit(_assembled(rows.where(F.col("fold") != fold), categories[:i]))
                 part = _predicted(rows.where(F.col("fold") == fold), model, categories[:i], category)
                 unseen = part if unseen is None else unseen.union(part)
-            rows = stored(unseen, "toxicity")
+            rows = stored(unseen.repartition(TRAINING_TASKS, "id"), "toxicity")
     return Chain(categories, vectorizer, models)
 
 
