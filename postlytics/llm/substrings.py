@@ -186,8 +186,8 @@ def _cut(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
         F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), F.col(text_col).alias("text"), F.struct("*").alias("row")
     )
     spans = repeated_windows(rows, length).groupBy("id", "digest").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    return _joined(rows, stored(spans, "substrings"), "left").select(
-        "row", _removed(F.col("text"), F.col("spans"), length).alias("cut")
+    return _joined(rows.drop("text"), stored(spans, "substrings"), "left").select(
+        "row", _removed(F.col("row").getField(text_col), F.col("spans"), length).alias("cut")
     )
 
 
