@@ -43,7 +43,9 @@ def in_holdout(key: str = "ind", percent: int = 20):
 
 
 def train_category_model(posts: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0) -> CategoryModel:
-    """Fit a text classifier on posts with a category; report accuracy on a held-out fifth.
+    """Fit a text classifier on all posts with a category; report accuracy on a held-out fifth.
+
+    The accuracy is that of a first model which did not see the held-out posts.
 
     Multinomial naive Bayes over hashed term counts: one aggregation pass per
     fit, a model of fixed size (labels x ``num_features``), and no iteration.
@@ -64,6 +66,7 @@ def train_category_model(posts: DataFrame, num_features: int = 1 << 18, smoothin
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
     sizes = test.groupBy("label_text").count().agg(F.max("count").alias("top"), F.sum("count").alias("n")).first()
     majority = None if sizes is None or not sizes["n"] else sizes["top"] / sizes["n"]
+    fitted = Pipeline(stages=stages).fit(labelled)
     labels = fitted.stages[2].labels
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
     model = PipelineModel(stages=fitted.stages + [to_text])

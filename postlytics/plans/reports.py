@@ -35,6 +35,7 @@ from postlytics.operators.relational import (
     top_k,
     top_per_group,
 )
+from postlytics.session import checkpoint_root
 
 
 def _with_age_group(users: DataFrame) -> DataFrame:
@@ -598,19 +599,22 @@ def follower_concentration_by_country(posts: DataFrame, geo: DataFrame, q: float
     rank ``ceil(q * n)`` of its n non-NULL peaks in ascending order (found
     with the distributed exact quantile, so a large country is not gathered
     in one task); ``top_posters`` have a peak of at least the threshold, and
-    ``top_share`` is their share of the country's summed peaks.
+    ``top_share`` is their share of the country's summed peaks. Posters are
+    counted per country and peak once, and both steps read those counts.
     """
     peaks = bag_join_max(posts, geo, "follower_count", left_by=["poster_name"], right_by=["country"], name="peak")
-    threshold = lower_quantile(peaks, ["country"], "peak", q, name="threshold")
+    checkpoint_root(posts.sparkSession)
+    peaks = peaks.groupBy("country", "peak").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    threshold = lower_quantile(peaks, ["country"], "peak", q, weight="n", name="threshold")
     joined = peaks.join(
         threshold.select(F.col("country").alias("_c"), "threshold"), F.col("country").eqNullSafe(F.col("_c"))
     )
     top = F.col("peak") >= F.col("threshold")
     return joined.groupBy("country").agg(
-        F.count("peak").alias("posters"),
+        F.coalesce(F.sum(F.when(F.col("peak").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("posters"),
         F.first("threshold").alias("threshold"),
-        F.count_if(top).alias("top_posters"),
-        (F.sum(F.when(top, F.col("peak"))) / F.sum("peak")).alias("top_share"),
+        F.coalesce(F.sum(F.when(top, F.col("n"))), F.lit(0)).cast("long").alias("top_posters"),
+        (F.sum(F.when(top, F.col("peak") * F.col("n"))) / F.sum(F.col("peak") * F.col("n"))).alias("top_share"),
     )
 
 

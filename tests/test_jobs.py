@@ -105,6 +105,21 @@ def test_category_classifier_learns_when_text_carries_the_category(spark):
     assert {r[0] for r in filled.where("category IS NULL").select("filled_category").collect()} == {"baking"}
 
 
+def test_category_classifier_learns_from_the_held_out_posts_too(spark):
+    from postlytics.plans import modeling
+
+    # Made-up posts for the test: one category occurs in held-out posts only.
+    posts = spark.range(300).select(F.col("id").cast("int").alias("ind")).withColumn("held", modeling.in_holdout())
+    posts = posts.select(
+        "ind", F.when(F.col("held"), "wool needle yarn").otherwise("oven flour crumb").alias("title"),
+        F.lit(None).cast("string").alias("description"), F.lit(None).cast("string").alias("tag_list"),
+        F.when(F.col("held"), "knitting").otherwise("baking").alias("category"),
+    )
+    held = posts.where(modeling.in_holdout())
+    filled = modeling.fill_categories(held, modeling.train_category_model(posts))
+    assert {r[0] for r in filled.select("predicted_category").distinct().collect()} == {"knitting"}
+
+
 def test_category_classifier_is_no_worse_than_guessing_on_the_tables(spark):
     from postlytics.plans import modeling
 
