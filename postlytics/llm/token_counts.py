@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.llm import bpe
+from postlytics.llm.storage import stored
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
 
@@ -47,4 +48,5 @@ def token_counts(docs: DataFrame, vocabulary_path: str, cache: str, id_col: str
         F.lit(version).alias("tokenizer"), "content", bpe.count(spark, F.col("text"), vocabulary_path).alias("n_tokens")
     ).write.mode("append").parquet(cache)
     rows = docs.select(F.col(id_col), F.octet_length(text).cast("long").alias("n_bytes"), content.alias("content"))
-    return rows.join(known(), "content").select(id_col, "n_bytes", "n_tokens")
+    # A stored side lets Spark split the rows of a text that a large part of the corpus repeats.
+    return rows.join(stored(known(), "token_counts"), "content").select(id_col, "n_bytes", "n_tokens")
