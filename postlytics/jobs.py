@@ -512,12 +512,13 @@ def land_topic_stream(spark: SparkSession, root: str) -> DataFrame:
     keys = envelopes.topic_key_fields()
     parts = []
     for topic in topics:
-        # Declared, so that a topic without a good record reads as empty.
-        text = spark.read.schema("value string, partition int").text(f"{out}/topics/{topic}")
+        # From the path, since a topic without a good record has no partition folders.
+        text = spark.read.schema("value string").text(f"{out}/topics/{topic}")
+        partition = F.regexp_extract("_metadata.file_path", r"/partition=(\d+)/", 1)
         parts.append(
             text.select(
                 F.lit(topic).alias("topic"),
-                F.col("partition").cast("int").alias("partition"),
+                partition.try_cast("int").alias("partition"),
                 F.get_json_object("value", f"$.{keys[topic]}").try_cast("long").alias("ind"),
                 "value",
             )
