@@ -9,7 +9,9 @@ learns to trust them as far as they deserve on new texts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,8 +27,8 @@ TRAINING_ROWS = 20_000
 VOCABULARY = 20_000
 SEEN_IN = 5
 FOLDS = 3
-#: Tasks that the training rows are dealt to.
-TRAINING_TASKS = 6
+#: Tasks that the training rows are dealt to. Sums over up to four need no second stage in every step of a fit.
+TRAINING_TASKS = 4
 #: Letters of a stem.
 STEM = 4
 
@@ -85,22 +87,26 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str =
         return Chain(categories, None, [])
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_words", "_vector")
     rows = vectorizer.transform(rows).drop("_words").withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)))
-    # Every step of the fit is a job over these few rows, so they go to a few tasks.
-    rows = stored(rows.repartition(TRAINING_TASKS, "id"), "toxicity")
+    # Every step of a fit is a job over these few rows, so they go to a few tasks.
+    rows = stored(rows, "toxicity").coalesce(TRAINING_TASKS)
     models = []
     for i, category in enumerate(categories):
         learner = LogisticRegression(
             labelCol=category, featuresCol="_input", probabilityCol="_probability", rawPredictionCol="_raw",
             predictionCol="_class", maxIter=50, regParam=0.0005, elasticNetParam=1.0,
         )
-        models.append(learner.fit(_assembled(rows, categories[:i])))
-        if i + 1 < len(categories):
+        known = _assembled(rows, categories[:i])
+        last = i + 1 == len(categories)
+        parts = [known] if last else [known, *(known.where(F.col("fold") != fold) for fold in range(FOLDS))]
+        with ThreadPool(len(parts)) as pool:
+            model, *unaware = pool.map(inheritable_thread_target(docs.sparkSession)(learner.fit), parts)
+        models.append(model)
+        if not last:
             unseen = None
-            for fold in range(FOLDS):
-                model = learner.fit(_assembled(rows.where(F.col("fold") != fold), categories[:i]))
+            for fold, model in enumerate(unaware):
                 part = _predicted(rows.where(F.col("fold") == fold), model, categories[:i], category)
                 unseen = part if unseen is None else unseen.union(part)
-            rows = stored(unseen.repartition(TRAINING_TASKS, "id"), "toxicity")
+            rows = stored(unseen, "toxicity").coalesce(TRAINING_TASKS)
     return Chain(categories, vectorizer, models)
 
 
