@@ -79,7 +79,8 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str =
     # At most TRAINING_ROWS ids and labels, so every task can hold them and no text is shuffled.
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")).join(F.broadcast(known), "id")
     rows = rows.select("id", *categories, _features(F.col("_text")).alias("_words"))
-    rows = stored(rows.where(F.size("_words") > 0), "toxicity")
+    # Filtered after it is stored: before, Spark would cut every document into words ahead of the join.
+    rows = stored(rows, "toxicity").where(F.size("_words") > 0)
     seen = rows.select(F.explode("_words").alias("word")).groupBy("word").count().where(F.col("count") >= SEEN_IN)
     vocabulary = [r.word for r in seen.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()]
     classes = rows.agg(*(F.countDistinct(c).alias(c) for c in categories)).first()
