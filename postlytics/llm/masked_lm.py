@@ -1,10 +1,15 @@
 """Masked pseudo-likelihood of texts under a small bidirectional network.
 
 The network predicts every token from the ``REACH`` tokens on each side of it;
-the token itself is never an input. A text's score is the sum of the conditional
-log-probabilities of all its tokens, so fluent texts score higher per token.
-
-The vocabulary comes from word counts over the whole corpus. Training runs where
+the token itself is never an input. A frequent word is a token of its own, and
+other words share tokens. A word's probability is that of its token, given the
+surroundings, times the word's share of all the token's occurrences. A text's
+score is the sum of the log-probabilities of all its words, so fluent texts score
+higher per token.
+
+The vocabulary is every word of the corpus, with its count. The counts reach the
+texts by blocks: a block of texts numbers its words, looks each of them up once,
+and its texts refer to them by number. Training runs where
 the data lies: in every round each partition starts from the shared weights,
 learns from a share of the masked places of all its texts, and returns its
 weights, which are averaged in a tree so that no task receives more than
@@ -13,16 +18,19 @@ weights, which are averaged in a tree so that no task receives more than
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.llm.storage import stored
 
-#: Frequent words with a token of their own; other words share ``ENDINGS`` tokens by how they end.
+#: Frequent words with a token of their own; all others share ``ENDINGS`` tokens by how they end.
 FREQUENT, ENDINGS = 191, 64
 #: Tokens, and the id that stands for places before and after the text.
 TOKENS = FREQUENT + ENDINGS
@@ -95,42 +103,100 @@ def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray) -> float:
     return total
 
 
-class Tokens(dict):
-    """Token ids by word; a word that is not frequent gets the token of its ending."""
+class Numbers(dict):
+    """Numbers by word; a new word gets the next one."""
 
     def __missing__(self, word: str) -> int:
-        return FREQUENT + sum(map(ord, word[-2:])) % ENDINGS
+        number = self[word] = len(self)
+        return number
+
+
+def _words(text: str | None) -> list[str]:
+    return (text or "").lower().split()
+
+
+def _shared(word: str) -> int:
+    """The token of a word that is not frequent, by how it ends."""
+    return FREQUENT + sum(map(ord, word[-2:])) % ENDINGS
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, n): how often every word occurs in column ``text``."""
 
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen = Counter()
+            for text in batch["text"]:
+                seen.update(_words(text))
+            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
-def _words(text: str):
-    return F.split(F.trim(F.lower(F.coalesce(F.col(text), F.lit("")))), r"\s+")
+    return texts.select("text").mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def token_counts(counts: DataFrame, frequent: list[str]) -> np.ndarray:
+    """How often every token occurs, from the ``counts`` (word, n) of all words."""
+    known = {word: i for i, word in enumerate(frequent)}
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(TOKENS, np.int64)
+        for batch in batches:
+            np.add.at(total, [known[w] if w in known else _shared(w) for w in batch["word"]], batch["n"])
+        yield pd.DataFrame({"token": np.arange(TOKENS), "n": total})
+
+    total = np.zeros(TOKENS, np.int64)
+    for row in counts.mapInPandas(summed, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
+        total[row.token] = row.n
+    return total
 
 
 def tokenized(rows: DataFrame, frequent: list[str]) -> DataFrame:
-    """``rows`` (id, text) as (id, tokens): two bytes per token."""
+    """``rows`` (id, text) as (id, tokens, block, others, words).
+
+    ``tokens`` has two bytes per token. ``others`` has four bytes for every word that
+    is not frequent: its place in ``words``, which the first row of each block holds.
+    """
     known = {word: i for i, word in enumerate(frequent)}
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = Tokens(known)
-        for batch in batches:
-            packed = [
-                np.fromiter(map(ids.__getitem__, (text or "").lower().split()), np.uint16).tobytes() for text in batch["text"]
-            ]
-            yield pd.DataFrame({"id": batch["id"], "tokens": packed})
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(batches, first):
+            numbers = Numbers(known)
+            texts = []
+            for text in batch["text"]:
+                words = _words(text)
+                texts.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+            words = list(numbers)[len(known):]
+            token = np.array([*range(len(known)), *map(_shared, words)], np.uint16)
+            yield pd.DataFrame({
+                "id": batch["id"], "tokens": [token[t].tobytes() for t in texts], "block": block,
+                "others": [(t[t >= len(known)] - len(known)).astype(np.uint32).tobytes() for t in texts],
+                "words": [words, *[None] * (len(texts) - 1)][:len(texts)],
+            })
 
-    return rows.mapInPandas(cut, rows.select("id", F.lit(b"").alias("tokens")).schema)
+    made = "cast('' as binary) as tokens", "0L as block", "cast('' as binary) as others", "cast(null as array<string>) as words"
+    return rows.mapInPandas(cut, rows.selectExpr("id", *made).schema)
 
 
-def train(tokens: DataFrame) -> np.ndarray:
-    """Weights learned from all rows of ``tokens`` (id, tokens)."""
+def _with_word_counts(scored: DataFrame, looked_up: DataFrame) -> DataFrame:
+    """``scored`` (block, others, id, n_tokens, log_likelihood) plus the logarithms of the counts of all ``others``.
+
+    ``looked_up`` has the count ``n`` of every word of a ``block``, by its place ``at``.
+    """
+
+    def added(texts: pa.Table, words: pa.Table) -> pa.Table:
+        log_n = np.zeros(words.num_rows)
+        log_n[words["at"].to_numpy()] = np.log(words["n"].to_numpy())
+        more = [log_n[np.frombuffer(o.as_py(), np.uint32)].sum() for o in texts["others"]]
+        total = pa.array(texts["log_likelihood"].to_numpy() + np.array(more), pa.float64())
+        return texts.select(["id", "n_tokens"]).append_column("log_likelihood", total)
+
+    schema = scored.select("id", "n_tokens", "log_likelihood").schema
+    return scored.groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(added, schema)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(TOKENS)
-        for batch in batches:
-            total += np.bincount(np.frombuffer(b"".join(batch["tokens"]), np.uint16), minlength=TOKENS)
-        yield pd.DataFrame({"weights": [total.astype(np.float32).tobytes()], "seen": [1.0]})
 
-    flat = first_weights(_mean(tokens.mapInPandas(counted, "weights binary, seen double"), TOKENS))
+def train(tokens: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """Weights learned from all rows of ``tokens`` (tokens), where every token occurs ``counts`` times."""
+    flat = first_weights(counts)
     for number in range(ROUNDS):
         part = tokens.mapInPandas(_learner(flat, number), "weights binary, seen double")
         flat = _mean(part, len(flat))
@@ -180,21 +246,27 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     The network is trained on the same documents. A text without words, or NULL,
     has likelihood 0 and a NULL ``per_token``. Other columns are left out.
     """
-    counts = docs.select(F.explode(_words(text_col)).alias("word")).where("word != ''").groupBy("word").count()
-    frequent = [r.word for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    counts = stored(word_counts(rows), "masked_lm")
+    frequent = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     tokens = stored(tokenized(rows, frequent), "masked_lm")
-    flat = train(tokens)
+    total = token_counts(counts, frequent)
+    flat = train(tokens.select("tokens"), total)
+    # A frequent word is all there is of its token.
+    log_total = np.where(np.arange(TOKENS) < FREQUENT, 0, np.log(np.maximum(total, 1)))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         w = unpacked(flat)
         for batch in batches:
             ids = [np.frombuffer(t, np.uint16) for t in batch["tokens"]]
             yield pd.DataFrame({
-                "id": batch["id"], "n_tokens": [len(t) for t in ids], "log_likelihood": [log_likelihood(w, t) for t in ids],
+                "block": batch["block"], "others": batch["others"], "id": batch["id"], "n_tokens": [len(t) for t in ids],
+                "log_likelihood": [log_likelihood(w, t) - log_total[t].sum() for t in ids],
             })
 
-    schema = tokens.select("id", F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("log_likelihood")).schema
-    out = tokens.mapInPandas(scored, schema)
+    made = "block", "others", "id", "0L as n_tokens", "0D as log_likelihood"
+    out = tokens.select("block", "others", "id", "tokens").mapInPandas(scored, tokens.selectExpr(*made).schema)
+    words = tokens.where("words is not null").select("block", F.posexplode("words").alias("at", "word"))
+    out = _with_word_counts(out, words.join(counts, "word").select("block", "at", "n"))
     per_token = F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))
     return out.withColumn("per_token", per_token).withColumnRenamed("id", id_col)

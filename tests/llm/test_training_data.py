@@ -202,6 +202,16 @@ def test_likelihood_prefers_texts_like_the_corpus(spark):
     assert got[1001].per_token is None and got[1002].log_likelihood == 0
 
 
+def test_likelihood_tells_rare_words_apart_and_uses_all_counts(spark):
+    # Made-up words: 400 fill the frequent places; "qqab" and "zzab" end alike but differ in count.
+    common = [f"w{i}x" for i in range(400)]
+    rows = [" ".join(common)] * 30 + ["w1x qqab w2x"] * 20 + ["w1x zzab w2x", "w1x qqab w2x zzab"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.log_likelihood for r in masked_lm.scores(docs).collect()}
+    assert len(got) == len(rows)
+    assert got[30] - got[50] == pytest.approx(np.log(21 / 2), abs=1e-4)
+
+
 def test_archives_return_every_page_and_store_payloads_once(spark, scratch):
     html = ["<p>a</p>", "é" * 40, "<p>a</p>", None, "", "line\r\n\r\nWARC/1.1\r\n", "<p>a</p>"]
     pages = spark.createDataFrame([(i, f"http://x.test/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
