@@ -9,11 +9,12 @@ higher per token.
 
 The vocabulary is every word of the corpus, with its count. The counts reach the
 texts by blocks: a block of texts numbers its words, looks each of them up once,
-and its texts refer to them by number. Training runs where
-the data lies: in every round each partition starts from the shared weights,
-learns from a share of the masked places of all its texts, and returns its
-weights, which are averaged in a tree so that no task receives more than
-``FAN_IN`` of them.
+and its texts refer to them by number.
+
+Training runs where the data lies: in every round each partition starts from the
+shared weights, learns from the places of its texts whose turn it is, and returns
+its weights, which are averaged in a tree so that no task receives more than
+``FAN_IN`` of them. All rounds together predict every place once.
 """
 
 from __future__ import annotations
@@ -37,14 +38,16 @@ TOKENS = FREQUENT + ENDINGS
 OUTSIDE = TOKENS
 #: Tokens seen on each side, and the width of the hidden layer.
 REACH, WIDTH = 3, 16
-#: Passes over the corpus, share of places masked in each, places per step, step size.
-ROUNDS, MASKED, PLACES, RATE = 2, 0.1, 64, 0.5
+#: Rounds that the places of every text are dealt to, places per step, step size.
+ROUNDS, PLACES, RATE = 2, 64, 0.5
 #: Weights averaged by one task.
 FAN_IN = 32
 #: Places scored at once, which bounds memory for long texts.
 STEP = 16_384
 
 OFFSETS = np.array([o for o in range(-REACH, REACH + 1) if o])
+#: The first row of each offset among all rows of ``inputs``.
+FIRST = np.arange(len(OFFSETS)) * (TOKENS + 1)
 SHAPES = {"inputs": (len(OFFSETS), TOKENS + 1, WIDTH), "hidden": (WIDTH,), "outputs": (WIDTH, TOKENS), "bias": (TOKENS,)}
 
 
@@ -67,11 +70,13 @@ def first_weights(counts: np.ndarray) -> np.ndarray:
 
 def predicted(w: dict[str, np.ndarray], near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hidden layer and log-probabilities of all tokens, given the tokens around each place."""
-    total = w["hidden"] + sum(w["inputs"][k][near[:, k]] for k in range(len(OFFSETS)))
+    total = w["hidden"] + w["inputs"].reshape(-1, WIDTH)[near + FIRST].sum(axis=1)
     hidden = np.tanh(total)
-    logits = hidden @ w["outputs"] + w["bias"]
+    logits = hidden @ w["outputs"]
+    logits += w["bias"]
     logits -= logits.max(axis=1, keepdims=True)
-    return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return hidden, logits
 
 
 def framed(tokens: np.ndarray) -> np.ndarray:
@@ -82,15 +87,16 @@ def framed(tokens: np.ndarray) -> np.ndarray:
 def learn(w: dict[str, np.ndarray], near: np.ndarray, target: np.ndarray) -> None:
     """One step of gradient descent on masked places, in place."""
     hidden, log_p = predicted(w, near)
-    off = np.exp(log_p)
+    off = np.exp(log_p, out=log_p)
     off[np.arange(len(target)), target] -= 1
     off *= RATE / len(target)
     back = (off @ w["outputs"].T) * (1 - hidden**2)
     w["outputs"] -= hidden.T @ off
     w["bias"] -= off.sum(axis=0)
     w["hidden"] -= back.sum(axis=0)
-    for k in range(len(OFFSETS)):
-        np.subtract.at(w["inputs"][k], near[:, k], back)
+    # By single numbers, which numpy scatters much faster than rows.
+    at = (near + FIRST)[:, :, None] * WIDTH + np.arange(WIDTH)
+    np.subtract.at(w["inputs"].reshape(-1), at.ravel(), np.broadcast_to(back[:, None], at.shape).ravel())
 
 
 def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray) -> float:
@@ -208,8 +214,9 @@ def _learner(start: np.ndarray, number: int):
         flat, seen = start.copy(), 0
         w, chance = unpacked(flat), np.random.default_rng(number)
         for batch in batches:
-            frame = np.concatenate([framed(np.frombuffer(t, np.uint16)) for t in batch["tokens"]])
-            masked = np.flatnonzero((frame != OUTSIDE) & (chance.random(len(frame)) < MASKED))
+            frames = [framed(np.frombuffer(t, np.uint16)) for t in batch["tokens"]]
+            frame, turn = np.concatenate(frames), np.concatenate([np.arange(len(f)) % ROUNDS for f in frames])
+            masked = np.flatnonzero((frame != OUTSIDE) & (turn == number))
             chance.shuffle(masked)
             for i in range(0, len(masked), PLACES):
                 place = masked[i:i + PLACES]

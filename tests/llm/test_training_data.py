@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -212,6 +213,15 @@ def test_likelihood_tells_rare_words_apart_and_uses_all_counts(spark):
     assert got[30] - got[50] == pytest.approx(np.log(21 / 2), abs=1e-4)
 
 
+def test_rounds_of_training_predict_every_place_once(monkeypatch):
+    tokens, targets = np.arange(200, dtype=np.uint16), []
+    monkeypatch.setattr(masked_lm, "learn", lambda w, near, target: targets.extend(target.tolist()))
+    batch = pd.DataFrame({"tokens": [tokens[:1].tobytes(), tokens[1:80].tobytes(), b"", tokens[80:].tobytes()]})
+    for number in range(masked_lm.ROUNDS):
+        list(masked_lm._learner(masked_lm.first_weights(np.ones(masked_lm.TOKENS)), number)(iter([batch])))
+    assert sorted(targets) == tokens.tolist()
+
+
 def test_archives_return_every_page_and_store_payloads_once(spark, scratch):
     html = ["<p>a</p>", "é" * 40, "<p>a</p>", None, "", "line\r\n\r\nWARC/1.1\r\n", "<p>a</p>"]
     pages = spark.createDataFrame([(i, f"http://x.test/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
