@@ -22,20 +22,66 @@ BANDS = 1 << 16
 #: Shingles from one window to the next; a window is two steps long.
 STEP = 32
 
-#: Licence (SPDX identifier) and a sentence by which documents state it.
+def _header(name: str, version: str) -> str:
+    """The usual file header of a GNU licence, cut so short that another name or version leaves less than 80 %."""
+    return f"terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License"
+
+
+#: Licence (SPDX identifier) and a wording by which documents state it.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License 2.0"),
+    ("Apache-2.0", "Licensed under the Apache 2.0 License"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
+    ("MIT", "Distributed under the MIT License"),
+    ("MIT", "Available under the MIT License"),
+    ("MIT", "Under the terms of the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("ISC", "Released under the ISC License"),
+    ("ISC", "Licensed under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    # This sentence opens all BSD licences and does not tell which one follows.
+    ("LicenseRef-BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", "provided with the distribution. This software is provided"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "with the distribution. 3. Neither the name of"),
+    ("BSD-3-Clause", "with the distribution. Neither the name of"),
+    ("BSD-3-Clause", "with the distribution. 3. The name of"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
     ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL-3.0", "GNU General Public License v3.0"),
+    ("GPL-3.0", _header("General Public License", "3")),
     ("GPL-2.0", "GNU General Public License, version 2"),
+    ("GPL-2.0", "GNU General Public License v2.0"),
+    ("GPL-2.0", _header("General Public License", "2")),
     ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", _header("Lesser General Public License", "3")),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", _header("Lesser General Public License", "2.1")),
+    ("AGPL-3.0", "GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", _header("Affero General Public License", "3")),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", "Eclipse Public License v. 2.0"),
+    ("EPL-2.0", "Eclipse Public License v2.0"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"),
+    ("EPL-1.0", "Eclipse Public License v1.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-4.0", "creativecommons.org/licenses/by/4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-SA-4.0", "creativecommons.org/licenses/by-sa/4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("CC-BY-NC-4.0", "creativecommons.org/licenses/by-nc/4.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
 ]
 
 

@@ -174,6 +174,25 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     assert got[len(good) - 2].component_id == got[0].component_id == 0
 
 
+def test_usual_license_wordings_are_told_apart(spark):
+    gnu = "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or later."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that: "
+           "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+           "following disclaimer in the documentation and/or other materials provided with the distribution.\n{}"
+           "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS")
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse products.\n"
+    texts = {
+        "This project is licensed under the MIT License.": {"MIT"},
+        gnu.format("General Public License", 3): {"GPL-3.0"}, gnu.format("General Public License", 2): {"GPL-2.0"},
+        gnu.format("Lesser General Public License", 3): {"LGPL-3.0"}, gnu.format("Affero General Public License", 3): {"AGPL-3.0"},
+        gnu.format("Lesser General Public License", 2.1): {"LGPL-2.1"},
+        bsd.format(""): {"LicenseRef-BSD", "BSD-2-Clause"}, bsd.format(third): {"LicenseRef-BSD", "BSD-3-Clause"},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in licenses.license_matches(docs, licenses.notices(spark)).collect()}
+    assert found == {(i, name) for i, names in enumerate(texts.values()) for name in names}
+
+
 def test_toxic_documents_are_told_apart_on_held_out_rows(spark):
     chance = random.Random(6)
     rows = []
