@@ -124,9 +124,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with a NULL id keep their row and take no part in the smallest id; a group
     of only such rows has a NULL component. Other columns are left out.
     """
-    rows = stored(
-        docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle).alias("fp")), "simhash"
-    )
+    rows = docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle).alias("fp"))
+    return _grouped(rows).select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    """``rows`` (id, fp and others) with the ``component_id`` of their fingerprints."""
+    rows = stored(rows, "simhash")
     distinct = stored(rows.groupBy("fp").agg(F.min("id").alias("first")), "simhash")
     groups = connected_components(fingerprint_links(distinct.select("fp")))
     placed = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
@@ -134,19 +138,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     lowest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     placed = stored(placed.join(lowest, "component").select("fp", "component_id"), "simhash")
-    return rows.join(placed, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
+    return rows.join(placed, "fp")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that have the smallest id of their near-duplicate group.
 
-    Of rows that repeat an id one stays. Rows with a NULL id cannot be told apart
-    and stay.
+    Of rows that repeat an id one stays, unless all of them are near-duplicates of
+    smaller ids. Rows with a NULL id cannot be told apart and stay.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle).select(F.col(id_col).alias("_id"), "component_id")
-    gone = stored(found.where(F.col("_id") != F.col("component_id")).select("_id").distinct(), "simhash")
+    digest = F.xxhash64(text_col)
+    found = _grouped(docs.select(
+        F.col(id_col).alias("id"), digest.alias("_digest"), fingerprints(F.col(text_col), shingle).alias("fp")
+    )).withColumnRenamed("id", "_id")
+    gone = stored(found.where(F.col("_id") != F.col("component_id")).select("_id", "_digest").distinct(), "simhash")
     again = stored(found.groupBy("_id").count().where("count > 1 and _id is not null").select("_id"), "simhash")
     same = F.col(id_col) == F.col("_id")
-    kept = docs.join(gone, same, "left_anti")
+    kept = docs.join(gone, same & (digest == F.col("_digest")), "left_anti")
     once = kept.join(again, same, "left_semi").dropDuplicates([id_col])
     return kept.join(again, same, "left_anti").union(once)

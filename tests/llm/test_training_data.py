@@ -109,6 +109,13 @@ def test_simhash_groups_equal_brute_force(spark, monkeypatch, paired):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(low))
 
 
+def test_only_the_near_duplicate_among_rows_of_one_id_goes(spark):
+    chance = random.Random(11)
+    copied, own = prose(chance, 50), prose(chance, 50)
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, own)], "doc_id long, text string")
+    assert {tuple(r) for r in simhash.without_near_duplicates(docs).collect()} == {(1, copied), (2, own)}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     chance = random.Random(9)
     passages = [prose(chance, 60) for _ in range(5)]
