@@ -28,7 +28,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     shuffle beyond it.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = item_shingles(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")))
+    # Items are told apart by id and text, so one without an id or with another's id is searched for like any other.
+    text = F.col(item_text_col)
+    item = F.struct(F.col(item_col).alias("id"), F.xxhash64(text).alias("digest"))
+    items = item_shingles(benchmark.select(item.alias("item"), text.alias("text")))
     smallest = Window.partitionBy("item").orderBy("hash")
     may_miss = F.floor(F.col("n") * (100 - PERCENT) / 100)
     sketches = stored(
@@ -44,4 +47,5 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     if found is None:
         found = docs.limit(0).select("id", F.lit(None).cast(items.schema["item"].dataType).alias("item"))
     candidates = stored(found.distinct(), "decontamination")
-    return contained(docs, candidates, items).withColumnsRenamed({"id": id_col, "item": item_col})
+    found = contained(docs, candidates, items).groupBy("id", F.col("item.id").alias("item")).agg(F.max("share").alias("share"))
+    return found.withColumnsRenamed({"id": id_col, "item": item_col})

@@ -153,6 +153,14 @@ def test_leaks_are_found_in_long_documents_and_verified(spark):
     assert decontamination.leaked_items(frame, bench.limit(0)).count() == 0
 
 
+def test_leaks_of_items_without_an_id_or_with_a_shared_one_are_found(spark):
+    chance = random.Random(12)
+    items = [(None, prose(chance, 20)), (1, prose(chance, 20)), (1, prose(chance, 20))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(items)], "doc_id long, text string")
+    found = decontamination.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(0, None, 1.0), (1, 1, 1.0), (2, 1, 1.0)} and len(found) == 3
+
+
 def test_license_notices_are_found_anywhere(spark):
     chance = random.Random(4)
     texts = [None, "", prose(chance, 500)]
