@@ -33,9 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaked = decontamination.leaked_items(docs, read_table(spark, sf_dir, "benchmark"))
-    leaked = stored(leaked.select(F.col("doc_id").alias("_id")).distinct(), "leaks")
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    return decontamination.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,22 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     broadcast where their stored size is below Spark's threshold and joined by
     shuffle beyond it.
     """
+    found = _leaks(docs, benchmark, id_col, text_col, item_col, item_text_col)
+    found = found.groupBy("id", F.col("item.id").alias("item")).agg(F.max("share").alias("share"))
+    return found.withColumnsRenamed({"id": id_col, "item": item_col})
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose own text holds no item, whatever rows share their id."""
+    found = _leaks(docs, benchmark, id_col, text_col, item_col, item_text_col)
+    found = stored(found.select(F.col("id").alias("_id"), F.col("digest").alias("_digest")).distinct(), "decontamination")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_digest"))
+    return docs.join(found, same, "left_anti")
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str) -> DataFrame:
+    """(id, digest, item, share): documents, told apart by id and text, and the items they hold."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # Items are told apart by id and text, so one without an id or with another's id is searched for like any other.
     text = F.col(item_text_col)
@@ -47,5 +63,4 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     if found is None:
         found = docs.limit(0).select("id", F.lit(None).cast(items.schema["item"].dataType).alias("item"))
     candidates = stored(found.distinct(), "decontamination")
-    found = contained(docs, candidates, items).groupBy("id", F.col("item.id").alias("item")).agg(F.max("share").alias("share"))
-    return found.withColumnsRenamed({"id": id_col, "item": item_col})
+    return contained(docs, candidates, items)

@@ -48,9 +48,10 @@ def sizes_of(items: DataFrame) -> list[int]:
 
 
 def contained(docs: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """(id, item, share) for the candidate pairs (id, item) whose document holds enough of the item's shingles.
+    """(id, digest, item, share) for the candidate pairs (id, item) whose document holds enough of the item's shingles.
 
-    Shingles are compared as text. ``docs`` has columns id and text; rows with one id are judged one by one.
+    Shingles are compared as text. ``docs`` has columns id and text; rows with one id are judged one by one,
+    and ``digest``, the text's xxhash64, tells which of them holds the item.
     """
     ids = candidates.select(F.col("id").alias("_id")).distinct()
     cut = docs.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi").select(
@@ -62,9 +63,9 @@ def contained(docs: DataFrame, candidates: DataFrame, items: DataFrame) -> DataF
         part = part.select("id", "digest", "item", "n", "hash")
         found = part if found is None else found.union(part)
     if found is None:
-        return candidates.select("id", "item", F.lit(0.0).alias("share")).limit(0)
+        return candidates.select("id", F.lit(0).cast("long").alias("digest"), "item", F.lit(0.0).alias("share")).limit(0)
     held = found.groupBy("id", "digest", "item", "n").agg(F.countDistinct("hash").alias("held"))
     held = held.where(F.col("held") * 100 >= F.col("n") * PERCENT)
     pairs = candidates.select(F.col("id").alias("_id"), F.col("item").alias("_item"))
     same = F.col("id").eqNullSafe(F.col("_id")) & F.col("item").eqNullSafe(F.col("_item"))
-    return held.join(pairs, same, "left_semi").groupBy("id", "item").agg(F.max(F.col("held") / F.col("n")).alias("share"))
+    return held.join(pairs, same, "left_semi").select("id", "digest", "item", (F.col("held") / F.col("n")).alias("share"))

@@ -161,6 +161,13 @@ def test_leaks_of_items_without_an_id_or_with_a_shared_one_are_found(spark):
     assert {tuple(r) for r in found} == {(0, None, 1.0), (1, 1, 1.0), (2, 1, 1.0)} and len(found) == 3
 
 
+def test_only_the_row_that_holds_an_item_is_dropped(spark):
+    item = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (1, f"so {item}"), (1, "clean"), (2, None)], "doc_id long, text string")
+    kept = decontamination.without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (1, "clean"), (2, None)}
+
+
 def test_license_notices_are_found_anywhere(spark):
     chance = random.Random(4)
     texts = [None, "", prose(chance, 500)]
