@@ -9,9 +9,7 @@ learns to trust them as far as they deserve on new texts.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,8 +21,7 @@ from postlytics.llm.storage import stored
 
 #: Labelled documents to learn from at most, drawn by a hash of their id.
 TRAINING_ROWS = 20_000
-#: Words that serve as features at most, and the training documents a word must occur in.
-VOCABULARY = 20_000
+#: Training documents that a word must occur in to serve as a feature. As the rows are limited, so are these words.
 SEEN_IN = 5
 FOLDS = 3
 #: Tasks that the training rows are dealt to. Sums over up to four need no second stage in every step of a fit.
@@ -82,7 +79,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str =
     # Filtered after it is stored: before, Spark would cut every document into words ahead of the join.
     rows = stored(rows, "toxicity").where(F.size("_words") > 0)
     seen = rows.select(F.explode("_words").alias("word")).groupBy("word").count().where(F.col("count") >= SEEN_IN)
-    vocabulary = [r.word for r in seen.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()]
+    vocabulary = [r.word for r in seen.orderBy(F.desc("count"), "word").collect()]
     classes = rows.agg(*(F.countDistinct(c).alias(c) for c in categories)).first()
     if not vocabulary or min(classes) < 2:
         return Chain(categories, None, [])
@@ -99,8 +96,8 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str =
         known = _assembled(rows, categories[:i])
         last = i + 1 == len(categories)
         parts = [known] if last else [known, *(known.where(F.col("fold") != fold) for fold in range(FOLDS))]
-        with ThreadPool(len(parts)) as pool:
-            model, *unaware = pool.map(inheritable_thread_target(docs.sparkSession)(learner.fit), parts)
+        # One after another, since every fit holds many vectors over all features in the driver's memory.
+        model, *unaware = [learner.fit(part) for part in parts]
         models.append(model)
         if not last:
             unseen = None

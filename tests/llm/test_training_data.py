@@ -231,6 +231,15 @@ def test_toxic_documents_are_told_apart_on_held_out_rows(spark):
     assert toxicity.without_category(table, toxicity.fit(table, labels.limit(0), ["toxic"]), "toxic").count() == len(rows)
 
 
+def test_rare_toxic_words_count_beside_many_common_ones(spark):
+    # Made-up words: 21,000 common ones, and one that only the few toxic texts hold.
+    common = " ".join(f"{i:04x}" for i in range(21_000))
+    rows = [(i, common, 0) for i in range(12)] + [(i, "plain badword", 1) for i in range(12, 18)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    chain = toxicity.fit(table, table.select("doc_id", "toxic"), ["toxic"])
+    assert "badword" in chain.vectorizer.vocabulary and len(chain.vectorizer.vocabulary) > 21_000
+
+
 def test_likelihood_prefers_texts_like_the_corpus(spark):
     chance = random.Random(8)
     texts = ["the cat sat on the mat and the dog ran to the house " * chance.randint(1, 9) for _ in range(1000)]
