@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm import (
-    archives, bpe, decontamination, embeddings, licenses, masked_lm, simhash, substrings, token_counts, toxicity, warc,
+    archives, bpe, decontamination, embeddings, licenses, masked_lm, simhash, substrings, token_counts, toxicity, urls, warc,
 )
 from postlytics.session import work_dir
 from postlytics.sources.tables import read_table
@@ -21,6 +21,11 @@ from postlytics.sources.tables import read_table
 CONTEXT = 1024
 #: What makes a text unfit for training, in the order of the classifier chain.
 UNFIT = ["junk", "toxic"]
+#: Addresses decided by hand.
+URL_RULES = [
+    urls.Rule("allow", "org"), urls.Rule("block", "example.org", "/es/"), urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"), urls.Rule("block", "com", "/de/"),
+]
 
 
 def byte_bpe() -> str:
@@ -111,3 +116,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """How predictable every document is for a network trained on all of them."""
     return masked_lm.scores(read_table(spark, root, "documents"))
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page is wanted, judged by its address: by ``URL_RULES``, else by the model of the built-in examples."""
+    model = urls.fit(spark.createDataFrame(urls.labelled_urls(), "url string, blocked int"))
+    return urls.judged(read_table(spark, root, "pages"), URL_RULES, model)
