@@ -18,10 +18,8 @@ from pyspark.sql import types as T
 
 from postlytics.schemas import (
     KEY_FIELDS,
-    KEYED_ENVELOPE,
     PARTITION_KEYS,
     STREAMS,
-    TOPIC_ENVELOPE,
     TOPICS,
 )
 
@@ -32,13 +30,6 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-_RECORD = T.StructType([T.StructField("value", T.StringType())])
-
-# The envelopes again with typed values, to tell an object from text that looks like one.
-_STRICT = {"allowSingleQuotes": "false"}
-_TOPIC_KINDS = "records array<struct<value variant>>"
-_KEYED_KINDS = "value variant"
-
 
 def _row(df: DataFrame, columns: list[str] | None) -> Column:
     return F.struct(*[F.col(c) for c in (columns or df.columns)])
@@ -91,9 +82,16 @@ def publish_keyed(
     )
 
 
-def _one_json_value(text: Column) -> Column:
-    """True where the whole text is one JSON value, with nothing before or behind it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+def one_json_value(text: Column) -> Column:
+    """True where the whole text is one JSON value by the standard, with nothing before or behind it.
+
+    Spark's parsers stop at the end of the first value. So the text must count as
+    one element in brackets, which a comma or a value behind it would change, and as
+    the first of two, which a closing bracket behind it would change.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
 def _is_object(value: Column) -> Column:
@@ -102,12 +100,9 @@ def _is_object(value: Column) -> Column:
 
 
 def _key_of(value: Column, selector: Column, by_name: Mapping[str, str]) -> Column:
-    expr = None
+    text = F.try_variant_get(value, "$.ind", "string")
     for name, field in by_name.items():
-        branch = F.get_json_object(value, f"$.{field}")
-        expr = F.when(selector == name, branch) if expr is None else expr.when(selector == name, branch)
-    fallback = F.get_json_object(value, "$.ind")
-    text = fallback if expr is None else expr.otherwise(fallback)
+        text = F.when(selector == name, F.try_variant_get(value, f"$.{field}", "string")).otherwise(text)
     return text.try_cast("long")
 
 
@@ -127,27 +122,20 @@ def decode_topic(messages: DataFrame, key_fields: Mapping[str, str] | None = Non
     ``corrupt``.
     """
     key_fields = dict(key_fields or topic_key_fields())
-    env = F.from_json(F.col("payload"), TOPIC_ENVELOPE)
-    records = env.getField("records")
-    kinds = F.from_json(F.col("payload"), _TOPIC_KINDS, _STRICT).getField("records")
-    good = (
-        _one_json_value(F.col("payload"))
-        & records.isNotNull()
-        & (F.size(records) > 0)
-        & F.coalesce(F.forall(kinds, lambda r: _is_object(r.getField("value"))), F.lit(False))
-    )
-    placeholder = F.array(F.lit(None).cast(_RECORD))
-    exploded = messages.select(
-        "*",
-        good.alias("_good"),
-        F.posexplode(F.when(good, records).otherwise(placeholder)).alias("_pos", "_rec"),
+    records = F.try_variant_get(F.try_parse_json("payload"), "$.records", "array<variant>")
+    values = F.transform(records, lambda r: F.try_variant_get(r, "$.value", "variant"))
+    parsed = messages.select("*", values.alias("_values"))
+    good = one_json_value(F.col("payload")) & (F.size("_values") > 0) & F.forall("_values", _is_object)
+    parsed = parsed.select("*", F.coalesce(good, F.lit(False)).alias("_good"))
+    placeholder = F.array(F.lit(None).cast("variant"))
+    exploded = parsed.select(
+        *messages.columns, "_good", F.posexplode(F.when(F.col("_good"), F.col("_values")).otherwise(placeholder)).alias("_pos", "_value")
     )
-    value = F.col("_rec").getField("value")
     return exploded.select(
         *messages.columns,
         F.when(F.col("_good"), F.col("_pos")).cast("int").alias("record_no"),
-        F.when(F.col("_good"), _key_of(value, F.col("topic"), key_fields)).alias("ind"),
-        F.when(F.col("_good"), value).alias("value"),
+        _key_of(F.col("_value"), F.col("topic"), key_fields).alias("ind"),
+        F.to_json("_value").alias("value"),
         (~F.col("_good")).alias("corrupt"),
     )
 
@@ -155,14 +143,14 @@ def decode_topic(messages: DataFrame, key_fields: Mapping[str, str] | None = Non
 def decode_keyed(messages: DataFrame, key_fields: Mapping[str, str] | None = None) -> DataFrame:
     """Each keyed-stream message with ``ind``, ``value`` and ``corrupt`` added; none dropped."""
     key_fields = dict(key_fields or stream_key_fields())
-    value = F.from_json(F.col("data"), KEYED_ENVELOPE).getField("value")
-    kind = F.from_json(F.col("data"), _KEYED_KINDS, _STRICT).getField("value")
-    good = _one_json_value(F.col("data")) & _is_object(kind)
-    return messages.select(
+    value = F.try_variant_get(F.try_parse_json("data"), "$.value", "variant")
+    good = one_json_value(F.col("data")) & _is_object(value)
+    parsed = messages.select("*", F.when(good, value).alias("_value"))
+    return parsed.select(
         *messages.columns,
-        F.when(good, _key_of(value, F.col("stream_name"), key_fields)).alias("ind"),
-        F.when(good, value).alias("value"),
-        (~F.coalesce(good, F.lit(False))).alias("corrupt"),
+        _key_of(F.col("_value"), F.col("stream_name"), key_fields).alias("ind"),
+        F.to_json("_value").alias("value"),
+        F.col("_value").isNull().alias("corrupt"),
     )
 
 

@@ -162,17 +162,21 @@ def test_encoders_and_decoders_accept_streams(spark, scratch):
 
 # Made-up broken messages: each looks like an envelope at first sight.
 BROKEN_VALUES = ['"{\\"ind\\":1}"', "[1]", "7", "null"]
+# Text behind a whole message, which breaks it.
+BEHIND = [" x", "]", "] x", ",", ",0]", ",0", "}", ']}{"', " 7"]
 
 
 def test_only_whole_json_objects_are_good_messages(spark):
     topic = ['{"records":[{"value":%s}]}' % v for v in BROKEN_VALUES]
-    topic += ['{"records":[{"value":{"ind":1}}]} x', "{'records':[{'value':{'ind':1}}]}", '{"records":[]}', '{"value":{"ind":1}}', None]
+    topic += ['{"records":[{"value":{"ind":1}}]}' + behind for behind in BEHIND]
+    topic += [ "{'records':[{'value':{'ind':1}}]}", '{"records":[]}', '{"value":{"ind":1}}', None]
     good = '{"records":[{"value":{"ind":1}},{"value":{"ind":2}}]}'
     rows = [("posts.geo", i, p) for i, p in enumerate([*topic, good])]
     decoded = envelopes.decode_topic(spark.createDataFrame(rows, "topic string, offset bigint, payload string"))
     assert {r["offset"] for r in decoded.where("corrupt").collect()} == set(range(len(topic)))
     assert [r["ind"] for r in decoded.where("not corrupt").orderBy("record_no").collect()] == [1, 2]
-    keyed = ['{"value":%s}' % v for v in BROKEN_VALUES] + ['{"value":{"ind":1}} x', "{'value':{'ind':1}}", None]
+    keyed = ['{"value":%s}' % v for v in BROKEN_VALUES] + ["{'value':{'ind':1}}", None]
+    keyed += ['{"value":{"ind":1}}' + behind for behind in BEHIND]
     rows = [("posts-geo", i, p) for i, p in enumerate([*keyed, '{"value":{"ind":1}}'])]
     decoded = envelopes.decode_keyed(spark.createDataFrame(rows, "stream_name string, offset bigint, data string"))
     assert [r["offset"] for r in decoded.where("not corrupt").collect()] == [len(keyed)]
