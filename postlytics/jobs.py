@@ -17,13 +17,13 @@ from postlytics import schemas as S
 from postlytics.operators import envelopes
 from postlytics.operators.cleaning import CLEANERS
 from postlytics.operators.relational import aligned_sample as draw_aligned_sample
-from postlytics.plans import estimates, ingest, messages, modeling, operations, quality, reports
+from postlytics.plans import dashboards, estimates, ingest, messages, modeling, operations, quality, reports, resend
 from postlytics.session import work_dir
 from postlytics.sources.catalog import load_tables, register_views, save_table
 from postlytics.sources.files import read_named_format as read_format
 from postlytics.sources.files import read_topic
-from postlytics.sources.tables import message_stream, read_landed, read_messages, read_source, table_path
-from postlytics.streaming import aggregates, joins, landing, merge
+from postlytics.sources.tables import message_stream, read_landed, read_messages, read_source, source_stream, table_path
+from postlytics.streaming import aggregates, joins, landing, merge, profiles, publishing
 from postlytics.streaming.records import clean_post_records
 from postlytics.streaming.sinks import UpdateLog
 
@@ -488,6 +488,54 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     return messages.late_message_report(read_messages(spark, root))
 
 
+# ---------------------------------------------------------------- dashboards
+
+
+def post_report_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, posters and largest follower count for every combination of country, category, age group and year."""
+    return dashboards.post_report_cube(*(_clean(spark, root, feed) for feed in S.FEEDS))
+
+
+def poster_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Posters still posting in the months after their first post, per month of first post."""
+    return dashboards.poster_retention_cohorts(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
+
+
+def category_growth_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Joined posts per country, category and year, with the year before and the change."""
+    return dashboards.category_growth_by_country(_clean(spark, root, "pin"), _clean(spark, root, "geo"))
+
+
+def related_posts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every post up to ``k`` others that share its tags."""
+    return dashboards.related_posts(_clean(spark, root, "pin"), k)
+
+
+def landed_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULLs, distinct values and the most frequent value of every column of the landed tables."""
+    return quality.column_profile({f"{feed}_landed": rows for feed, rows in _landed(spark, root).items()})
+
+
+# ---------------------------------------------------------------- sending again
+
+
+def backfill_missing_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every source row that never landed, published again as a topic message."""
+    out = work_dir(spark, "backfill_missing_records")
+    ingest.write_messages(resend.missing_records(_sources(spark, root), _landed(spark, root)), out, by="topic")
+    return spark.read.schema("ind long, payload string, topic string").parquet(out).select("topic", "ind", "payload")
+
+
+def corrupt_message_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Every broken message of both feeds with the reason, set aside in a table; what can be recovered is sent again."""
+    out = work_dir(spark, "corrupt_message_replay")
+    broken = resend.broken_messages(read_messages(spark, root), read_messages(spark, root, keyed=True))
+    broken.write.parquet(f"{out}/quarantine")
+    kept = spark.read.schema(broken.schema).parquet(f"{out}/quarantine")
+    ingest.write_messages(resend.recovered_messages(kept), f"{out}/messages", by="topic")
+    return kept
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 
@@ -660,3 +708,37 @@ def upsert_posts_from_topic(spark: SparkSession, root: str, base: DataFrame | No
     out = work_dir(spark, "upsert_posts_from_topic")
     _drain(merge.start_upsert(message_stream(spark, root), f"{out}/posts", f"{out}/cp", available_now=True))
     return merge.current_posts(spark, f"{out}/posts", base)
+
+
+def current_post_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per post: the source tables, then every record that arrived on the three topics merged in.
+
+    Corrupt messages are set aside beside the table.
+    """
+    out = work_dir(spark, "current_post_profiles")
+    profiles.load_sources(_sources(spark, root), f"{out}/profiles")
+    stream = message_stream(spark, root)
+    merging = profiles.start_merging(stream, f"{out}/profiles", f"{out}/cp", available_now=True)
+    corrupt = landing.quarantine(envelopes.decode_topic(stream), f"{out}/quarantine", f"{out}/cp_quarantine", available_now=True)
+    _drain([merging, corrupt])
+    return profiles.current_profiles(spark, f"{out}/profiles")
+
+
+def keyed_stream_clean_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The records of all three keyed streams, cleaned and appended to the three clean tables, read back side by side."""
+    out = work_dir(spark, "keyed_stream_clean_tables")
+    stream = message_stream(spark, root, keyed=True)
+    _drain(landing.clean_keyed_streams(stream, out, f"{out}/_checkpoints", available_now=True))
+    return landing.read_clean_keyed_tables(spark, out)
+
+
+def continuous_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Every source row, read as a stream, as a message on its topic and on its keyed stream."""
+    out = work_dir(spark, "continuous_publish")
+    sent = {feed: publishing.messages_for_both_routes(source_stream(spark, root, feed), feed) for feed in S.FEEDS}
+    _drain([
+        publishing.start_publishing(messages, f"{out}/cp_{feed}", f"{out}/{feed}", available_now=True)
+        for feed, messages in sent.items()
+    ])
+    parts = [spark.read.schema(messages.schema).parquet(f"{out}/{feed}") for feed, messages in sent.items()]
+    return parts[0].union(parts[1]).union(parts[2])

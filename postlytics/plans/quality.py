@@ -7,6 +7,7 @@ is to show what cleaning has to deal with.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from postlytics.functions import age_status, parse_count, parse_timestamp
 from postlytics.operators.cleaning import PARSE_COUNT_SQL, PARSE_TIMESTAMP_SQL
-from postlytics.schemas import KEY_FIELDS, PLACEHOLDERS
+from postlytics.schemas import KEY_FIELDS, LANDED, PLACEHOLDERS
 
 _TRIM = r"(?U)^\s+|\s+$"
 
@@ -310,3 +311,59 @@ JOIN (SELECT ind, COUNT(*) AS parts FROM (SELECT DISTINCT {key} AS ind, "partiti
 GROUP BY k."partition\""""
     for feed, key in [("pin", '"index"'), ("geo", "ind"), ("user", "ind")]
 )
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs, distinct values and the most frequent value of every column of ``tables``.
+
+    Text is compared exactly; of equally frequent texts the first in code point order is
+    named. Other columns name no value. NaN equals NaN, and -0.0 equals 0.0. Each table is
+    read once; a value's copies are counted before they are shuffled, so a frequent one
+    spreads over all tasks.
+    """
+    parts = []
+    for name, table in tables.items():
+        cells = []
+        for field in table.schema.fields:
+            value = F.col(field.name)
+            if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+                value = value + F.lit(0.0)  # turns -0.0 into 0.0
+            is_text = F.lit(isinstance(field.dataType, T.StringType))
+            cells.append(F.struct(F.lit(field.name).alias("column_name"), is_text.alias("text"), value.cast("string").alias("value")))
+        values = table.select(F.inline(F.array(*cells))).groupBy("column_name", "text", "value").agg(F.count("*").alias("n"))
+        held = F.col("value").isNotNull()
+        profile = values.groupBy("column_name", "text").agg(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(~held, F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.min(F.when(held, F.struct((-F.col("n")).alias("less"), "value"))).alias("top"),
+        )
+        parts.append(
+            profile.select(
+                F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "distinct_values",
+                F.when(F.col("text"), F.col("top.value")).alias("top_value"),
+                F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_rows"),
+            )
+        )
+    return reduce(DataFrame.union, parts)
+
+
+def column_profile_sql(tables: Mapping[str, T.StructType]) -> str:
+    """The same profile in DuckDB SQL."""
+    parts = []
+    for table, schema in tables.items():
+        for field in schema.fields:
+            text = isinstance(field.dataType, T.StringType)
+            name = f'"{field.name}"'
+            value = f"{name} + 0.0" if isinstance(field.dataType, T.DoubleType) else name
+            parts.append(
+                f"""SELECT '{table}' AS table_name, '{field.name}' AS column_name,
+  (SELECT COUNT(*) FROM {table}) AS "rows", (SELECT COUNT(*) FROM {table} WHERE {name} IS NULL) AS nulls,
+  COUNT(v) AS distinct_values, {"arg_min(v, (-n, v))" if text else "CAST(NULL AS VARCHAR)"} AS top_value,
+  coalesce(MAX(n), 0) AS top_rows
+FROM (SELECT {value} AS v, COUNT(*) AS n FROM {table} WHERE {name} IS NOT NULL GROUP BY 1)"""
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+LANDED_COLUMN_PROFILE_SQL = column_profile_sql({f"{feed}_landed": LANDED[feed] for feed in LANDED})

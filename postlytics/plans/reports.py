@@ -101,12 +101,12 @@ def top_category_per_age_group(posts: DataFrame, users: DataFrame) -> DataFrame:
     return best.select("age_group", "category", "cat_count", F.lit(1).alias("rank"))
 
 
-_AGE_GROUP_SQL = """CASE WHEN age BETWEEN 18 AND 24 THEN '18-24' WHEN age BETWEEN 25 AND 35 THEN '25-35'
+AGE_GROUP_SQL = """CASE WHEN age BETWEEN 18 AND 24 THEN '18-24' WHEN age BETWEEN 25 AND 35 THEN '25-35'
   WHEN age BETWEEN 36 AND 50 THEN '36-50' WHEN age > 50 THEN '50+' END"""
 
 TOP_CATEGORY_PER_AGE_GROUP_SQL = f"""{CLEAN_TABLES_SQL},
 counts AS (
-  SELECT {_AGE_GROUP_SQL} AS age_group, p.category, COUNT(p.category) AS cat_count
+  SELECT {AGE_GROUP_SQL} AS age_group, p.category, COUNT(p.category) AS cat_count
   FROM users u JOIN posts p ON u.ind = p.ind
   GROUP BY 1, 2),
 ranked AS (
@@ -330,7 +330,7 @@ FROM g LEFT JOIN m ON {" AND ".join(f"g.{c} IS NOT DISTINCT FROM m.{c}" for c in
 
 MEDIAN_FOLLOWERS_BY_AGE_GROUP_SQL = _lower_median_sql(
     "g.age_group",
-    f"SELECT {_AGE_GROUP_SQL} AS age_group, p.follower_count FROM users u JOIN posts p ON u.ind = p.ind",
+    f"SELECT {AGE_GROUP_SQL} AS age_group, p.follower_count FROM users u JOIN posts p ON u.ind = p.ind",
     "age_group",
     "median",
     "ORDER BY g.age_group ASC NULLS FIRST",
@@ -380,7 +380,7 @@ def median_followers_by_age_and_join_year(
 
 MEDIAN_FOLLOWERS_BY_AGE_AND_JOIN_YEAR_SQL = _lower_median_sql(
     "g.age_group, g.post_year",
-    f"SELECT {_AGE_GROUP_SQL} AS age_group, CAST(year(u.date_joined) AS INTEGER) AS post_year, p.follower_count "
+    f"SELECT {AGE_GROUP_SQL} AS age_group, CAST(year(u.date_joined) AS INTEGER) AS post_year, p.follower_count "
     "FROM users u JOIN posts p ON u.ind = p.ind WHERE year(u.date_joined) BETWEEN 2015 AND 2020",
     "age_group, post_year",
     "median_follower_count",
@@ -456,7 +456,7 @@ def age_group_by_post_year(geo: DataFrame, users: DataFrame) -> DataFrame:
 
 
 AGE_GROUP_BY_POST_YEAR_SQL = f"""{CLEAN_TABLES_SQL}
-SELECT {_AGE_GROUP_SQL} AS age_group, CAST(year(g."timestamp") AS INTEGER) AS post_year, COUNT(*) AS "rows"
+SELECT {AGE_GROUP_SQL} AS age_group, CAST(year(g."timestamp") AS INTEGER) AS post_year, COUNT(*) AS "rows"
 FROM geo g JOIN users u ON g.ind = u.ind GROUP BY 1, 2
 """
 

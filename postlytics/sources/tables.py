@@ -41,20 +41,19 @@ def read_messages(spark: SparkSession, root: str, keyed: bool = False) -> DataFr
     return read_table(spark, root, "topic_messages", S.TOPIC_MESSAGES)
 
 
-def message_stream(
+def table_stream(
     spark: SparkSession,
     root: str,
-    keyed: bool = False,
+    name: str,
+    schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Topic or keyed-stream traffic as a streaming DataFrame over the table's files.
+    """A table as a streaming DataFrame over its files.
 
-    The file source stands in for the broker: new files under the table's path
-    arrive as new micro-batches, and the query's checkpoint records which files
-    were read, so a restart resumes where it stopped.
+    New files under the table's path arrive as new micro-batches, and the
+    query's checkpoint records which files were read, so a restart resumes
+    where it stopped.
     """
-    name = "stream_messages" if keyed else "topic_messages"
-    schema = S.STREAM_MESSAGES if keyed else S.TOPIC_MESSAGES
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -65,6 +64,23 @@ def message_stream(
     return reader.parquet(path)
 
 
+def message_stream(
+    spark: SparkSession,
+    root: str,
+    keyed: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Topic or keyed-stream traffic as a streaming DataFrame; the table's files stand in for the broker."""
+    if keyed:
+        return table_stream(spark, root, "stream_messages", S.STREAM_MESSAGES, max_files_per_trigger)
+    return table_stream(spark, root, "topic_messages", S.TOPIC_MESSAGES, max_files_per_trigger)
+
+
+def source_stream(spark: SparkSession, root: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of one source table as they come in."""
+    return table_stream(spark, root, f"{feed}_source", S.RAW[feed], max_files_per_trigger)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names one file rather than a folder of files."""
     files = spark.read.format("binaryFile").load(path).select("path").inputFiles()

@@ -19,15 +19,20 @@ def post_and_geo_records(messages: DataFrame) -> DataFrame:
 def pairs_within(records: DataFrame, minutes: int = 10) -> DataFrame:
     """Pairs of post and location records of one post number stored at most ``minutes`` apart.
 
-    Repeated records pair separately.
+    Repeated records pair separately. Records meet only in spans of ``minutes``, each
+    location also in the spans beside its own, so a post number that is sent all the time
+    does not pair across its whole history, and its spans spread over tasks.
     """
+    length = minutes * 60_000_000
 
     def side(feed: str, prefix: str) -> DataFrame:
         rows = records.where(F.col("topic") == TOPICS[feed]).drop("topic")
-        return rows.select("ind", *(F.col(c).alias(f"{prefix}_{c}") for c in rows.columns if c != "ind"))
+        rows = rows.select("ind", *(F.col(c).alias(f"{prefix}_{c}") for c in rows.columns if c != "ind"))
+        return rows.withColumn("span", F.floor(F.unix_micros(f"{prefix}_received_at") / length))
 
+    near = side("geo", "geo").withColumn("span", F.explode(F.array(*(F.col("span") + i for i in (-1, 0, 1)))))
     apart = F.unix_micros("geo_received_at") - F.unix_micros("pin_received_at")
-    return side("pin", "pin").join(side("geo", "geo"), "ind").where(F.abs(apart) <= minutes * 60_000_000).select(
+    return side("pin", "pin").join(near, ["ind", "span"]).where(F.abs(apart) <= length).select(
         "ind", "pin_partition", "pin_offset", "pin_record_no", "geo_partition", "geo_offset", "geo_record_no"
     )
 

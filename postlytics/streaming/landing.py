@@ -11,12 +11,16 @@ only committed files. Corrupt messages go to their own quarantine sink.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from postlytics.operators.envelopes import decode_keyed, decode_topic
+from postlytics.operators.cleaning import CLEAN_COLUMNS
+from postlytics.operators.envelopes import decode_keyed, decode_topic, record_fields
+from postlytics.schemas import CLEAN, CLEAN_TABLES, RAW, STREAMS
 from postlytics.streaming.sinks import with_trigger
 
 
@@ -98,6 +102,47 @@ def land_keyed_streams(
     return queries
 
 
+def keyed_clean_records(messages: DataFrame, feed: str) -> DataFrame:
+    """Good records of one feed's keyed stream, cleaned as landed rows are, with their place in the stream."""
+    place = ["stream_name", "shard_id", "sequence_number"]
+    records = decode_keyed(messages.where(F.col("stream_name") == STREAMS[feed])).where(~F.col("corrupt"))
+    return record_fields(records.select(*place, "value"), RAW[feed]).select(*place, *CLEAN_COLUMNS[feed]())
+
+
+def clean_keyed_streams(
+    messages: DataFrame,
+    root: str,
+    checkpoint_root: str,
+    available_now: bool = False,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Start one query per keyed stream that appends its clean records to the clean table under ``root``.
+
+    A fourth query sets corrupt messages aside in ``<root>/quarantine``. Each sink logs
+    its committed files, so a restart repeats and loses nothing in any of the tables.
+    """
+    tables = {CLEAN_TABLES[feed]: keyed_clean_records(messages, feed) for feed in STREAMS}
+    tables["quarantine"] = decode_keyed(messages).where(F.col("corrupt")).drop("value", "ind", "corrupt")
+    queries = []
+    for name, rows in tables.items():
+        writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
+        queries.append(with_trigger(writer, available_now, interval).start(f"{root.rstrip('/')}/{name}"))
+    return queries
+
+
+def read_clean_keyed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The clean tables that ``clean_keyed_streams`` fills, in one: columns of other tables than the row's are NULL."""
+    place = T.StructType([T.StructField(c, T.StringType()) for c in ("stream_name", "shard_id", "sequence_number")])
+    parts = []
+    for feed, table in CLEAN_TABLES.items():
+        rows = spark.read.schema(T.StructType(place.fields + CLEAN[feed].fields)).parquet(f"{root.rstrip('/')}/{table}")
+        if feed == "geo":
+            pair = [F.get("coordinates", F.lit(i)).alias(name) for i, name in enumerate(("latitude", "longitude"))]
+            rows = rows.select(*place.names, "ind", "country", *pair, "timestamp")
+        parts.append(rows)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def await_all(queries: Iterable[StreamingQuery] | StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for every query to finish (for ``availableNow`` runs), raising the first failure."""
     if isinstance(queries, StreamingQuery):

@@ -7,11 +7,15 @@ import pytest
 from frames import assert_same_rows, duckdb_rows, spark_rows
 from postlytics import jobs
 from postlytics.operators import cleaning
-from postlytics.plans import estimates, ingest, messages, operations, quality, reports
+from postlytics.plans import dashboards, estimates, ingest, messages, operations, quality, reports
 
 from conftest import data_dir
 
 CHECKED = {
+    "post_report_cube": (jobs.post_report_cube, dashboards.POST_REPORT_CUBE_SQL),
+    "poster_retention_cohorts": (jobs.poster_retention_cohorts, dashboards.POSTER_RETENTION_COHORTS_SQL),
+    "category_growth_by_country": (jobs.category_growth_by_country, dashboards.CATEGORY_GROWTH_BY_COUNTRY_SQL),
+    "landed_column_profile": (jobs.landed_column_profile, quality.LANDED_COLUMN_PROFILE_SQL),
     "clean_posts": (jobs.clean_posts, cleaning.CLEAN_POSTS_SQL),
     "parquet_scan": (jobs.parquet_scan, operations.PARQUET_SCAN_SQL),
     "null_placeholders": (jobs.null_placeholders, operations.NULL_PLACEHOLDERS_SQL),

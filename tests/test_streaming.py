@@ -85,13 +85,34 @@ def test_upsert_is_independent_of_batching(spark, scratch):
     assert streamed.exceptAll(expected).count() == 0 and streamed.count() == expected.count()
 
 
-def test_stream_join_matches_batch_join(spark):
-    root = data_dir("sf0.01")
-    from postlytics.streaming.joins import pairs_within, post_and_geo_records
+def test_stream_join_pairs_records_up_to_ten_minutes_apart(spark):
+    from postlytics.streaming.joins import pairs_within
 
-    streamed = jobs.stream_join_post_geo(spark, root)
-    batch = pairs_within(post_and_geo_records(read_messages(spark, root)))
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    # Post 1 is sent all the time; exactly ten minutes still pair, one microsecond more does not.
+    times = ["00:00:00", "00:05:00", "00:14:59.999999", "00:15:00", "00:15:00.000001", "09:00:00"]
+    rows = [("posts.pin", 1, 0, i, 0, f"2025-03-01 {t}") for i, t in enumerate(["00:05:00", "00:20:00", "08:50:00", "08:49:59.999999"])]
+    rows += [("posts.geo", 1, 1, i, 0, f"2025-03-01 {t}") for i, t in enumerate(times)]
+    rows += [("posts.geo", 2, 1, 9, 0, "2025-03-01 00:05:00"), ("posts.geo", 1, 1, 1, 1, "2025-03-01 00:05:00")]
+    records = spark.createDataFrame(rows, "topic string, ind long, partition int, offset long, record_no int, t string")
+    pairs = pairs_within(records.withColumn("received_at", F.to_timestamp("t")).drop("t"))
+    got = sorted((r.pin_offset, r.geo_offset, r.geo_record_no) for r in pairs.collect())
+    assert got == [(0, 0, 0), (0, 1, 0), (0, 1, 1), (0, 2, 0), (0, 3, 0), (1, 2, 0), (1, 3, 0), (1, 4, 0), (2, 5, 0)]
+
+
+def test_stream_join_finds_every_pair_of_the_topics(spark):
+    root = data_dir("sf0.01")
+    by_post = {}
+    for r in decode_topic(read_messages(spark, root)).where("not corrupt and ind is not null").collect():
+        by_post.setdefault(r.ind, {}).setdefault(r.topic, []).append(r)
+    want = {
+        (ind, p.partition, p.offset, p.record_no, g.partition, g.offset, g.record_no)
+        for ind, topics in by_post.items()
+        for p in topics.get("posts.pin", [])
+        for g in topics.get("posts.geo", [])
+        if abs((p.received_at - g.received_at).total_seconds()) <= 600
+    }
+    got = jobs.stream_join_post_geo(spark, root).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 100
 
 
 def test_poster_sessions_split_on_gaps(spark):
