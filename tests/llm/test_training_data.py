@@ -234,10 +234,21 @@ def test_toxic_documents_are_told_apart_on_held_out_rows(spark):
 def test_rare_toxic_words_count_beside_many_common_ones(spark):
     # Made-up words: 21,000 common ones, and one that only the few toxic texts hold.
     common = " ".join(f"{i:04x}" for i in range(21_000))
-    rows = [(i, common, 0) for i in range(12)] + [(i, "plain badword", 1) for i in range(12, 18)]
+    rows = [(i, common, 0) for i in range(40)] + [(i, f"{common} badword", 1) for i in range(40, 60)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     chain = toxicity.fit(table, table.select("doc_id", "toxic"), ["toxic"])
-    assert "badword" in chain.vectorizer.vocabulary and len(chain.vectorizer.vocabulary) > 21_000
+    unseen = spark.createDataFrame([(1, f"badword {common}"), (2, common), (3, "Badwords"), (4, None)], "p_junk int, text string")
+    assert [r.p_toxic >= 0.5 for r in chain.score(unseen).orderBy("p_junk").collect()] == [True, False, False, False]
+
+
+def test_later_models_of_the_chain_learn_from_earlier_probabilities():
+    chance = np.random.default_rng(3)
+    rows = [chance.choice(500, 20, replace=False) for _ in range(2000)]
+    truth = chance.integers(2, size=2000).astype(float)  # no word tells
+    earlier = np.where(truth, 0.9, 0.1)[:, None] + chance.uniform(-0.1, 0.1, (2000, 1))
+    weights = toxicity.learn(rows[:1500], earlier[:1500], truth[:1500])
+    found = toxicity.probabilities(weights, rows[1500:], earlier[1500:]) >= 0.5
+    assert (found == truth[1500:]).mean() > 0.95
 
 
 def test_likelihood_prefers_texts_like_the_corpus(spark):
