@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.llm.components import connected_components
@@ -83,21 +83,19 @@ def fingerprint_links(fps: DataFrame) -> DataFrame:
     members of a finer bucket are linked, and hanging them on the smallest one
     loses no connection and lists no pairs.
     """
-    variants = fps.select("fp", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("v")).select(
-        "fp", "v", (_without(_half("fp", F.floor(F.col("v") / 32)), "v % 32") + F.expr("shiftleft(cast(v as bigint), 32)")).alias("key")
+    # The numbers alone are few bytes, so the table they come from has few partitions.
+    spread = fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    variants = spread.select("fp", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("v")).select(
+        "fp", (_without(_half("fp", F.floor(F.col("v") / 32)), "v % 32") + F.expr("shiftleft(cast(v as bigint), 32)")).alias("key")
     )
-    shared = stored(
-        variants.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"),
-        "simhash",
-    )
-    close = _differ("a", "b") <= 2
-    twos = shared.where("n = 2").where(close).select("a", "b")
-    members = stored(variants.join(shared.where("n > 2").select("key", "n"), "key"), "simhash")
+    # All variants are shuffled once, here; those that no other fingerprint shares go.
+    sharing = F.count("*").over(Window.partitionBy("key"))
+    members = stored(variants.withColumn("n", sharing).where("n > 1"), "simhash")
     few = members.where(F.col("n") <= PAIRED)
     pairs = few.select("key", F.col("fp").alias("a")).join(few.select("key", F.col("fp").alias("b")), "key").where(
-        (F.col("a") < F.col("b")) & close
-    ).select("a", "b")
-    many = members.where(F.col("n") > PAIRED).withColumn("half", F.floor(F.col("v") / 32))
+        (F.col("a") < F.col("b")) & (_differ("a", "b") <= 2)
+    ).select("a", "b").distinct()
+    many = members.where(F.col("n") > PAIRED).withColumn("half", F.shiftrightunsigned("key", 37))
     other = _half("fp", 1 - F.col("half"))
     bits = F.sequence(F.lit(0), F.lit(31))
     one_each = many.select("fp", "key", other.alias("rest"), F.explode(bits).alias("j")).select(
@@ -108,10 +106,8 @@ def fingerprint_links(fps: DataFrame) -> DataFrame:
         .withColumn("j", F.explode(bits)).withColumn("k", F.explode(bits)).where("j < k")
         .select("fp", "half", "same", "j", "k", _without(_without(F.col("rest"), "j"), "k").alias("rest"))
     )
-    return (
-        twos.union(pairs)
-        .union(_hung(one_each, ["key", "j", "rest"]))
-        .union(_hung(both_in_rest, ["half", "same", "j", "k", "rest"]))
+    return pairs.union(_hung(one_each, ["key", "j", "rest"])).union(
+        _hung(both_in_rest, ["half", "same", "j", "k", "rest"])
     )
 
 
