@@ -36,9 +36,11 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose own text holds no item, whatever rows share their id."""
     found = _leaks(docs, benchmark, id_col, text_col, item_col, item_text_col)
-    found = stored(found.select(F.col("id").alias("_id"), F.col("digest").alias("_digest")).distinct(), "decontamination")
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_digest"))
-    return docs.join(found, same, "left_anti")
+    found = stored(found.select(F.col("id").alias("leaking"), "digest").distinct(), "decontamination")
+    # Whole rows in one column, so that no name among them can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    same = rows["id"].eqNullSafe(found["leaking"]) & (rows["digest"] == found["digest"])
+    return rows.join(found, same, "left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str) -> DataFrame:

@@ -98,7 +98,7 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """All pages written as WARC archives and read back: what each record says, payloads verified."""
-    path = work_dir(spark, "archives")
+    path = warc.shared_path(spark, work_dir(spark, "archives"))
     warc.register(spark)
     archives.page_records(read_table(spark, root, "pages")).write.format("warc").mode("append").save(path)
     records = spark.read.format("warc").option("verify", "true").schema(

@@ -143,13 +143,13 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Of rows that repeat an id one stays, unless all of them are near-duplicates of
     smaller ids. Rows with a NULL id cannot be told apart and stay.
     """
-    digest = F.xxhash64(text_col)
+    # Whole rows in one column, so that no name among them can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
     found = _grouped(docs.select(
-        F.col(id_col).alias("id"), digest.alias("_digest"), fingerprints(F.col(text_col), shingle).alias("fp")
-    )).withColumnRenamed("id", "_id")
-    gone = stored(found.where(F.col("_id") != F.col("component_id")).select("_id", "_digest").distinct(), "simhash")
-    again = stored(found.groupBy("_id").count().where("count > 1 and _id is not null").select("_id"), "simhash")
-    same = F.col(id_col) == F.col("_id")
-    kept = docs.join(gone, same & (digest == F.col("_digest")), "left_anti")
-    once = kept.join(again, same, "left_semi").dropDuplicates([id_col])
-    return kept.join(again, same, "left_anti").union(once)
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), fingerprints(F.col(text_col), shingle).alias("fp")
+    ))
+    gone = stored(found.where(F.col("id") != F.col("component_id")).select("id", "digest").distinct(), "simhash")
+    again = stored(found.groupBy("id").count().where("count > 1 and id is not null").select("id"), "simhash")
+    kept = rows.join(gone, ["id", "digest"], "left_anti")
+    once = kept.join(again, "id", "left_semi").dropDuplicates(["id"])
+    return kept.join(again, "id", "left_anti").select("row.*").union(once.select("row.*"))

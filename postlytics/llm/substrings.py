@@ -145,9 +145,13 @@ def _removed(text: Column, spans: Column, length: int) -> Column:
     return cut(text, spans)
 
 
-def repeated_windows(rows: DataFrame, length: int) -> DataFrame:
-    """(id, digest, start, n): runs of windows of ``rows`` (id, digest, text) that also start elsewhere."""
+def repeated_windows(rows: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
+    """(id, digest, start, n): runs of windows of ``rows`` (id, digest, text) that also start elsewhere.
+
+    With ``keep_first`` the place with the smallest id, digest and start is left out.
+    """
     key = ["id", "digest"]
+    place = F.struct(*key, "start")
     cut = stored(rows.select(*key, F.inline(_blocks(F.col("text"), length))), "substrings")
     # Anchors that occur once rule out all windows of their block.
     anchors = cut.groupBy("anchor").agg(
@@ -159,7 +163,9 @@ def repeated_windows(rows: DataFrame, length: int) -> DataFrame:
             F.count("*").alias("uses"), F.min(F.struct(*key, "start", "n")).alias("one")
         ), "substrings",
     )
-    whole = shared.join(distinct.where("uses > 1").select("anchor", "block"), ["anchor", "block"]).select(*key, "start", "n")
+    first = F.struct("one.id", "one.digest", "one.start").alias("first")
+    whole = shared.join(distinct.where("uses > 1").select("anchor", "block", first), ["anchor", "block"])
+    whole = (whole.where(place != F.col("first")) if keep_first else whole).select(*key, "start", "n")
     # Blocks under one anchor that differ may still share windows. One place of each is enough to tell.
     ends = distinct.where("differ").select("one.*", "anchor").groupBy(*key).agg(
         F.collect_list(F.struct("start", "n", "anchor")).alias("wanted")
@@ -168,9 +174,10 @@ def repeated_windows(rows: DataFrame, length: int) -> DataFrame:
         _joined(rows, ends).dropDuplicates(key)
         .select(*key, F.inline(_windows(F.col("text"), F.col("wanted"), length))), "substrings",
     )
-    again = stored(windows.groupBy("anchor", "hash").count().where("count > 1").drop("count"), "substrings")
-    single = windows.join(again, ["anchor", "hash"]).select(*key, "start", F.lit(1).alias("n"))
-    return whole.union(single)
+    again = windows.groupBy("anchor", "hash").agg(F.count("*").alias("count"), F.min(place).alias("first"))
+    single = windows.join(stored(again.where("count > 1"), "substrings"), ["anchor", "hash"])
+    single = single.where(place != F.col("first")) if keep_first else single
+    return whole.union(single.select(*key, "start", F.lit(1).alias("n")))
 
 
 def _joined(rows: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
@@ -179,13 +186,13 @@ def _joined(rows: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
     return rows.join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), how)
 
 
-def _cut(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
+def _cut(docs: DataFrame, id_col: str, text_col: str, length: int, keep_first: bool = False) -> DataFrame:
     """Every row of ``docs`` as ``row`` with ``cut``: its words, removed words and the text that stays."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), F.col(text_col).alias("text"), F.struct("*").alias("row")
     )
-    spans = repeated_windows(rows, length).groupBy("id", "digest").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    spans = repeated_windows(rows, length, keep_first).groupBy("id", "digest").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     return _joined(rows.drop("text"), stored(spans, "substrings"), "left").select(
         "row", _removed(F.col("row").getField(text_col), F.col("spans"), length).alias("cut")
     )
@@ -205,6 +212,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def with_repeats_removed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 35) -> DataFrame:
-    """``docs`` with the same rows and columns, repeated passages cut from ``text_col``."""
-    cut = _cut(docs, id_col, text_col, length)
+    """``docs`` with the same rows and columns, repeated passages cut from ``text_col`` but for their first copy.
+
+    The first copy is the one in the document with the smallest id.
+    """
+    cut = _cut(docs, id_col, text_col, length, keep_first=True)
     return cut.select(*(F.col("cut.text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns))

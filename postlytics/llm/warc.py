@@ -17,9 +17,11 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -48,10 +50,20 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def shared_path(spark: SparkSession, path: str) -> str:
+    """``path`` on the default file system that the session names, if it names none itself.
+
+    The tasks that write archives know no session settings, so they get whole URIs.
+    """
+    default = spark.conf.get("spark.hadoop.fs.defaultFS", "file:///")
+    return path if urlsplit(path).scheme else f"{default.rstrip('/')}/{path.lstrip('/')}"
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
+    """The file system of a path or URI, and the path in it. Spark's names for S3 are understood."""
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
+    path = re.sub(r"^s3[an]://", "s3://", path)
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
