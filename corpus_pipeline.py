@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 35 words and more that occur more than once."""
+    """All documents, each passage of 35 words and more left only where it occurs first."""
     return substrings.with_repeats_removed(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
