@@ -12,6 +12,7 @@ import inspect
 import time
 from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,10 +26,15 @@ from postlytics.sources.jdbc import read_jdbc
 
 
 def run_with_retries(job: Callable[[], DataFrame], retries: int = 2, wait_s: float = 120.0) -> DataFrame:
-    """Run ``job``; on failure run the whole job again, up to ``retries`` more times, ``wait_s`` apart."""
+    """Run ``job``; on failure run the whole job again, up to ``retries`` more times, ``wait_s`` apart.
+
+    What Spark rejects before it runs, such as a misspelt path, fails at once.
+    """
     for attempt in range(retries + 1):
         try:
             return job()
+        except AnalysisException:
+            raise
         except Exception:
             if attempt == retries:
                 raise

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from postlytics.functions import age_group, in_years
 from postlytics.operators import cleaning
 from postlytics.operators.cleaning import CLEAN_TABLES_SQL, PLACEHOLDERS
+from postlytics.plans.reports import AGE_GROUP_SQL
 
 
 def year_range_filter(geo: DataFrame, first: int = 2018, last: int = 2023) -> DataFrame:
@@ -60,9 +61,6 @@ YEAR_RANGE_FILTER_SQL = f"""{CLEAN_TABLES_SQL}
 SELECT * FROM geo WHERE year("timestamp") BETWEEN 2018 AND 2023
 """
 
-_AGE_GROUP_SQL = """CASE WHEN age BETWEEN 18 AND 24 THEN '18-24' WHEN age BETWEEN 25 AND 35 THEN '25-35'
-  WHEN age BETWEEN 36 AND 50 THEN '36-50' WHEN age > 50 THEN '50+' END"""
-
 AGE_BUCKET_SQL = f"""{CLEAN_TABLES_SQL}
-SELECT *, {_AGE_GROUP_SQL} AS age_group FROM users
+SELECT *, {AGE_GROUP_SQL} AS age_group FROM users
 """

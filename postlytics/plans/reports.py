@@ -558,20 +558,20 @@ def poster_follower_history(posts: DataFrame, geo: DataFrame) -> DataFrame:
 
     Only joined rows with both a follower count and a post time count. Where
     several posts share the first or last time, the largest follower count
-    among them is taken. Earliest and latest values ignore repeats, so both
-    sides are reduced to distinct (post, value) pairs before the join.
+    among them is taken. So of a post only its first and last time and a
+    poster's largest count on it matter, and each side is one row per post
+    (and poster) before the join.
     """
-    names = posts.where(F.col("follower_count").isNotNull() & F.col("poster_name").isNotNull()).select(
-        "ind", "poster_name", "follower_count"
-    ).dropDuplicates()
-    times = geo.where(F.col("timestamp").isNotNull()).select("ind", "timestamp").dropDuplicates()
-    joined = names.join(times, "ind")
-    f, ts = F.col("follower_count"), F.col("timestamp")
-    history = joined.groupBy("poster_name").agg(
-        F.min(ts).alias("first_post"),
-        F.max(ts).alias("last_post"),
-        F.min_by(f, F.struct(ts, -f)).alias("first_followers"),
-        F.max_by(f, F.struct(ts, f)).alias("last_followers"),
+    names = posts.where(F.col("follower_count").isNotNull() & F.col("poster_name").isNotNull())
+    names = names.groupBy("ind", "poster_name").agg(F.max("follower_count").alias("f"))
+    times = geo.where(F.col("timestamp").isNotNull()).groupBy("ind").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    history = names.join(times, "ind").groupBy("poster_name").agg(
+        F.min("first").alias("first_post"),
+        F.max("last").alias("last_post"),
+        F.min_by("f", F.struct("first", -F.col("f"))).alias("first_followers"),
+        F.max_by("f", F.struct("last", "f")).alias("last_followers"),
     )
     return history.withColumn("change", F.col("last_followers").cast("long") - F.col("first_followers").cast("long"))
 

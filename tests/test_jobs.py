@@ -6,6 +6,8 @@ import glob
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from postlytics import jobs
@@ -347,3 +349,18 @@ def test_reports_on_refreshed_tables_equal_reports_on_landed_feeds(spark, scratc
         stored = ingest.report_on_clean_tables(spark, scratch, report)
         direct = job(spark, root)
         assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+
+
+def test_refresh_is_repeated_after_a_failure_but_not_for_a_wrong_path(spark, scratch):
+    tries = []
+
+    def unsteady():
+        tries.append(1)
+        if len(tries) < 3:
+            raise RuntimeError("made up")
+        return spark.range(1)
+
+    assert ingest.run_with_retries(unsteady, wait_s=0).count() == 1 and len(tries) == 3
+    with pytest.raises(AnalysisException):
+        ingest.run_with_retries(lambda: tries.append(1) or spark.read.parquet(f"{scratch}/nothing"), wait_s=0)
+    assert len(tries) == 4
