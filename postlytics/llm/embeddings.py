@@ -93,18 +93,20 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     Vectors link at a cosine of ``least`` or more. ``component_id`` is the smallest
     id reachable over links, and the row with that id is kept. Vectors that are
     NULL or zero, or hold NULL or non-finite components, link with nothing. Equal
-    vectors are compared once. Rows should have one id each; other columns are left
-    out, and all usable vectors must have the same length.
+    vectors are compared once. A shorter vector counts as if it ended in zeros. Rows
+    should have one id each; other columns are left out.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     good = rows.where(usable)
     distinct = stored(good.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "embeddings")
-    total = distinct.count()
+    total, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     alone = rows.where(~usable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     if total:
-        links = stored(_compared(distinct, total, least), "embeddings")
+        short = F.size("vector") < width
+        filled = F.when(short, F.concat("vector", F.array_repeat(F.lit(0.0), width - F.size("vector")))).otherwise(F.col("vector"))
+        links = stored(_compared(distinct.withColumn("vector", filled), total, least), "embeddings")
         counts = links.groupBy("id").agg(F.sum("linked").alias("linked"))
         groups = connected_components(links.where("id != to").select("id", "to")).withColumnRenamed("node", "id")
         placed = stored(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from postlytics.llm import bpe, jobs, warc
+from postlytics.llm import bpe, embeddings, jobs, warc
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -102,3 +102,9 @@ def test_pipeline_drops_what_each_stage_is_for_and_keeps_the_rest(spark, scratch
     assert {i: " ".join(t.split()) for i, t in got.items()} == want
     assert all(r.exact for r in rows) and len(rows) == len(got)
     assert os.path.exists(scratch)
+
+
+def test_vectors_of_different_lengths_are_compared(spark):
+    rows = [(5, [1.0, 2.0]), (3, [2.0, 4.0, 0.0]), (4, [1.0]), (2, [1.0, 0.0, 0.1]), (1, [0.0, 0.0, 7.0]), (0, [])]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {5: (1, 3), 3: (1, 3), 4: (1, 2), 2: (1, 2), 1: (0, 1), 0: (0, 0)}
