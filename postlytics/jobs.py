@@ -17,13 +17,15 @@ from postlytics import schemas as S
 from postlytics.operators import envelopes
 from postlytics.operators.cleaning import CLEANERS
 from postlytics.operators.relational import aligned_sample as draw_aligned_sample
-from postlytics.plans import dashboards, estimates, ingest, messages, modeling, operations, quality, reports, resend
+from postlytics.plans import (
+    daily, dashboards, erasure, estimates, ingest, messages, modeling, operations, quality, reports, resend,
+)
 from postlytics.session import work_dir
 from postlytics.sources.catalog import load_tables, register_views, save_table
 from postlytics.sources.files import read_named_format as read_format
 from postlytics.sources.files import read_topic
 from postlytics.sources.tables import message_stream, read_landed, read_messages, read_source, source_stream, table_path
-from postlytics.streaming import aggregates, joins, landing, merge, profiles, publishing
+from postlytics.streaming import aggregates, history, joins, landing, merge, profiles, publishing, trends
 from postlytics.streaming.records import clean_post_records
 from postlytics.streaming.sinks import UpdateLog
 
@@ -67,6 +69,33 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> D
     return ingest.run_with_retries(lambda: ingest.full_refresh(spark, _landed(spark, root), target))
 
 
+def daily_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The daily job: refresh the clean tables, then replace the stored table of each of the ten reports.
+
+    ``target`` is the folder whose tables are replaced; without it a run writes to a new folder.
+    Returns the rows of all reports in one table.
+    """
+    target = target or work_dir(spark, "daily_reports")
+    return ingest.run_with_retries(lambda: daily.refresh_and_report(spark, _landed(spark, root), target))
+
+
+def erase_posters(spark: SparkSession, root: str, posters: list[str] | None = None) -> DataFrame:
+    """Write the landed tables without the posts of ``posters`` and refresh the clean tables from them.
+
+    Without ``posters`` the poster with the most landed rows goes. Returns the rows removed
+    per post number. The new tables lie beside each other in a new folder, ready to replace the old ones.
+    """
+    out = work_dir(spark, "erase_posters")
+    landed = _landed(spark, root)
+    names = erasure.busiest_poster(landed["pin"]) if posters is None else posters
+    erasure.posts_of(names, read_source(spark, root, "pin"), landed["pin"]).write.parquet(f"{out}/erased")
+    erased = spark.read.schema("ind long").parquet(f"{out}/erased")
+    for feed, rows in erasure.without_posts(landed, erased).items():
+        rows.write.parquet(table_path(out, f"{feed}_landed"))
+    ingest.full_refresh(spark, _landed(spark, out), f"{out}/clean")
+    return erasure.removed_rows(landed, erased)
+
+
 def catalog_scan(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the clean post table, then read it back from the catalog by name."""
     name = S.CLEAN_TABLES["pin"]
@@ -488,6 +517,11 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     return messages.late_message_report(read_messages(spark, root))
 
 
+def message_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Records of each topic and stream per field and JSON type they carry, to see a changed source early."""
+    return messages.message_schema_profile(read_messages(spark, root), read_messages(spark, root, keyed=True))
+
+
 # ---------------------------------------------------------------- dashboards
 
 
@@ -724,6 +758,27 @@ def current_post_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles.current_profiles(spark, f"{out}/profiles")
 
 
+def post_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each post's profile went through as records of the three topics arrived.
+
+    Corrupt messages are set aside beside the table.
+    """
+    out = work_dir(spark, "post_profile_history")
+    stream = message_stream(spark, root)
+    recording = history.start_recording(stream, f"{out}/parts", f"{out}/cp", available_now=True)
+    corrupt = landing.quarantine(envelopes.decode_topic(stream), f"{out}/quarantine", f"{out}/cp_quarantine", available_now=True)
+    _drain([recording, corrupt])
+    return history.profile_history(spark, f"{out}/parts")
+
+
+def trending_tags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` tags most posts used in each 24 hours from a whole hour on, from the post stream."""
+    out = work_dir(spark, "trending_tags")
+    uses = trends.tag_uses(message_stream(spark, root))
+    _drain(aggregates.start_append(uses, f"{out}/uses", f"{out}/cp", available_now=True))
+    return trends.trending_tags(spark.read.schema(uses.schema).parquet(f"{out}/uses"), k)
+
+
 def keyed_stream_clean_tables(spark: SparkSession, root: str) -> DataFrame:
     """The records of all three keyed streams, cleaned and appended to the three clean tables, read back side by side."""
     out = work_dir(spark, "keyed_stream_clean_tables")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions import utc_date, utc_hour_start
-from postlytics.operators.envelopes import DECODE_TOPIC_MESSAGES_SQL, decode_topic
+from postlytics.operators.envelopes import DECODE_TOPIC_MESSAGES_SQL, decode_keyed, decode_topic
 from postlytics.schemas import TOPICS
 
 LATE_AFTER_US = 60_000_000
@@ -165,3 +165,46 @@ SELECT coalesce(s.topic, l.topic) AS topic, coalesce(s."partition", l."partition
   coalesce(landed_rows, 0) - coalesce(topic_records, 0) AS difference
 FROM s FULL OUTER JOIN l ON s.topic = l.topic AND s."partition" = l."partition"
 """
+
+
+def _field_types(record: Column, texts: Column) -> Column:
+    """(field, type) of every field of a record, given as a variant and as a map of the fields' JSON texts.
+
+    Only the text tells ``1.0`` from ``1``, since a variant drops the zeros.
+    """
+    fields = F.map_entries(F.try_variant_get(record, "$", "map<string,variant>"))
+
+    def described(entry: Column) -> Column:
+        name, kind = entry.getField("key"), F.schema_of_variant(entry.getField("value"))
+        number = F.when(F.element_at(texts, name).rlike("^-?[0-9]+$"), "integer").otherwise("decimal")
+        named = F.when(entry.getField("value").isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string")
+        named = named.when(kind == "BOOLEAN", "boolean").when(kind.startswith("OBJECT"), "object")
+        return F.struct(name.alias("field"), named.when(kind.startswith("ARRAY"), "array").otherwise(number).alias("type"))
+
+    return F.transform(fields, described)
+
+
+def message_schema_profile(topic_messages: DataFrame, stream_messages: DataFrame) -> DataFrame:
+    """How many good records of each topic and stream carry each field with each JSON type.
+
+    Fields are whatever the records hold, not only the known columns. Type ``absent``
+    counts the records without a field that others of their ``channel`` have.
+    """
+    row = "struct<value:map<string,string>>"
+    several = F.from_json("payload", f"struct<records:array<{row}>>").getField("records")
+    topic = decode_topic(topic_messages).where(~F.col("corrupt")).select(
+        F.col("topic").alias("channel"), "value", F.get(several, F.col("record_no")).getField("value").alias("texts")
+    )
+    keyed = decode_keyed(stream_messages).where(~F.col("corrupt")).select(
+        F.col("stream_name").alias("channel"), "value", F.from_json("data", row).getField("value").alias("texts")
+    )
+    # A record counts once for each field and once for itself, as the field NULL.
+    itself = F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("type"))
+    fields = _field_types(F.try_parse_json("value"), F.col("texts"))
+    counts = topic.union(keyed).select("channel", F.inline(F.concat(F.array(itself), fields)))
+    counts = counts.groupBy("channel", "field", "type").agg(F.count("*").alias("records"))
+    present = counts.where(F.col("field").isNotNull())
+    totals = counts.where(F.col("field").isNull()).select("channel", F.col("records").alias("all"))
+    absent = present.groupBy("channel", "field").agg(F.sum("records").alias("present")).join(totals, "channel")
+    absent = absent.select("channel", "field", F.lit("absent").alias("type"), (F.col("all") - F.col("present")).alias("records"))
+    return present.union(absent.where("records > 0"))

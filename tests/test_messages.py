@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from postlytics.operators import envelopes
 from postlytics import jobs
 from postlytics.operators.envelopes import decode_keyed, decode_topic, publish_keyed, publish_topic
+from postlytics.plans.messages import message_schema_profile
 from postlytics.schemas import PIN_RAW, TOPIC_MESSAGES
 
 from conftest import data_dir
@@ -180,3 +182,23 @@ def test_only_whole_json_objects_are_good_messages(spark):
     rows = [("posts-geo", i, p) for i, p in enumerate([*keyed, '{"value":{"ind":1}}'])]
     decoded = envelopes.decode_keyed(spark.createDataFrame(rows, "stream_name string, offset bigint, data string"))
     assert [r["offset"] for r in decoded.where("not corrupt").collect()] == [len(keyed)]
+
+
+def test_schema_profile_counts_fields_by_json_type(spark):
+    # Made-up records with fields that no table has.
+    records = [
+        '{"ind":1,"a":1.0,"b":"1","\\u0063":true,"d":null}', '{"ind":2,"a":1,"b":{"x":1},"c":[1],"e.f":1e2}',
+        '{"ind":-3,"a":123456789012345678901234567890123456789012,"B":0.10,"d":"null"}', "{}",
+    ]
+    want = Counter()
+    for channel in ("posts.geo", "posts-geo"):
+        rows = [json.loads(r, parse_int=lambda _: 1, parse_float=lambda _: 0.5) for r in records]
+        for field in {f for row in rows for f in row}:
+            for row in rows:
+                kinds = {int: "integer", float: "decimal", str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+                want[channel, field, kinds[type(row[field])] if field in row else "absent"] += 1
+    topic = ['{"records":[{"value":%s},{"value":%s}]}' % tuple(records[i:i + 2]) for i in (0, 2)] + ['{"records":[{"value":{"z":1}}']
+    messages = spark.createDataFrame([("posts.geo", m) for m in topic], "topic string, payload string")
+    stream = spark.createDataFrame([("posts-geo", '{"value":%s}' % r) for r in records], "stream_name string, data string")
+    got = message_schema_profile(messages, stream).collect()
+    assert {(r.channel, r.field, r.type): r.records for r in got} == want and len(got) == len(want)
