@@ -545,6 +545,11 @@ def related_posts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return dashboards.related_posts(_clean(spark, root, "pin"), k)
 
 
+def nearby_posts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every post the ``k`` other posts made nearest to it."""
+    return dashboards.nearby_posts(read_landed(spark, root, "geo"), k)
+
+
 def landed_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, NULLs, distinct values and the most frequent value of every column of the landed tables."""
     return quality.column_profile({f"{feed}_landed": rows for feed, rows in _landed(spark, root).items()})

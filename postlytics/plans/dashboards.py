@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions import age_group, utc_month_start, utc_year
 from postlytics.operators.cleaning import CLEAN_TABLES_SQL
+from postlytics.operators.nearest import nearest_on_sphere
 from postlytics.operators.relational import bag_join_count
 from postlytics.operators.similar_sets import most_similar
 from postlytics.plans.reports import AGE_GROUP_SQL
@@ -154,3 +155,8 @@ def related_posts(posts: DataFrame, k: int = 10) -> DataFrame:
     tags = tags.select("ind", F.regexp_replace("tag", r"(?U)^\s+|\s+$", "").alias("tag")).where(F.col("tag") != "")
     sets = tags.groupBy("ind").agg(F.collect_set("tag").alias("tags"))
     return most_similar(sets, "ind", "tags", k).withColumnRenamed("related", "related_ind")
+
+
+def nearby_posts(geo: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` other posts made nearest to every post, from landed location rows, with the great-circle distance."""
+    return nearest_on_sphere(geo, "ind", k).withColumnRenamed("near", "near_ind")
