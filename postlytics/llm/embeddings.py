@@ -1,9 +1,10 @@
 """Near-duplicate vectors: spherical k-means cells, compared block by block.
 
 Every distinct vector goes to the cell of its nearest centroid and visits the
-other cells whose border lies within ``MARGIN`` of it. Inside a cell vectors are
-dealt into blocks of bounded size, and each pair of blocks is one matrix product
-in a task of its own, however many vectors a cell holds. A product yields link
+other cells whose border lies within ``MARGIN`` of it. A cell's own vectors and its
+visitors are dealt into blocks of bounded size. Each pair of blocks, but for two of
+visitors, is one matrix product in a task of its own, however many vectors a cell
+holds, so a visitor is copied once per block of own vectors. A product yields link
 counts and a few links that connect what it connects, not its list of pairs.
 """
 
@@ -70,13 +71,11 @@ def compare_blocks(least: float):
         rows = rows.sort_values("id", ignore_index=True)
         left = np.flatnonzero(rows["block"] == key[1])
         right = np.flatnonzero(rows["block"] == key[2])
-        unit, home, ids = _unit(rows["vector"]), rows["home"].to_numpy(), rows["id"].to_numpy()
+        unit, ids = _unit(rows["vector"]), rows["id"].to_numpy()
         i, j = np.nonzero(unit[left] @ unit[right].T >= least)
         i, j = left[i], right[j]
-        wanted = home[i] | home[j]  # two visitors meet in a cell of their own
         if key[1] == key[2]:
-            wanted &= i < j
-        i, j = i[wanted], j[wanted]
+            i, j = i[i < j], j[i < j]
         copies = rows["copies"].to_numpy()
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         some = np.flatnonzero(links)
@@ -142,11 +141,16 @@ def _compared(distinct: DataFrame, total: int, least: float) -> DataFrame:
     cells = stored(
         distinct.mapInPandas(placed, "vector array<double>, id long, copies long, cell int, home boolean"), "embeddings"
     )
-    blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = cells.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = dealt.withColumn("other", other).select(
+    # A cell's own vectors and its visitors lie in separate blocks, since two visitors need not meet here.
+    blocks = cells.groupBy("cell").agg(
+        *(F.ceil(F.count_if(who) / BLOCK).cast("int").alias(name) for name, who in (("own", F.col("home")), ("visiting", ~F.col("home"))))
+    )
+    dealt = cells.join(F.broadcast(blocks), "cell").withColumn(
+        "block", F.when(F.col("home"), F.pmod(F.hash("id"), F.col("own"))).otherwise(F.col("own") + F.pmod(F.hash("id"), F.col("visiting")))
+    )
+    met = F.when(F.col("home"), F.col("own") + F.col("visiting")).otherwise(F.col("own"))
+    pairs = dealt.where(met > 0).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
         "cell", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
-        "block", "id", "copies", "home", "vector",
+        "block", "id", "copies", "vector",
     )
     return pairs.groupBy("cell", "p", "q").applyInPandas(compare_blocks(least), "id long, linked long, to long")
