@@ -7,9 +7,8 @@ report counts joined rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain, combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions import age_group, utc_month_start, utc_year
@@ -20,36 +19,36 @@ from postlytics.operators.similar_sets import most_similar
 from postlytics.plans.reports import AGE_GROUP_SQL
 
 CUBE = ("country", "category", "age_group", "post_year")
+#: In place of a subset's number: the row counts in every subset.
+EVERY = -1
 
 
-def _subsets(dims: Sequence[str]) -> list[tuple[str, ...]]:
-    return list(chain.from_iterable(combinations(dims, n) for n in range(len(dims) + 1)))
+def _inside(number: int) -> Column:
+    """Whether the subset of a row includes dimension ``number``: one bit stands for each."""
+    return F.col("subset").bitwiseAND(F.lit(1 << number)) != 0
 
 
-def _totals(cell: Column, dims: Sequence[str], types: dict[str, str]) -> Column:
-    """The groups that a cell of the cube belongs to, one per subset of the dimensions."""
-    return F.array(
-        *(
-            F.struct(
-                F.lit(",".join(subset)).alias("grouped_by"),
-                *((cell.getField(d) if d in subset else F.lit(None).cast(types[d])).alias(d) for d in dims),
-            )
-            for subset in _subsets(dims)
-        )
-    )
+def _in_subsets(cells: DataFrame, dims: Sequence[str], subsets: Column) -> DataFrame:
+    """Each row once per number in ``subsets``, without the values of dimensions outside that subset."""
+    rows = cells.withColumn("subset", F.explode(subsets))
+    return rows.withColumns({d: F.when(_inside(i), F.col(d)) for i, d in enumerate(dims)})
+
+
+def _all_subsets(dims: Sequence[str]) -> Column:
+    return F.array(*(F.lit(n) for n in range(2 ** len(dims))))
 
 
 def _distinct_by_subset(rows: DataFrame, entity: str, dims: Sequence[str], name: str) -> DataFrame:
     """Distinct values of ``entity`` per group of every subset of ``dims``.
 
-    The distinct cells of an entity are gathered, one per cell of the cube at most, and
-    turned into its distinct groups on the spot. So each group only counts rows, and
-    neither a frequent entity nor the grand total gathers in one task.
+    An entity with one cell of the cube counts once in all of that cell's groups, so it
+    stays one row under ``EVERY``. Only entities with several cells are spread over the
+    subsets, where their groups may coincide. No entity has more rows than the cube has cells.
     """
-    types = dict(rows.dtypes)
-    cells = rows.groupBy(entity).agg(F.collect_set(F.struct(*dims)).alias("cells"))
-    groups = F.array_distinct(F.flatten(F.transform("cells", lambda c: _totals(c, dims, types))))
-    return cells.select(F.explode(groups).alias("g")).groupBy("g").agg(F.count("*").alias(name))
+    cells = rows.select(entity, *dims).distinct().withColumn("cells", F.count("*").over(Window.partitionBy(entity)))
+    subsets = F.when(F.col("cells") == 1, F.array(F.lit(EVERY))).otherwise(_all_subsets(dims))
+    groups = _in_subsets(cells, dims, subsets).select(entity, "subset", *dims).distinct()
+    return groups.groupBy("subset", *dims).agg(F.count("*").alias(name))
 
 
 def post_report_cube(posts: DataFrame, geo: DataFrame, users: DataFrame) -> DataFrame:
@@ -62,20 +61,17 @@ def post_report_cube(posts: DataFrame, geo: DataFrame, users: DataFrame) -> Data
     places = geo.select("ind", "country", utc_year("timestamp").alias("post_year")).distinct()
     ages = users.select("ind", age_group("age").alias("age_group")).distinct()
     rows = named.join(places, "ind").join(ages, "ind")
-    types = dict(rows.dtypes)
-    largest = rows.groupBy(*CUBE).agg(F.max("followers").alias("followers")).select(
-        F.explode(_totals(F.struct(*CUBE), CUBE, types)).alias("g"), "followers"
-    )
-    parts = (
-        _distinct_by_subset(rows, "ind", CUBE, "posts"),
-        _distinct_by_subset(rows.where(F.col("poster_name").isNotNull()), "poster_name", CUBE, "posters"),
-        largest.groupBy("g").agg(F.max("followers").alias("max_followers")),
-    )
-    cube = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
-    return cube.groupBy("g").agg(
-        F.max("posts").alias("posts"), F.coalesce(F.max("posters"), F.lit(0)).alias("posters"),
+    by_post = _distinct_by_subset(rows, "ind", CUBE, "posts")
+    by_poster = _distinct_by_subset(rows.where(F.col("poster_name").isNotNull()), "poster_name", CUBE, "posters")
+    largest = rows.groupBy(*CUBE).agg(F.max("followers").alias("max_followers")).withColumn("subset", F.lit(EVERY))
+    counts = by_post.unionByName(by_poster, allowMissingColumns=True).unionByName(largest, allowMissingColumns=True)
+    subsets = F.when(F.col("subset") == EVERY, _all_subsets(CUBE)).otherwise(F.array("subset"))
+    cube = _in_subsets(counts, CUBE, subsets).groupBy("subset", *CUBE).agg(
+        F.sum("posts").alias("posts"), F.coalesce(F.sum("posters"), F.lit(0)).alias("posters"),
         F.max("max_followers").alias("max_followers"),
-    ).select("g.*", "posts", "posters", "max_followers")
+    )
+    names = F.concat_ws(",", *(F.when(_inside(i), F.lit(d)) for i, d in enumerate(CUBE)))
+    return cube.select(names.alias("grouped_by"), *CUBE, "posts", "posters", "max_followers")
 
 
 POST_REPORT_CUBE_SQL = f"""{CLEAN_TABLES_SQL},

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 
 from postlytics.operators import similar_sets
@@ -66,3 +67,20 @@ def test_profile_of_columns_with_ties_and_odd_numbers(spark):
     only_nulls = spark.createDataFrame([(None,)], "text string")
     assert [tuple(r) for r in quality.column_profile({"n": only_nulls}).collect()] == [("n", "text", 1, 1, 0, None, 0)]
     assert quality.column_profile({"e": empty}).columns[0] == "table_name"
+
+
+def test_cube_of_a_poster_with_a_cell_per_post(spark):
+    n = 8000
+    ids = spark.range(n).selectExpr("int(id) AS ind", "string(id % 100) AS country", "string(id div 100) AS category")
+    posts = ids.selectExpr("ind", "category", "'busy' AS poster_name", "ind AS follower_count")
+    geo = ids.selectExpr("ind", "country", "timestamp'2020-05-01' AS timestamp")
+    began = time.monotonic()
+    rows = dashboards.post_report_cube(posts, geo, ids.selectExpr("ind", "30 AS age")).collect()
+    # Comparing all groups of the poster with each other takes minutes.
+    assert time.monotonic() - began < 60
+    assert len(rows) == (1 + 100) * (1 + 80) * 4
+    assert {r.posters for r in rows} == {1}
+    found = {(r.grouped_by, r.country, r.category): (r.posts, r.max_followers) for r in rows}
+    assert found["", None, None] == (n, n - 1)
+    assert found["country", "7", None] == (80, 7907)
+    assert found["country,category,age_group,post_year", "7", "3"] == (1, 307)
