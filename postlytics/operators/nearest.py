@@ -1,49 +1,140 @@
 """The nearest neighbours of every point on a sphere, exact, without comparing all pairs.
 
 Points are unit vectors, so neither a pole nor a meridian is a border. Space is cut
-into cubes. A place looks for neighbours within half a cube's side, which eight cubes
-cover, and those that find too few there look again with cubes twice as large. The
-places that still look have few others around them, so even a cube that holds a third
-of all points is compared with few of them.
+into cells of about as many points each. A point's own cell tells how far its
+neighbours are at most, and only the cells within that reach are searched for it.
+So every point travels to the few cells around it, however unevenly they lie.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.session import checkpoint_root
 
 RADIUS_KM = 6371.0
-#: Places per cube at most where the search starts.
-CROWDED = 64
-#: Sides are powers of two. Cubes of the smallest side are thinner than a hair, those of the largest hold everything.
-SMALLEST, LARGEST = -36, 2
-AXES = ("x", "y", "z")
-
-
-def _cube(side: float) -> Column:
-    return F.struct(*(F.floor(F.col(a) / side).alias(a) for a in AXES))
-
-
-def _cubes_around(side: float) -> Column:
-    """The eight cubes that hold everything within half a side."""
-    low = [F.floor(F.col(a) / side - 0.5) for a in AXES]
-    corners = [[low[axis] + (corner >> axis & 1) for axis in range(3)] for corner in range(8)]
-    return F.array(*(F.struct(*(c.alias(a) for c, a in zip(corner, AXES))) for corner in corners))
-
-
-def _first_side(places: DataFrame) -> int:
-    """The largest power of two whose cubes hold ``CROWDED`` places at most, in steps of four times the side."""
-    power = -2
-    while power > SMALLEST:
-        most = places.groupBy(_cube(2.0**power).alias("cube")).count().agg(F.max("count")).first()[0]
-        if (most or 0) <= CROWDED:
-            break
-        power -= 2
-    return power
+#: Points per cell, about.
+CROWDED = 512
+#: Points per cell that decide where space is cut. All points are searched, whatever the cuts.
+DRAWN = 16
+#: Distances held at once.
+AT_ONCE = 2**18
+AXES = ["x", "y", "z"]
+
+
+def _cuts(drawn: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Axis and place of each cut of a binary tree: the middle of its points where they spread most."""
+    axis, cut = np.zeros(2**depth - 1, np.int64), np.zeros(2**depth - 1)
+    parts = {0: drawn}
+    for node in range(len(cut)):
+        part = parts.pop(node)
+        if len(part):
+            axis[node] = np.ptp(part, axis=0).argmax()
+            cut[node] = np.median(part[:, axis[node]])
+        right = part[:, axis[node]] >= cut[node]
+        parts[2 * node + 1], parts[2 * node + 2] = part[~right], part[right]
+    return axis, cut
+
+
+def _in_cells(points: DataFrame) -> DataFrame:
+    """``points`` (x, y, z) with the number of their ``cell``."""
+    depth = max(0, int(np.ceil(np.log2(max(points.count(), 1) / CROWDED))))
+    drawn = points.select(*AXES).sample(min(1.0, DRAWN / CROWDED), seed=1).toPandas() if depth else pd.DataFrame(columns=AXES)
+    axis, cut = _cuts(drawn.to_numpy(float), depth)
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at, node = batch[AXES].to_numpy(), np.zeros(len(batch), np.int64)
+            for _ in range(depth):
+                node = 2 * node + 1 + (at[np.arange(len(at)), axis[node]] >= cut[node])
+            yield batch.assign(cell=node)
+
+    return points.mapInPandas(placed, points.selectExpr("*", "0L as cell").schema)
+
+
+def _arcs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The angle between each vector of ``a`` and each of ``b``, exact for near and for opposite ones."""
+    apart = np.sqrt(sum((a[:, i, None] - b[:, i]) ** 2 for i in range(3)))
+    arcs = 2 * np.arcsin(np.minimum(apart / 2, 1))
+    if apart.max(initial=0) > 1.4:
+        across = np.sqrt(sum((a[:, i, None] + b[:, i]) ** 2 for i in range(3)))
+        arcs = np.where(apart > 1.4, np.pi - 2 * np.arcsin(np.minimum(across / 2, 1)), arcs)
+    return arcs
+
+
+def _nearest_others(looking: pd.DataFrame, cell: pd.DataFrame, k: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """By slices of ``looking``: ids and angles of the ``k`` nearest others in ``cell``. Infinite angles stand for none."""
+    cell = cell.sort_values("id")
+    ids, first = np.unique(cell["id"].to_numpy(), return_index=True)
+    own, a, b = looking["id"].to_numpy(), looking[AXES].to_numpy(), cell[AXES].to_numpy()
+    step, count = max(1, AT_ONCE // len(b)), min(k, len(ids))
+    for start in range(0, len(a), step):
+        part = slice(start, start + step)
+        arcs = _arcs(a[part], b)
+        if len(ids) < len(b):
+            arcs = np.minimum.reduceat(arcs, first, axis=1)
+        place = np.minimum(np.searchsorted(ids, own[part]), len(ids) - 1)
+        itself = np.flatnonzero(ids[place] == own[part])
+        arcs[itself, place[itself]] = np.inf
+        best = np.argpartition(arcs, count - 1, axis=1)[:, :count]
+        yield part, ids[best], np.take_along_axis(arcs, best, axis=1)
+
+
+def _visits(boxes: pd.DataFrame, k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """For the points of one cell: every cell that may hold one of their ``k`` nearest others, and how far those are at most."""
+    cells = boxes["cell"].to_numpy()
+    low, high = boxes[[f"low_{a}" for a in AXES]].to_numpy(), boxes[[f"high_{a}" for a in AXES]].to_numpy()
+    full = boxes["ids"].to_numpy() > k
+
+    def visits(cell: pd.DataFrame) -> pd.DataFrame:
+        at, reach = cell[AXES].to_numpy(), np.full(len(cell), np.inf)
+        for part, _, arcs in _nearest_others(cell, cell, k):
+            if arcs.shape[1] == k:
+                reach[part] = arcs.max(axis=1)
+        chord = np.where(np.isinf(reach), 2.0, 2 * np.sin(np.minimum(reach, np.pi) / 2))
+        for i in np.flatnonzero(np.isinf(reach)) if full.any() else ():
+            # Any cell with enough others has them no farther than its farthest corner.
+            corner = np.maximum(abs(at[i] - low[full]), abs(at[i] - high[full]))
+            chord[i] = min(2.0, np.sqrt((corner**2).sum(axis=1).min()))
+        chord = chord * (1 + 1e-9) + 1e-12
+        gap = np.maximum(np.maximum(low - at.max(axis=0), at.min(axis=0) - high), 0)
+        near = np.flatnonzero((gap**2).sum(axis=1) <= chord.max() ** 2)
+        out, step = [], max(1, AT_ONCE // len(near))
+        for start in range(0, len(at), step):
+            p = at[start:start + step]
+            gaps = sum(np.maximum(np.maximum(low[near, i] - p[:, i, None], p[:, i, None] - high[near, i]), 0) ** 2 for i in range(3))
+            who, where = np.nonzero(gaps <= chord[start:start + step, None] ** 2)
+            out.append(cell.iloc[start + who].assign(cell=cells[near[where]], reach=chord[start + who]))
+        return pd.concat(out)
+
+    return visits
+
+
+def _visitors(cells: DataFrame, k: int) -> DataFrame:
+    """Every point once per cell that it has to be compared with, from ``cells`` (id, x, y, z, cell)."""
+    edges = [f(a).alias(f"{name}_{a}") for a in AXES for name, f in (("low", F.min), ("high", F.max))]
+    boxes = cells.groupBy("cell").agg(F.count_distinct("id").alias("ids"), *edges).toPandas()
+    return cells.groupBy("cell").applyInPandas(_visits(boxes, k), cells.selectExpr("*", "0D as reach").schema)
+
+
+def _found(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """(id, near, distance_km): up to ``k`` nearest others within reach that a cell holds for each of its visitors."""
+
+    def found(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"id": cell["id"][:0], "near": cell["id"][:0], "distance_km": np.zeros(0)})]
+        own, reach = visitors["id"].to_numpy(), 2 * np.arcsin(np.minimum(visitors["reach"].to_numpy() / 2, 1))
+        reach = np.where(visitors["reach"] >= 2, np.inf, reach * (1 + 1e-9))
+        for part, ids, arcs in _nearest_others(visitors, cell, k) if len(visitors) else ():
+            who, which = np.nonzero((arcs <= reach[part, None]) & np.isfinite(arcs))
+            out.append(pd.DataFrame({"id": own[part][who], "near": ids[who, which], "distance_km": RADIUS_KM * arcs[who, which]}))
+        return pd.concat(out)
+
+    return found
 
 
 def nearest_on_sphere(points: DataFrame, key: str, k: int, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -53,55 +144,22 @@ def nearest_on_sphere(points: DataFrame, key: str, k: int, lat: str = "latitude"
     theirs. Repeated rows change nothing, and rows without a possible position or a key
     drop. Which of equally distant keys come last is left open.
     """
-    spark = points.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(points.sparkSession)
     possible = F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180) & F.col(key).isNotNull()
     at = F.struct(F.col(lat).cast("double").alias("lat"), F.col(lon).cast("double").alias("lon"))
-    rows = points.where(possible).select(F.col(key).alias("id"), at.alias("at")).distinct().checkpoint()
+    rows = points.where(possible).select(F.col(key).alias("id"), at.alias("at")).distinct()
+    rows = rows.withColumn("n", F.row_number().over(Window.partitionBy("at").orderBy("id"))).checkpoint()
     # Of many keys at one place any k + 1 will do, since one of them may be the key that looks.
-    some = rows.withColumn("n", F.row_number().over(Window.partitionBy("at").orderBy("id"))).where(F.col("n") <= k + 1)
     north, east = F.radians("at.lat"), F.radians("at.lon")
-    places = some.groupBy("at").agg(F.collect_list("id").alias("ids")).select(
-        "at", "ids", (F.cos(north) * F.cos(east)).alias("x"), (F.cos(north) * F.sin(east)).alias("y"), F.sin(north).alias("z")
-    ).checkpoint()
-    # So many places hold k + 1 keys for certain, though a key may have several.
-    spread = rows.groupBy("id").count().agg(F.max("count")).first()[0] or 1
-    found, looking = [], places
-    for power in range(_first_side(places), LARGEST + 1):
-        lists = _within_half_a_side(looking, places, 2.0**power, (k + 1) * spread, everything=power == LARGEST)
-        enough = F.size(F.array_distinct(F.flatten("near.ids"))) > k
-        lists = lists.withColumn("enough", enough | F.lit(power == LARGEST)).where("enough").drop("enough").checkpoint()
-        found.append(lists)
-        looking = looking.join(lists, "at", "left_anti").checkpoint()
-        if looking.isEmpty():
-            break
-    return _per_key(rows, reduce(DataFrame.union, found), k).withColumnRenamed("id", key)
-
-
-def _within_half_a_side(looking: DataFrame, places: DataFrame, side: float, count: int, everything: bool) -> DataFrame:
-    """(at, near): up to ``count`` nearest places within half a side of each looking one, itself included."""
-    here = looking.select("at", *(F.col(a).alias(f"{a}0") for a in AXES), F.explode(_cubes_around(side)).alias("cube"))
-    pairs = here.join(places.select(_cube(side).alias("cube"), "ids", *AXES), "cube")
-
-    def length(sign: int) -> Column:
-        return F.sqrt(sum(((F.col(a) + sign * F.col(f"{a}0")) ** 2 for a in AXES), F.lit(0.0)))
-
-    # The angle from both chords is exact for near and for opposite points.
-    pairs = pairs.select("at", "ids", length(-1).alias("chord"), (2 * RADIUS_KM * F.atan2(length(-1), length(1))).alias("km"))
-    if not everything:
-        pairs = pairs.where(F.col("chord") <= side / 2)
-    nearest = Window.partitionBy("at").orderBy("km")
-    best = pairs.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= count)
-    return best.groupBy("at").agg(F.collect_list(F.struct("km", "ids")).alias("near"))
-
-
-def _per_key(rows: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` others of each key over the lists of all its positions."""
-    single = F.flatten(F.transform("near", lambda n: F.transform(n.getField("ids"), lambda i: F.struct(n.getField("km").alias("km"), i.alias("id")))))
-    others = rows.join(lists, "at").select("id", F.filter(single, lambda o: o.getField("id") != F.col("id")).alias("others"))
-    sorted_ = others.groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("others"))).alias("others"))
-    ids = sorted_.withColumn("ids", F.col("others.id"))
-    first = F.filter("others", lambda o, i: F.array_position("ids", o.getField("id")) == i + 1)
-    return ids.select("id", F.posexplode(F.slice(first, 1, k)).alias("n", "o")).select(
-        "id", (F.col("n") + 1).alias("rank"), F.col("o.id").alias("near"), F.col("o.km").alias("distance_km")
+    some = rows.where(F.col("n") <= k + 1).select(
+        "id", (F.cos(north) * F.cos(east)).alias("x"), (F.cos(north) * F.sin(east)).alias("y"), F.sin(north).alias("z")
     )
+    cells = _in_cells(some).checkpoint()
+    pairs = rows.selectExpr("id", "id as near", "0D as distance_km")
+    found = _visitors(cells, k).groupBy("cell").cogroup(cells.groupBy("cell")).applyInPandas(_found(k), pairs.schema)
+    # The other keys of such a place have the first k of it at no distance.
+    first = rows.where(F.col("n") <= k).select("at", F.col("id").alias("near"))
+    same = rows.where(F.col("n") > k + 1).join(first, "at").select("id", "near", F.lit(0.0).alias("distance_km"))
+    least = found.union(same).groupBy("id", "near").agg(F.min("distance_km").alias("distance_km"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance_km"))
+    return least.withColumn("rank", rank).where(F.col("rank") <= k).select(F.col("id").alias(key), "rank", "near", "distance_km")

@@ -63,3 +63,17 @@ def test_borders_crowds_and_lonely_points(spark, monkeypatch):
     check(nearest.nearest_on_sphere(few, "id", 4).collect(), [r for r in rows if r[0] in (302, 303, 305)], 4)
     assert nearest.nearest_on_sphere(points.where("id = 305"), "id", 4).count() == 0
     assert nearest.nearest_on_sphere(points.limit(0), "id", 4).count() == 0
+
+
+def test_points_travel_to_few_cells_however_unevenly_they_lie(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    monkeypatch.setattr(nearest, "CROWDED", 64)
+    at = np.concatenate([rng.normal(0, 1, (2000, 3)), [1, 0, 0] + rng.normal(0, 1e-7, (2000, 3))])
+    at /= np.linalg.norm(at, axis=1)[:, None]
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(at.tolist())], "id long, x double, y double, z double")
+    cells = nearest._in_cells(points).checkpoint()
+    assert cells.groupBy("cell").count().agg({"count": "max"}).first()[0] < 4 * 64
+    assert len(at) <= nearest._visitors(cells, 10).count() < 4 * len(at)
+    rows = [(i, *p) for i, p in enumerate(np.degrees([np.arcsin(at[:, 2]), np.arctan2(at[:, 1], at[:, 0])]).T.tolist())]
+    found = nearest.nearest_on_sphere(spark.createDataFrame(rows, "id long, latitude double, longitude double"), "id", 10)
+    check(found.collect(), rows, 10)
