@@ -69,13 +69,12 @@ def first_weights(counts: np.ndarray) -> np.ndarray:
 
 
 def predicted(w: dict[str, np.ndarray], near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probabilities of all tokens, given the tokens around each place."""
-    total = w["hidden"] + w["inputs"].reshape(-1, WIDTH)[near + FIRST].sum(axis=1)
+    """Hidden layer, and logarithms of how likely each token is next to the likeliest, given the tokens around each place."""
+    total = w["hidden"] + w["inputs"].reshape(-1, WIDTH).take(near + FIRST, axis=0).sum(axis=1)
     hidden = np.tanh(total)
     logits = hidden @ w["outputs"]
     logits += w["bias"]
     logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
     return hidden, logits
 
 
@@ -86,10 +85,10 @@ def framed(tokens: np.ndarray) -> np.ndarray:
 
 def learn(w: dict[str, np.ndarray], near: np.ndarray, target: np.ndarray) -> None:
     """One step of gradient descent on masked places, in place."""
-    hidden, log_p = predicted(w, near)
-    off = np.exp(log_p, out=log_p)
-    off[np.arange(len(target)), target] -= 1
-    off *= RATE / len(target)
+    hidden, logits = predicted(w, near)
+    off, step = np.exp(logits, out=logits), RATE / len(target)
+    off *= step / off.sum(axis=1, keepdims=True)
+    off[np.arange(len(target)), target] -= step
     back = (off @ w["outputs"].T) * (1 - hidden**2)
     w["outputs"] -= hidden.T @ off
     w["bias"] -= off.sum(axis=0)
@@ -104,8 +103,9 @@ def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray) -> float:
     frame, total = framed(tokens), 0.0
     for start in range(0, len(tokens), STEP):
         place = np.arange(start, min(start + STEP, len(tokens))) + REACH
-        _, log_p = predicted(w, frame[place[:, None] + OFFSETS])
-        total += float(log_p[np.arange(len(place)), frame[place]].sum(dtype=np.float64))
+        _, logits = predicted(w, frame[place[:, None] + OFFSETS])
+        own = logits[np.arange(len(place)), frame[place]]
+        total += float((own - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(dtype=np.float64))
     return total
 
 

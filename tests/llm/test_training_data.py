@@ -274,6 +274,21 @@ def test_likelihood_tells_rare_words_apart_and_uses_all_counts(spark):
     assert got[30] - got[50] == pytest.approx(np.log(21 / 2), abs=1e-4)
 
 
+def test_all_tokens_of_a_place_share_one_probability_and_learning_raises_the_seen_one():
+    flat = masked_lm.first_weights(np.arange(masked_lm.TOKENS))
+    w = masked_lm.unpacked(flat)
+
+    def chances() -> np.ndarray:
+        return np.exp([masked_lm.log_likelihood(w, np.array([t], np.uint16)) for t in range(masked_lm.TOKENS)])
+
+    before = chances()
+    around = np.full((8, len(masked_lm.OFFSETS)), masked_lm.OUTSIDE)
+    masked_lm.learn(w, around, np.full(8, 5))
+    after = chances()
+    assert np.isclose(before.sum(), 1, atol=1e-4) and np.isclose(after.sum(), 1, atol=1e-4)
+    assert after[5] > 2 * before[5]
+
+
 def test_rounds_of_training_predict_every_place_once(monkeypatch):
     tokens, targets = np.arange(200, dtype=np.uint16), []
     monkeypatch.setattr(masked_lm, "learn", lambda w, near, target: targets.extend(target.tolist()))
