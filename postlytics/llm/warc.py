@@ -64,7 +64,15 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
     path = re.sub(r"^s3[an]://", "s3://", path)
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    try:
+        return fs.FileSystem.from_uri(path)
+    except OSError:
+        # A bucket's region cannot be looked up from a closed network; the configured one serves then.
+        if not path.startswith("s3://"):
+            raise
+        return fs.S3FileSystem(), path[5:]
 
 
 class WarcSource(DataSource):
