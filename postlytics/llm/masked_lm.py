@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +43,18 @@ REACH, WIDTH = 3, 16
 ROUNDS, PLACES, RATE = 2, 64, 0.5
 #: Weights averaged by one task.
 FAN_IN = 32
-#: Places scored at once, which bounds memory for long texts.
-STEP = 16_384
+#: Texts and places scored at once: few enough for the scores of all their tokens to stay in a core's cache.
+TEXTS, STEP = 256, 512
 
 OFFSETS = np.array([o for o in range(-REACH, REACH + 1) if o])
 #: The first row of each offset among all rows of ``inputs``.
-FIRST = np.arange(len(OFFSETS)) * (TOKENS + 1)
-SHAPES = {"inputs": (len(OFFSETS), TOKENS + 1, WIDTH), "hidden": (WIDTH,), "outputs": (WIDTH, TOKENS), "bias": (TOKENS,)}
+FIRST = np.arange(len(OFFSETS))[:, None] * (TOKENS + 1)
+#: Weights by name; the last row of ``outputs`` is the bias.
+SHAPES = {"inputs": (len(OFFSETS) * (TOKENS + 1), WIDTH), "hidden": (WIDTH,), "outputs": (WIDTH + 1, TOKENS)}
+#: Adds up the rows of a matrix over all tokens by a product, which is faster than a sum.
+ONES = np.ones(TOKENS, np.float32)
+#: Where the pairs of numbers of each row of ``inputs`` stand.
+PAIRS = np.arange(SHAPES["inputs"][0] * WIDTH // 2).reshape(-1, WIDTH // 2)
 
 
 def unpacked(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -64,17 +70,24 @@ def first_weights(counts: np.ndarray) -> np.ndarray:
     """Small random weights, with the output bias at the tokens' overall frequencies."""
     size = sum(int(np.prod(s)) for s in SHAPES.values())
     flat = np.random.default_rng(7).normal(0, 0.1, size).astype(np.float32)
-    unpacked(flat)["bias"][:] = np.log((counts + 1) / (counts + 1).sum())
+    unpacked(flat)["outputs"][-1] = np.log((counts + 1) / (counts + 1).sum())
     return flat
 
 
-def predicted(w: dict[str, np.ndarray], near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer, and logarithms of how likely each token is next to the likeliest, given the tokens around each place."""
-    total = w["hidden"] + w["inputs"].reshape(-1, WIDTH).take(near + FIRST, axis=0).sum(axis=1)
-    hidden = np.tanh(total)
+def predicted(w: dict[str, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden layer with a last column of ones, and scores of all tokens, whose exponentials are in proportion to how likely they are.
+
+    ``rows`` has the rows of ``inputs`` that the surroundings of each place choose, one line per offset.
+    """
+    total = np.add.reduce(w["inputs"].take(rows, axis=0).reshape(len(rows), -1)).reshape(-1, WIDTH)
+    total += w["hidden"]
+    hidden = np.empty((len(total), WIDTH + 1), np.float32)
+    hidden[:, :WIDTH] = np.tanh(total, out=total)
+    hidden[:, WIDTH] = 1
     logits = hidden @ w["outputs"]
-    logits += w["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
+    # Exponentials overflow from 88 on, and vanish below -87.
+    if max(np.maximum.reduce(logits, axis=None), -np.minimum.reduce(logits, axis=None)) > 80:
+        logits -= logits.max(axis=1, keepdims=True)
     return hidden, logits
 
 
@@ -85,40 +98,49 @@ def framed(tokens: np.ndarray) -> np.ndarray:
 
 def learn(w: dict[str, np.ndarray], near: np.ndarray, target: np.ndarray) -> None:
     """One step of gradient descent on masked places, in place."""
-    hidden, logits = predicted(w, near)
-    off, step = np.exp(logits, out=logits), RATE / len(target)
-    off *= step / off.sum(axis=1, keepdims=True)
-    off[np.arange(len(target)), target] -= step
-    back = (off @ w["outputs"].T) * (1 - hidden**2)
-    w["outputs"] -= hidden.T @ off
-    w["bias"] -= off.sum(axis=0)
-    w["hidden"] -= back.sum(axis=0)
-    # By single numbers, which numpy scatters much faster than rows.
-    at = (near + FIRST)[:, :, None] * WIDTH + np.arange(WIDTH)
-    np.subtract.at(w["inputs"].reshape(-1), at.ravel(), np.broadcast_to(back[:, None], at.shape).ravel())
-
-
-def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray) -> float:
-    """Sum over all tokens of the log-probability that their surroundings give them."""
-    frame, total = framed(tokens), 0.0
-    for start in range(0, len(tokens), STEP):
-        place = np.arange(start, min(start + STEP, len(tokens))) + REACH
-        _, logits = predicted(w, frame[place[:, None] + OFFSETS])
+    rows = near.T + FIRST
+    hidden, logits = predicted(w, rows)
+    off = np.exp(logits, out=logits)
+    total = off @ ONES
+    off.reshape(-1)[np.arange(0, off.size, TOKENS) + target] -= total
+    hidden_step = hidden * (RATE / len(target) / total)[:, None]
+    back = off @ w["outputs"][:WIDTH].T
+    back *= hidden_step[:, WIDTH:] - hidden_step[:, :WIDTH] * hidden[:, :WIDTH]
+    w["outputs"] -= (off.T @ hidden_step).T
+    w["hidden"] -= np.add.reduce(back)
+    # By pairs of numbers, which numpy scatters much faster than rows.
+    pairs = np.concatenate([back.view(np.complex64).ravel()] * len(rows))
+    np.subtract.at(w["inputs"].view(np.complex64).reshape(-1), PAIRS.take(rows, axis=0).ravel(), pairs)
+
+
+def log_likelihoods(w: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
+    """For each text, the sum over all tokens of the log-probability that their surroundings give them."""
+    frame = np.concatenate([framed(t) for t in texts])
+    places = np.flatnonzero(frame != OUTSIDE)
+    log_p = np.empty(len(places))
+    for start in range(0, len(places), STEP):
+        place = places[start:start + STEP]
+        _, logits = predicted(w, frame[place + OFFSETS[:, None]] + FIRST)
         own = logits[np.arange(len(place)), frame[place]]
-        total += float((own - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(dtype=np.float64))
-    return total
-
+        log_p[start:start + STEP] = own - np.log(np.exp(logits, out=logits) @ ONES)
+    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    return np.bincount(text, log_p, len(texts))
 
-class Numbers(dict):
-    """Numbers by word; a new word gets the next one."""
 
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        return number
+def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray) -> float:
+    """The log-likelihood of a single text."""
+    return float(log_likelihoods(w, [tokens])[0])
 
 
-def _words(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
+    """The lower-cased words of all ``texts`` in a row, each distinct one held once, and how many each text has."""
+    joined, lengths = [], []
+    for text in texts.to_pylist():
+        words = (text or "").lower().split()
+        lengths.append(len(words))
+        if words:
+            joined.append(" ".join(words))
+    return pc.split_pattern(pa.array(joined, pa.large_string()), " ").flatten().dictionary_encode(), lengths
 
 
 def _shared(word: str) -> int:
@@ -129,14 +151,13 @@ def _shared(word: str) -> int:
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n): how often every word occurs in column ``text``."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter()
-            for text in batch["text"]:
-                seen.update(_words(text))
-            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+            words, _ = _words(batch["text"])
+            n = np.bincount(words.indices, minlength=len(words.dictionary))
+            yield pa.RecordBatch.from_pydict({"word": words.dictionary.cast(pa.string()), "n": n})
 
-    return texts.select("text").mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def token_counts(counts: DataFrame, frequent: list[str]) -> np.ndarray:
@@ -161,26 +182,24 @@ def tokenized(rows: DataFrame, frequent: list[str]) -> DataFrame:
     ``tokens`` has two bytes per token. ``others`` has four bytes for every word that
     is not frequent: its place in ``words``, which the first row of each block holds.
     """
-    known = {word: i for i, word in enumerate(frequent)}
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = TaskContext.get().partitionId() << 32
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, known = TaskContext.get().partitionId() << 32, pa.array(frequent, pa.large_string())
         for block, batch in enumerate(batches, first):
-            numbers = Numbers(known)
-            texts = []
-            for text in batch["text"]:
-                words = _words(text)
-                texts.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
-            words = list(numbers)[len(known):]
-            token = np.array([*range(len(known)), *map(_shared, words)], np.uint16)
-            yield pd.DataFrame({
-                "id": batch["id"], "tokens": [token[t].tobytes() for t in texts], "block": block,
-                "others": [(t[t >= len(known)] - len(known)).astype(np.uint32).tobytes() for t in texts],
-                "words": [words, *[None] * (len(texts) - 1)][:len(texts)],
-            })
+            words, lengths = _words(batch["text"])
+            found = pc.index_in(words.dictionary, known)
+            other = found.is_null().to_numpy(zero_copy_only=False)
+            others = words.dictionary.filter(other).to_pylist()
+            token, place = found.fill_null(0).to_numpy().astype(np.uint16), (np.cumsum(other) - 1).astype(np.uint32)
+            token[other] = [_shared(word) for word in others]
+            texts = np.split(words.indices.to_numpy(), np.cumsum(lengths, dtype=np.int64)[:-1])[:len(lengths)]
+            yield pa.RecordBatch.from_arrays([
+                batch["id"], pa.array([token[t].tobytes() for t in texts], pa.binary()), pa.array([block] * len(texts), pa.int64()),
+                pa.array([place[t[other[t]]].tobytes() for t in texts], pa.binary()),
+                pa.array([others, *[None] * (len(texts) - 1)][:len(texts)], pa.list_(pa.string())),
+            ], ["id", "tokens", "block", "others", "words"])
 
     made = "cast('' as binary) as tokens", "0L as block", "cast('' as binary) as others", "cast(null as array<string>) as words"
-    return rows.mapInPandas(cut, rows.selectExpr("id", *made).schema)
+    return rows.mapInArrow(cut, rows.selectExpr("id", *made).schema)
 
 
 def _with_word_counts(scored: DataFrame, looked_up: DataFrame) -> DataFrame:
@@ -218,9 +237,12 @@ def _learner(start: np.ndarray, number: int):
             frame, turn = np.concatenate(frames), np.concatenate([np.arange(len(f)) % ROUNDS for f in frames])
             masked = np.flatnonzero((frame != OUTSIDE) & (turn == number))
             chance.shuffle(masked)
-            for i in range(0, len(masked), PLACES):
-                place = masked[i:i + PLACES]
-                learn(w, frame[place[:, None] + OFFSETS], frame[place])
+            # The surroundings of many steps are gathered at once.
+            for first in range(0, len(masked), 64 * PLACES):
+                place = masked[first:first + 64 * PLACES]
+                near, target = frame[place[:, None] + OFFSETS], frame[place]
+                for i in range(0, len(place), PLACES):
+                    learn(w, near[i:i + PLACES], target[i:i + PLACES])
             seen += len(masked)
         yield pd.DataFrame({"weights": [flat.tobytes()], "seen": [float(seen)]})
 
@@ -262,17 +284,18 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     # A frequent word is all there is of its token.
     log_total = np.where(np.arange(TOKENS) < FREQUENT, 0, np.log(np.maximum(total, 1)))
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = unpacked(flat)
         for batch in batches:
-            ids = [np.frombuffer(t, np.uint16) for t in batch["tokens"]]
-            yield pd.DataFrame({
-                "block": batch["block"], "others": batch["others"], "id": batch["id"], "n_tokens": [len(t) for t in ids],
-                "log_likelihood": [log_likelihood(w, t) - log_total[t].sum() for t in ids],
-            })
+            ids = [np.frombuffer(t, np.uint16) for t in batch["tokens"].to_pylist()]
+            found = [x for i in range(0, len(ids), TEXTS) for x in log_likelihoods(w, ids[i:i + TEXTS])]
+            yield pa.RecordBatch.from_arrays([
+                batch["block"], batch["others"], batch["id"], pa.array(map(len, ids), pa.int64()),
+                pa.array([x - log_total[t].sum() for x, t in zip(found, ids)], pa.float64()),
+            ], ["block", "others", "id", "n_tokens", "log_likelihood"])
 
     made = "block", "others", "id", "0L as n_tokens", "0D as log_likelihood"
-    out = tokens.select("block", "others", "id", "tokens").mapInPandas(scored, tokens.selectExpr(*made).schema)
+    out = tokens.select("block", "others", "id", "tokens").mapInArrow(scored, tokens.selectExpr(*made).schema)
     words = tokens.where("words is not null").select("block", F.posexplode("words").alias("at", "word"))
     out = _with_word_counts(out, words.join(counts, "word").select("block", "at", "n"))
     per_token = F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))

@@ -274,6 +274,33 @@ def test_likelihood_tells_rare_words_apart_and_uses_all_counts(spark):
     assert got[30] - got[50] == pytest.approx(np.log(21 / 2), abs=1e-4)
 
 
+def test_likelihoods_keep_large_ids_beside_missing_ones_and_split_words_at_any_space(spark):
+    texts = ["One\u00a0two\tthree", " one  two\x1cthree ", None, " "]
+    docs = spark.createDataFrame(list(zip([2**53 + 1, None, 5, 6], texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in masked_lm.scores(docs).collect()}
+    assert {i: r.n_tokens for i, r in got.items()} == {2**53 + 1: 3, None: 3, 5: 0, 6: 0}
+    assert got[None].log_likelihood == pytest.approx(got[2**53 + 1].log_likelihood)
+
+
+@pytest.mark.parametrize("scale", [1, 300])
+def test_texts_scored_together_get_their_own_likelihoods(scale):
+    chance = np.random.default_rng(4)
+    flat = (masked_lm.first_weights(np.arange(masked_lm.TOKENS)) * scale).astype(np.float32)
+    w = masked_lm.unpacked(flat)
+    texts = [chance.integers(masked_lm.TOKENS, size=n).astype(np.uint16) for n in (3, 0, 700, 1)]
+    inputs = w["inputs"].reshape(len(masked_lm.OFFSETS), -1, masked_lm.WIDTH).astype(float)
+    want = []
+    for text in texts:
+        total = 0.0
+        for i, token in enumerate(text):
+            near = [text[i + o] if 0 <= i + o < len(text) else masked_lm.OUTSIDE for o in masked_lm.OFFSETS]
+            hidden = np.tanh(w["hidden"] + sum(rows[t] for rows, t in zip(inputs, near)))
+            scores = np.append(hidden, 1) @ w["outputs"]
+            total += scores[token] - np.logaddexp.reduce(scores)
+        want.append(total)
+    assert masked_lm.log_likelihoods(w, texts) == pytest.approx(want, rel=1e-4)
+
+
 def test_all_tokens_of_a_place_share_one_probability_and_learning_raises_the_seen_one():
     flat = masked_lm.first_weights(np.arange(masked_lm.TOKENS))
     w = masked_lm.unpacked(flat)
