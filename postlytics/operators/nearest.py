Shuffle what nearby_posts finds for a post once

Symptom: nearby_posts wrote 89 MB and read 90 MB of shuffle for 10 MB of locations, about as much again as its result, twice.
Evidence: Of 86 MB written in an event log, 57 were the pairs found, shuffled by pair to drop repeats and again by post to rank them; 6 were cell edges sent once per post by a distinct count.
Fix: Each cell keeps at most k others per post, so all pairs of a post meet in one shuffle that serves both steps. Cells count their posts with a set, and their own points come from the visitors instead of a second read of the cells.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 560 -> 472 s, shuffle 0.93 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 1598 -> 1345 s, shuffle 5.88 -> 3.23 GB, spill 0.02 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 524 -> 448 s, shuffle 0.93 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -109,30 +109,39 @@ def _visits(boxes: pd.DataFrame, k: int) -> Callable[[pd.DataFrame], pd.DataFram
             p = at[start:start + step]
             gaps = sum(np.maximum(np.maximum(low[near, i] - p[:, i, None], p[:, i, None] - high[near, i]), 0) ** 2 for i in range(3))
             who, where = np.nonzero(gaps <= chord[start:start + step, None] ** 2)
-            out.append(cell.iloc[start + who].assign(cell=cells[near[where]], reach=chord[start + who]))
+            to = cells[near[where]]
+            visitors = cell.iloc[start + who]
+            out.append(visitors.assign(cell=to, reach=chord[start + who], home=visitors["cell"].to_numpy() == to))
         return pd.concat(out)
 
     return visits
 
 
 def _visitors(cells: DataFrame, k: int) -> DataFrame:
-    """Every point once per cell that it has to be compared with, from ``cells`` (id, x, y, z, cell)."""
+    """Every point once per cell that it has to be compared with, from ``cells`` (id, x, y, z, cell).
+
+    ``home`` marks the visit to its own cell, so the visitors of a cell include all of its points.
+    """
     edges = [f(a).alias(f"{name}_{a}") for a in AXES for name, f in (("low", F.min), ("high", F.max))]
-    boxes = cells.groupBy("cell").agg(F.count_distinct("id").alias("ids"), *edges).toPandas()
-    return cells.groupBy("cell").applyInPandas(_visits(boxes, k), cells.selectExpr("*", "0D as reach").schema)
+    # A set of the few ids of a cell, unlike a distinct count, does not shuffle the edges once per id.
+    boxes = cells.groupBy("cell").agg(F.size(F.collect_set("id")).alias("ids"), *edges).toPandas()
+    return cells.groupBy("cell").applyInPandas(_visits(boxes, k), cells.selectExpr("*", "0D as reach", "true as home").schema)
 
 
-def _found(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """(id, near, distance_km): up to ``k`` nearest others within reach that a cell holds for each of its visitors."""
+def _found(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """(id, near, distance_km): up to ``k`` nearest others within reach that a cell holds for each id that visits it."""
 
-    def found(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"id": cell["id"][:0], "near": cell["id"][:0], "distance_km": np.zeros(0)})]
+    def found(visitors: pd.DataFrame) -> pd.DataFrame:
+        out = []
         own, reach = visitors["id"].to_numpy(), 2 * np.arcsin(np.minimum(visitors["reach"].to_numpy() / 2, 1))
         reach = np.where(visitors["reach"] >= 2, np.inf, reach * (1 + 1e-9))
-        for part, ids, arcs in _nearest_others(visitors, cell, k) if len(visitors) else ():
+        for part, ids, arcs in _nearest_others(visitors, visitors[visitors["home"]], k):
             who, which = np.nonzero((arcs <= reach[part, None]) & np.isfinite(arcs))
             out.append(pd.DataFrame({"id": own[part][who], "near": ids[who, which], "distance_km": RADIUS_KM * arcs[who, which]}))
-        return pd.concat(out)
+        pairs = pd.concat(out)
+        if visitors["id"].is_unique:
+            return pairs
+        return pairs.sort_values("distance_km").drop_duplicates(["id", "near"]).groupby("id").head(k)
 
     return found
 
@@ -156,10 +165,13 @@ def nearest_on_sphere(points: DataFrame, key: str, k: int, lat: str = "latitude"
     )
     cells = _in_cells(some).checkpoint()
     pairs = rows.selectExpr("id", "id as near", "0D as distance_km")
-    found = _visitors(cells, k).groupBy("cell").cogroup(cells.groupBy("cell")).applyInPandas(_found(k), pairs.schema)
-    # The other keys of such a place have the first k of it at no distance.
+    found = _visitors(cells, k).groupBy("cell").applyInPandas(_found(k), pairs.schema)
+    # The other keys of such a place have the first k of it at no distance. One such place is enough for a key.
     first = rows.where(F.col("n") <= k).select("at", F.col("id").alias("near"))
-    same = rows.where(F.col("n") > k + 1).join(first, "at").select("id", "near", F.lit(0.0).alias("distance_km"))
-    least = found.union(same).groupBy("id", "near").agg(F.min("distance_km").alias("distance_km"))
+    crowded = rows.where(F.col("n") > k + 1).dropDuplicates(["id"])
+    same = crowded.join(first, "at").select("id", "near", F.lit(0.0).alias("distance_km"))
+    # No cell or place gives a key more than k others, so all that was found for it can meet in one shuffle.
+    closest = F.row_number().over(Window.partitionBy("id", "near").orderBy("distance_km"))
+    least = found.union(same).repartition("id").withColumn("nth", closest).where(F.col("nth") == 1)
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance_km"))
     return least.withColumn("rank", rank).where(F.col("rank") <= k).select(F.col("id").alias(key), "rank", "near", "distance_km")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from postlytics.operators import nearest
@@ -77,3 +78,25 @@ def test_points_travel_to_few_cells_however_unevenly_they_lie(spark, monkeypatch
     rows = [(i, *p) for i, p in enumerate(np.degrees([np.arcsin(at[:, 2]), np.arctan2(at[:, 1], at[:, 0])]).T.tolist())]
     found = nearest.nearest_on_sphere(spark.createDataFrame(rows, "id long, latitude double, longitude double"), "id", 10)
     check(found.collect(), rows, 10)
+
+
+def test_all_that_is_found_for_a_key_meets_in_one_shuffle(spark):
+    points = spark.range(50).selectExpr("id", "double(id) AS latitude", "0D AS longitude")
+    plan = nearest.nearest_on_sphere(points, "id", 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan[:plan.index("FlatMapGroupsInPandas")].count("Exchange") == 1
+
+
+def test_a_key_with_a_fifth_of_all_positions_takes_few_others_from_each_cell(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    monkeypatch.setattr(nearest, "CROWDED", 64)
+    spread = np.column_stack([rng.uniform(-60, 60, 1500), rng.uniform(-180, 180, 1500)]).tolist()
+    rows = [(0 if i % 5 == 0 else i, *at) for i, at in enumerate(spread)]
+    # Three places with more keys than are asked for, of which the last ones are at all three.
+    rows += [(i, float(lat), 7.0) for lat in (10, 20, 30) for i in [*range(2000 + lat * 10, 2006 + lat * 10), 3000, 3001]]
+    rows += rows[:100] + [(None, 10.0, 7.0), (1, None, 7.0)]
+    points = spark.createDataFrame(rows, "id long, latitude double, longitude double")
+    check(nearest.nearest_on_sphere(points, "id", 4).collect(), rows, 4)
+    cell = pd.DataFrame({"id": [0] * 30 + list(range(1, 31)), "x": 1.0, "y": np.linspace(0, 1e-3, 60), "z": 0.0})
+    found = nearest._found(4)(cell.assign(cell=0, reach=2.0, home=True))
+    assert found.groupby("id").size().max() == 4
+    assert set(found["near"][found["id"] == 0]) == {1, 2, 3, 4}
