Count the posts of post_report_cube in their posters' rows

Symptom: post_report_cube wrote 70 MB and read 77 MB of shuffle for 70 MB of tables, and read the post records three times.
Evidence: The plan held three copies of the join, one each for posts, posters and followers. In an event log the post records alone were shuffled three times, 27 of 68 MB, and posts were then shuffled twice more to count their cells.
Fix: One join feeds all three figures. A post with one row is counted in its poster's row; only posts with several rows or no poster get rows of their own. Repeats within a group are marked by sorting, which takes less memory than hashing them twice.
Effect: at 1 GB of input CPU 349 -> 341 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.11 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 475 -> 342 MB; at 6 GB of input CPU 1037 -> 816 s, shuffle 3.45 -> 2.28 GB, spill 3.30 -> 1.56 GB, read 1.06 -> 0.65 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1330 -> 960 MB; with hot keys, at 1 GB of input CPU 394 -> 296 s, shuffle 0.64 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.11 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 475 -> 375 MB.

@@ -38,17 +38,29 @@ def _all_subsets(dims: Sequence[str]) -> Column:
     return F.array(*(F.lit(n) for n in range(2 ** len(dims))))
 
 
-def _distinct_by_subset(rows: DataFrame, entity: str, dims: Sequence[str], name: str) -> DataFrame:
-    """Distinct values of ``entity`` per group of every subset of ``dims``.
+def _counted_by_subset(rows: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Distinct posts and posters and most followers per group of every subset of ``dims``.
 
-    An entity with one cell of the cube counts once in all of that cell's groups, so it
-    stays one row under ``EVERY``. Only entities with several cells are spread over the
-    subsets, where their groups may coincide. No entity has more rows than the cube has cells.
+    A post or poster with one cell of the cube counts once in all of that cell's groups, so it
+    stays under ``EVERY``. Only those with several cells are spread over the subsets,
+    where their groups may coincide. None has more rows than the cube has cells.
     """
-    cells = rows.select(entity, *dims).distinct().withColumn("cells", F.count("*").over(Window.partitionBy(entity)))
+    # Nearly every post has one row and a poster. It is counted in that poster's row, so it need not be shuffled by itself.
+    along = F.col("poster_name").isNotNull() & (F.count("*").over(Window.partitionBy("ind")) == 1)
+    rows = rows.withColumn("posts", along.cast("int"))
+    # Any other post gets a row of its own, with no poster, beside the row of its poster.
+    own = F.when(F.col("posts") == 1, F.array(F.lit(None))).otherwise(F.array(F.lit(None), "ind"))
+    rows = rows.withColumn("post", F.explode(own)).withColumn("poster", F.when(F.col("post").isNull(), F.col("poster_name")))
+    rows = rows.where(F.col("post").isNotNull() | F.col("poster").isNotNull())
+    cells = rows.groupBy("post", "poster", *dims).agg(F.sum("posts").alias("posts"), F.max("followers").alias("followers"))
+    cells = cells.withColumn("cells", F.count("*").over(Window.partitionBy("post", "poster")))
     subsets = F.when(F.col("cells") == 1, F.array(F.lit(EVERY))).otherwise(_all_subsets(dims))
-    groups = _in_subsets(cells, dims, subsets).select(entity, "subset", *dims).distinct()
-    return groups.groupBy("subset", *dims).agg(F.count("*").alias(name))
+    group = Window.partitionBy("post", "poster", "subset", *dims).orderBy("subset")
+    groups = _in_subsets(cells, dims, subsets).withColumn("first", F.row_number().over(group) == 1)
+    return groups.groupBy("subset", *dims).agg(
+        (F.sum("posts") + F.count(F.when(F.col("first"), F.col("post")))).alias("posts"),
+        F.count(F.when(F.col("first"), F.col("poster"))).alias("posters"), F.max("followers").alias("max_followers"),
+    )
 
 
 def post_report_cube(posts: DataFrame, geo: DataFrame, users: DataFrame) -> DataFrame:
@@ -60,15 +72,10 @@ def post_report_cube(posts: DataFrame, geo: DataFrame, users: DataFrame) -> Data
     named = posts.groupBy("ind", "category", "poster_name").agg(F.max("follower_count").alias("followers"))
     places = geo.select("ind", "country", utc_year("timestamp").alias("post_year")).distinct()
     ages = users.select("ind", age_group("age").alias("age_group")).distinct()
-    rows = named.join(places, "ind").join(ages, "ind")
-    by_post = _distinct_by_subset(rows, "ind", CUBE, "posts")
-    by_poster = _distinct_by_subset(rows.where(F.col("poster_name").isNotNull()), "poster_name", CUBE, "posters")
-    largest = rows.groupBy(*CUBE).agg(F.max("followers").alias("max_followers")).withColumn("subset", F.lit(EVERY))
-    counts = by_post.unionByName(by_poster, allowMissingColumns=True).unionByName(largest, allowMissingColumns=True)
+    counts = _counted_by_subset(named.join(places, "ind").join(ages, "ind"), CUBE)
     subsets = F.when(F.col("subset") == EVERY, _all_subsets(CUBE)).otherwise(F.array("subset"))
     cube = _in_subsets(counts, CUBE, subsets).groupBy("subset", *CUBE).agg(
-        F.sum("posts").alias("posts"), F.coalesce(F.sum("posters"), F.lit(0)).alias("posters"),
-        F.max("max_followers").alias("max_followers"),
+        F.sum("posts").alias("posts"), F.sum("posters").alias("posters"), F.max("max_followers").alias("max_followers")
     )
     names = F.concat_ws(",", *(F.when(_inside(i), F.lit(d)) for i, d in enumerate(CUBE)))
     return cube.select(names.alias("grouped_by"), *CUBE, "posts", "posters", "max_followers")

@@ -69,6 +69,45 @@ def test_profile_of_columns_with_ties_and_odd_numbers(spark):
     assert quality.column_profile({"e": empty}).columns[0] == "table_name"
 
 
+def test_cube_reads_every_table_once(spark):
+    posts = spark.range(9).selectExpr("int(id) AS ind", "'a' AS category", "'b' AS poster_name", "1 AS follower_count")
+    geo = spark.range(9).selectExpr("int(id) AS ind", "'c' AS country", "timestamp'2020-05-01' AS timestamp")
+    cube = dashboards.post_report_cube(posts, geo, spark.range(9).selectExpr("int(id) AS ind", "30 AS age"))
+    assert cube._jdf.queryExecution().executedPlan().toString().count("Range (") == 3
+
+
+def test_cube_of_posts_with_several_cells_and_posters(spark):
+    rng = random.Random(4)
+    # Few values each, so that posts repeat, change their poster or cell, and lack any of them.
+    posts = [(rng.choice([*range(40), None]), rng.choice(["x", "y", None]), rng.choice(["a", "b", "c", None]), rng.choice([1, 5, None]))
+             for _ in range(60)]
+    geo = [(rng.choice([*range(40), None]), rng.choice(["P", "Q", None]), rng.choice([2019, 2020, None])) for _ in range(60)]
+    users = [(rng.choice([*range(40), None]), rng.choice([20, 30, 31, None])) for _ in range(60)]
+    ages = {20: "18-24", 30: "25-35", 31: "25-35", None: None}
+    groups = defaultdict(list)
+    for ind, category, poster, followers in posts:
+        for place in geo:
+            for user in users:
+                if ind is not None and ind == place[0] == user[0]:
+                    cell = dict(zip(dashboards.CUBE, (place[1], category, ages[user[1]], place[2])))
+                    for n in range(16):
+                        names = [d for i, d in enumerate(dashboards.CUBE) if n >> i & 1]
+                        key = (",".join(names), *(cell[d] if d in names else None for d in dashboards.CUBE))
+                        groups[key].append((ind, poster, followers))
+    want = {
+        key: (len({r[0] for r in rows}), len({r[1] for r in rows} - {None}), max((r[2] for r in rows if r[2]), default=None))
+        for key, rows in groups.items()
+    }
+    found = dashboards.post_report_cube(
+        spark.createDataFrame(posts, "ind int, category string, poster_name string, follower_count int"),
+        spark.createDataFrame(geo, "ind int, country string, year int").selectExpr(
+            "ind", "country", "CAST(make_date(year, 6, 1) AS timestamp) AS timestamp"),
+        spark.createDataFrame(users, "ind int, age int"),
+    ).collect()
+    assert len(found) == len(want) > 100
+    assert {tuple(r[:5]): tuple(r[5:]) for r in found} == want
+
+
 def test_cube_of_a_poster_with_a_cell_per_post(spark):
     n = 8000
     ids = spark.range(n).selectExpr("int(id) AS ind", "string(id % 100) AS country", "string(id div 100) AS category")
