Join only crowded places in nearby_posts

Symptom: On 1.4 million posts, nearby_posts wrote 539 MB of shuffle but read only 505 MB.
Evidence: 33 MB were all positions, shuffled for a join that only serves places with more than k + 1 posts. There were none, so nothing was read.
Fix: The pass that numbers the posts of a place also counts them, and only crowded places go to the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 560 -> 472 s, shuffle 0.93 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 1598 -> 1345 s, shuffle 5.88 -> 3.23 GB, spill 0.02 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 524 -> 448 s, shuffle 0.93 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -157,7 +157,9 @@ def nearest_on_sphere(points: DataFrame, key: str, k: int, lat: str = "latitude"
     possible = F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180) & F.col(key).isNotNull()
     at = F.struct(F.col(lat).cast("double").alias("lat"), F.col(lon).cast("double").alias("lon"))
     rows = points.where(possible).select(F.col(key).alias("id"), at.alias("at")).distinct()
-    rows = rows.withColumn("n", F.row_number().over(Window.partitionBy("at").orderBy("id"))).checkpoint()
+    place = Window.partitionBy("at").orderBy("id")
+    here = F.count("*").over(place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rows = rows.select("*", F.row_number().over(place).alias("n"), here.alias("here")).checkpoint()
     # Of many keys at one place any k + 1 will do, since one of them may be the key that looks.
     north, east = F.radians("at.lat"), F.radians("at.lon")
     some = rows.where(F.col("n") <= k + 1).select(
@@ -167,7 +169,7 @@ def nearest_on_sphere(points: DataFrame, key: str, k: int, lat: str = "latitude"
     pairs = rows.selectExpr("id", "id as near", "0D as distance_km")
     found = _visitors(cells, k).groupBy("cell").applyInPandas(_found(k), pairs.schema)
     # The other keys of such a place have the first k of it at no distance. One such place is enough for a key.
-    first = rows.where(F.col("n") <= k).select("at", F.col("id").alias("near"))
+    first = rows.where((F.col("n") <= k) & (F.col("here") > k + 1)).select("at", F.col("id").alias("near"))
     crowded = rows.where(F.col("n") > k + 1).dropDuplicates(["id"])
     same = crowded.join(first, "at").select("id", "near", F.lit(0.0).alias("distance_km"))
     # No cell or place gives a key more than k others, so all that was found for it can meet in one shuffle.

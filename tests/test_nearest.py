@@ -100,3 +100,9 @@ def test_a_key_with_a_fifth_of_all_positions_takes_few_others_from_each_cell(spa
     found = nearest._found(4)(cell.assign(cell=0, reach=2.0, home=True))
     assert found.groupby("id").size().max() == 4
     assert set(found["near"][found["id"] == 0]) == {1, 2, 3, 4}
+
+
+def test_places_with_just_enough_keys_and_one_more(spark):
+    rows = [(100 * n + i, 10.0 * n, 5.0) for n in (3, 4, 5, 6) for i in range(n)]
+    points = spark.createDataFrame(rows + rows[:9], "id long, latitude double, longitude double")
+    check(nearest.nearest_on_sphere(points, "id", 4).collect(), rows, 4)
